@@ -2,25 +2,32 @@
 
 Each value is judged by what the others lead one to expect: the distance by the hour, the duration by the distance,
 the fare by distance and duration, and the total by the fare. So a long, slow, expensive trip scores low, while a
-short one at the same price scores high. A fifth signal marks dates on which almost no cab ran: a wrong meter clock.
+short one at the same price scores high. A fare that follows one of the discovered tariffs, such as a flat airfield
+fare, is no surprise. A fifth signal marks dates on which almost no cab ran: a wrong meter clock.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import pickup_date, pickup_hour, trip_minutes
 from cabstand.functions.numbers import finite_or_null, positive_up_to, zero_if_null
 from cabstand.models.regression import Factor, Line, fit_lines
+from cabstand.models.tariffs import Tariff, find_tariffs
 from cabstand.operators.filters import MAX_DISTANCE, MAX_FARE, MAX_MINUTES
 from cabstand.operators.quantiles import count_values, quantile, rank_values
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import MEASURES
 
 _HOUR = Factor("hour", 24)
+_CAPS = {"trip_distance": MAX_DISTANCE, "minutes": MAX_MINUTES, "fare_amount": MAX_FARE, "total_amount": 2 * MAX_FARE}
 
-# Each side of a signal is scaled so that 0.5% of believable trips lie beyond 2.576, as they would for a normal law.
-_TAIL, _TAIL_SCORE = 0.005, 2.576
-_LEAST_TAIL = 0.1
+# Each side of a signal is scaled so that 5% of believable trips lie beyond 1.645, as under a normal law. A fault that
+# is rarer than that cannot widen the scale and hide itself. A value within 15% of its expectation is never in a tail.
+_TAIL, _TAIL_SCORE = 0.05, 1.645
+_LEAST_TAIL = 0.15
 _PRIOR_TRIPS = 500
 
 
@@ -37,12 +44,9 @@ def trip_anomaly_scores(trips: DataFrame, flag_above: float = 5.0) -> DataFrame:
         trip_minutes().alias("minutes"),
         *(_tamed(F.col(name)).alias(name) for name in MEASURES),
     ).withColumns({"distance_size": _size(F.col("trip_distance"), 0.05), "duration_size": _size(F.col("minutes"), 0.1)})
-    caps = {"trip_distance": MAX_DISTANCE, "minutes": MAX_MINUTES, "fare_amount": MAX_FARE, "total_amount": 2 * MAX_FARE}
-    believable = measured
-    for name, cap in caps.items():
-        believable = believable.where(positive_up_to(F.col(name), cap))
+    believable = measured.where(reduce(operator.and_, (positive_up_to(F.col(name), cap) for name, cap in _CAPS.items())))
 
-    surprises = _learn_surprises(believable)
+    surprises = _learn_surprises(believable, find_tariffs(trips))
     signals = _standardised(believable.select(_HOUR.name, *(gap.alias(name) for name, gap in surprises.items())))
     dated = lookup_join(measured, _date_signals(measured), ["trip_date"], spread_by="id", how="left")
     scored = dated.withColumns(surprises).withColumns(signals)
@@ -59,7 +63,7 @@ def trip_anomaly_scores(trips: DataFrame, flag_above: float = 5.0) -> DataFrame:
     )
 
 
-def _learn_surprises(believable: DataFrame) -> dict[str, Column]:
+def _learn_surprises(believable: DataFrame, tariffs: list[Tariff]) -> dict[str, Column]:
     """For each value, how far it lies from its expectation, on a scale of ratios."""
     lines = [
         Line("duration_size", ("distance_size",)),
@@ -67,10 +71,11 @@ def _learn_surprises(believable: DataFrame) -> dict[str, Column]:
         Line("total_amount", ("fare_amount",)),
     ]
     duration, fare, total = fit_lines(believable, fit_lines(believable, lines))
+    by_tariff = reduce(operator.or_, (tariff.explains() for tariff in tariffs), F.lit(False))
     return {
         "distance": F.col("distance_size"),
         "duration": F.col("duration_size") - duration.predict(),
-        "fare": _size(F.col("fare_amount")) - _size(fare.predict()),
+        "fare": F.when(by_tariff, 0.0).otherwise(_size(F.col("fare_amount")) - _size(fare.predict())),
         "total": _size(F.col("total_amount")) - _size(total.predict()),
     }
 
@@ -94,7 +99,7 @@ def _standardised(surprises: DataFrame) -> dict[str, Column]:
     return signals
 
 
-def _blend(hours: list, mark: int) -> list[float]:
+def _blend(hours: list[Row], mark: int) -> list[float]:
     overall = sum(cell.trips * cell.marks[mark] for cell in hours) / max(sum(cell.trips for cell in hours), 1)
     by_level = [overall] * (_HOUR.levels + 1)
     for cell in hours:

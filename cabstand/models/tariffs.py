@@ -5,6 +5,7 @@ are found one after another by random sample consensus (Fischler and Bolles, 198
 where to look: each suggestion is fitted to, and accepted or refused by, all trips that are still unexplained.
 """
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -38,6 +39,23 @@ class TariffSearch:
     seed: int = 0
 
 
+DEFAULT_SEARCH = TariffSearch()
+
+
+@dataclass(frozen=True)
+class Tariff:
+    """A discovered tariff, with the range of distances for which it is in use."""
+
+    plane: Line
+    shortest: float
+    longest: float
+    tolerance: float
+
+    def explains(self) -> Column:
+        """True for trips, with their `minutes`, that cost what this tariff asks and have a distance usual for it."""
+        return _lies_on(self.plane, self.tolerance) & F.col("trip_distance").between(self.shortest, self.longest)
+
+
 @dataclass(frozen=True)
 class Tariffs:
     """`members` has one row per trip; `profiles` one per tariff or kind of leftover, with its rates and size."""
@@ -46,13 +64,13 @@ class Tariffs:
     profiles: DataFrame
 
 
-def fare_tariff_discovery(trips: DataFrame, search: TariffSearch = TariffSearch()) -> Tariffs:
+def fare_tariff_discovery(trips: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> Tariffs:
     """Give every trip a `tariff` name, its `tariff_kind`, that tariff's rates and the fare that they give.
 
     Discovered tariffs are 'metered' or 'flat'. Of the other trips, those at a round price are 'negotiated', those
     with a missing value 'unknown', and the rest 'irregular'. A refund belongs to the tariff of the fare it reverses.
     """
-    planes = find_tariffs(trips, search)
+    planes = [tariff.plane for tariff in find_tariffs(trips, search)]
     measures = trips.select("id", "trip_distance", trip_minutes().alias("minutes"), "fare_amount")
     members = measures.withColumn("match", _best_match(planes, search)).select(*measures.columns, "match.*")
     members = members.drop("miss")
@@ -64,24 +82,27 @@ def fare_tariff_discovery(trips: DataFrame, search: TariffSearch = TariffSearch(
     return Tariffs(members, profiles.orderBy(F.desc("trip_count"), "tariff"))
 
 
-def find_tariffs(trips: DataFrame, search: TariffSearch = TariffSearch()) -> list[Line]:
+def find_tariffs(trips: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> list[Tariff]:
     """The tariffs among the believable trips, the most used first."""
     unexplained = priced_trips(trips).select("id", *_RATES, "fare_amount")
-    planes: list[Line] = []
+    found: list[Tariff] = []
     enough = None
-    while len(planes) < search.max_tariffs and (plane := _suggest(unexplained, search)):
+    while len(found) < search.max_tariffs and (plane := _suggest(unexplained, search)):
         if plane.features:
-            [plane] = fit_lines(unexplained.where(_lies_on(plane, search)), [Line(plane.label, plane.features)])
-        shifts = (0.0, -search.round_amount, search.round_amount)
-        total, held, *beside = unexplained.agg(
-            F.count("*"), *(F.count_if(_lies_on(plane, search, shift)) for shift in shifts)
+            [plane] = fit_lines(unexplained.where(_lies_on(plane, search.tolerance)), [Line(plane.label, _RATES)])
+        on_plane = _lies_on(plane, search.tolerance)
+        beside = (F.count_if(_lies_on(plane, search.tolerance, side * search.round_amount)) for side in (-1, 1))
+        log_miles = F.when(on_plane, F.log("trip_distance"))
+        total, held, neighbours, middle, spread = unexplained.agg(
+            F.count("*"), F.count(log_miles), F.greatest(*beside), F.avg(log_miles), F.stddev_pop(log_miles)
         ).first()
         enough = enough or max(search.min_share * total, _MIN_TRIPS)
-        if held < max(enough, _MIN_CONTRAST * max(beside)):
+        if held < max(enough, _MIN_CONTRAST * neighbours):
             break
-        planes.append(plane)
-        unexplained = materialize(unexplained.where(~_lies_on(plane, search)))
-    return planes
+        reach = 3 * spread + 0.01
+        found.append(Tariff(plane, math.exp(middle - reach), math.exp(middle + reach), search.tolerance))
+        unexplained = materialize(unexplained.where(~on_plane))
+    return found
 
 
 def _suggest(unexplained: DataFrame, search: TariffSearch) -> Line | None:
@@ -114,8 +135,8 @@ def _suggest(unexplained: DataFrame, search: TariffSearch) -> Line | None:
     return Line("fare_amount", _RATES, float(plane[0]), tuple(plane[1:].tolist()))
 
 
-def _lies_on(plane: Line, search: TariffSearch, shift: float = 0.0) -> Column:
-    return F.abs(F.col("fare_amount") - plane.predict() - shift) <= search.tolerance
+def _lies_on(plane: Line, tolerance: float, shift: float = 0.0) -> Column:
+    return F.abs(F.col("fare_amount") - plane.predict() - shift) <= tolerance
 
 
 def _best_match(planes: list[Line], search: TariffSearch) -> Column:

@@ -1,12 +1,12 @@
 """Where cabs end up in the long run if they follow the observed flow of trips between zones."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.skew import join_strategy
 from cabstand.workspace import materialize
 
-_MAX_STEPS = 2000
+_STEPS_PER_CHECK = 8
+_MAX_CHECKS = 250
 
 
 def zone_flow_rank(raw: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -14,39 +14,52 @@ def zone_flow_rank(raw: DataFrame, zones: DataFrame, follow: float = 0.85, toler
 
     At each step a cab takes one of its zone's trips with probability `follow`. Otherwise, and always in a zone
     without trips, it moves to any zone at random. The trips are counted per route once, and the steps then run on
-    those counts until the shares move by less than `tolerance` in all.
+    those counts until one moves the shares by less than `tolerance` in all.
     """
+    routes = materialize(_routes(raw, zones, follow))
+    leaving = routes.groupBy("zone_id").agg(F.sum("trips").alias("trips_out"))
+    arriving = routes.groupBy(F.col("destination").alias("zone_id")).agg(F.sum("trips").alias("trips_in"))
+    traffic = materialize(leaving.join(arriving, "zone_id"))
+
+    cabs = F.col("cabs")
+    state = traffic.withColumns({"cabs": F.lit(1.0), "before": F.lit(0.0)})
+    for _ in range(_MAX_CHECKS):
+        zone_count, fleet, can_follow, moved = state.agg(
+            F.count("*"),
+            F.sum(cabs),
+            F.sum(F.when(F.col("trips_out") > 0, cabs).otherwise(0.0)),
+            F.sum(F.abs(cabs - F.col("before"))),
+        ).first()
+        if not zone_count or moved < tolerance * fleet:
+            return state.select(*traffic.columns, (cabs / (fleet or 1.0)).alias("long_run_share"))
+        # Any fixed number of random arrivals settles on the same shares; this one also keeps the fleet's size.
+        at_random = (fleet - follow * can_follow) / zone_count
+        for _ in range(_STEPS_PER_CHECK):
+            state = _step(state, routes, at_random)
+        state = materialize(traffic.join(state, "zone_id"))
+    raise ArithmeticError(f"the shares did not settle in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
+
+
+def _routes(raw: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
+    """Each route with the chance that a cab takes it. Every zone has a route to itself, if need be without trips."""
     known = zones.select("zone_id")
-    routes = materialize(
-        raw.groupBy(F.col("pickup_zone_id").alias("zone_id"), F.col("dropoff_zone_id").alias("destination"))
-        .agg(F.count("*").alias("trips"))
-        .join(known, "zone_id", "left_semi")
+    counted = (
+        raw.select(F.col("pickup_zone_id").alias("zone_id"), F.col("dropoff_zone_id").alias("destination"), F.lit(1))
+        .union(known.select("zone_id", "zone_id", F.lit(0)))
+        .toDF("zone_id", "destination", "trips")
+        .groupBy("zone_id", "destination")
+        .agg(F.sum("trips").alias("trips"))
         .join(known.toDF("destination"), "destination", "left_semi")
+        .join(known, "zone_id", "left_semi")
     )
-    nothing = F.lit(0)
-    ends = known.select("zone_id", nothing, nothing).union(routes.select("zone_id", "trips", nothing))
-    ends = ends.union(routes.select("destination", nothing, "trips")).toDF("zone_id", "trips_out", "trips_in")
-    traffic = materialize(ends.groupBy("zone_id").agg(*(F.sum(name).alias(name) for name in ends.columns[1:])))
-
-    zone_count = traffic.count()
-    state = traffic.withColumns({"share": F.lit(1 / max(zone_count, 1)), "previous": F.lit(0.0)})
-    strategy = join_strategy(state)
-    for _ in range(_MAX_STEPS):
-        moved, can_follow = state.agg(
-            F.sum(F.abs(F.col("share") - F.col("previous"))), F.sum(F.when(F.col("trips_out") > 0, F.col("share")))
-        ).first()
-        if not zone_count or moved < tolerance:
-            return state.select(*traffic.columns, F.col("share").alias("long_run_share"))
-        at_random = (1 - follow * (can_follow or 0.0)) / zone_count
-        state = materialize(_step(state, routes, strategy, follow, at_random))
-    raise ArithmeticError(f"the shares did not settle in {_MAX_STEPS} steps")
+    trips_out = F.sum("trips").over(Window.partitionBy("zone_id"))
+    return counted.withColumn("chance", follow * F.col("trips") / F.greatest(trips_out, F.lit(1)))
 
 
-def _step(state: DataFrame, routes: DataFrame, strategy: str, follow: float, at_random: float) -> DataFrame:
-    carried = follow * F.col("share") * F.col("trips") / F.col("trips_out")
-    arrivals = routes.join(state.hint(strategy), "zone_id").select(
-        F.col("destination").alias("zone_id"), carried.alias("share")
+def _step(state: DataFrame, routes: DataFrame, at_random: float) -> DataFrame:
+    """Move the cabs once. A zone's route to itself also carries along its number `before` the move."""
+    moves = routes.join(state.select("zone_id", "cabs").hint("shuffle_hash"), "zone_id")
+    return moves.groupBy(F.col("destination").alias("zone_id")).agg(
+        (F.sum(F.col("cabs") * F.col("chance")) + at_random).alias("cabs"),
+        F.max(F.when(F.col("zone_id") == F.col("destination"), F.col("cabs"))).alias("before"),
     )
-    stays = state.withColumns({"previous": F.col("share"), "share": F.lit(at_random)})
-    both = stays.unionByName(arrivals, allowMissingColumns=True)
-    return both.groupBy("zone_id").agg(*(F.sum(name).alias(name) for name in state.columns[1:]))

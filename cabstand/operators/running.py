@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.skew import hot_keys
+from cabstand.operators.skew import hot_keys, shuffle_partitions
 from cabstand.schema import TRIP_COLUMNS
 
 _BLOCKS_PER_DOUBLING = 1024
@@ -29,28 +29,40 @@ def real_blocks(name: str) -> list[Column]:
 
 
 def running_totals(
-    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], blocks: Sequence[Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    weights: Sequence[str],
+    blocks: Sequence[Column],
+    tasks: int | None = None,
 ) -> DataFrame:
     """Add `<weight>_so_far` (this row included) and `<weight>_in_all` within each group of `keys`, by `order`.
 
     `blocks` are ever coarser expressions that never fall as `order` rises. A row whose `order` is null is an opening
-    balance: it counts before all others and is not returned.
+    balance: it counts before all others and is not returned. `tasks` fixes how many tasks share the rows.
     """
     names = [f"_block{level}" for level in range(len(blocks))]
-    blocked = rows.select("*", *(block.alias(name) for block, name in zip(blocks, names)))
-    return _accumulate(blocked, keys, [order, *names], weights).drop(*names)
+    rows = rows.select("*", *(block.alias(name) for block, name in zip(blocks, names)))
+    if blocks:
+        openings = _openings(rows, keys, names, weights)
+        rows = rows.where(F.col(order).isNotNull()).unionByName(openings, allowMissingColumns=True)
+    if tasks:
+        rows = rows.repartition(tasks, *keys, *names)
+    return _accumulate(rows, [*keys, *names], order, weights).drop(*names)
 
 
 def running_totals_by_key(rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
     """`running_totals` by a unique integer, for keys that mostly have a row or two but may have billions.
 
-    Cutting tiny groups into blocks would shuffle them once per level, so only hot keys are cut.
+    Cutting tiny groups into blocks would shuffle them once per level, so only hot keys are cut. Their copies compress
+    so well that Spark, going by bytes, would merge the blocks into one task again; so the number of tasks is fixed.
     """
     hot = hot_keys(rows, keys)
     if hot is None:
         return running_totals(rows, keys, order, weights, [])
     ordinary = running_totals(rows.where(~hot), keys, order, weights, [])
-    return ordinary.unionByName(running_totals(rows.where(hot), keys, order, weights, integer_blocks(order)))
+    crowded = running_totals(rows.where(hot), keys, order, weights, integer_blocks(order), shuffle_partitions(rows))
+    return ordinary.unionByName(crowded)
 
 
 def assign_trip_ids(
@@ -61,23 +73,28 @@ def assign_trip_ids(
     return counted.withColumn("id", F.col("rows_so_far") + after).select(*TRIP_COLUMNS, *keep)
 
 
-def _accumulate(rows: DataFrame, keys: Sequence[str], levels: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    order, *blocks = levels
-    is_entry = F.col(order).isNotNull()
-    window = Window.partitionBy(*keys, *blocks).orderBy(F.col(order).asc_nulls_first())
+def _openings(rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """One opening balance per finest block: the weight of all earlier blocks, along with that of the whole group."""
+    block, *coarser = blocks
+    sums = rows.groupBy(*keys, *blocks).agg(*(F.sum(name).alias(name) for name in weights))
+    if coarser:
+        sums = sums.unionByName(_openings(sums, keys, coarser, weights), allowMissingColumns=True)
+    return _accumulate(sums, [*keys, *coarser], block, weights).select(
+        *keys,
+        *blocks,
+        *((F.col(f"{name}_so_far") - F.col(name)).alias(name) for name in weights),
+        *(f"{name}_in_all" for name in weights),
+    )
+
+
+def _accumulate(rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
+    """Run one window. Where it covers only a block, the group's total comes with the block's opening balance."""
+    window = Window.partitionBy(*keys).orderBy(F.col(order).asc_nulls_first())
     so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    totals = {f"{name}_so_far": F.sum(name).over(so_far) for name in weights}
-    if blocks:
-        block_sums = rows.groupBy(*keys, *blocks).agg(*(F.sum(name).alias(name) for name in weights))
-        openings = _accumulate(block_sums, keys, blocks, weights).select(
-            *keys,
-            *blocks,
-            *((F.col(f"{name}_so_far") - F.col(name)).alias(name) for name in weights),
-            *(f"{name}_in_all" for name in weights),
-        )
-        rows = rows.where(is_entry).unionByName(openings, allowMissingColumns=True)
-        totals |= {f"{name}_in_all": F.max(f"{name}_in_all").over(so_far) for name in weights}
-    else:
-        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        totals |= {f"{name}_in_all": F.sum(name).over(whole) for name in weights}
-    return rows.withColumns(totals).where(is_entry)
+    whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {}
+    for name in weights:
+        in_all = f"{name}_in_all"
+        totals[f"{name}_so_far"] = F.sum(name).over(so_far)
+        totals[in_all] = F.max(in_all).over(so_far) if in_all in rows.columns else F.sum(name).over(whole)
+    return rows.withColumns(totals).where(F.col(order).isNotNull())

@@ -29,9 +29,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     return slot.isin(hot) if hot else None
 
 
+def fits_broadcast(row_count: int, columns: int, text_bytes: int = 0) -> bool:
+    """Whether so many flat rows, with so much text among them, are small enough to send to every executor."""
+    return row_count * (columns + 1) * 8 + text_bytes <= MAX_BROADCAST_BYTES
+
+
 def join_strategy(side: DataFrame) -> str:
     """Measure a flat, materialized side of a join, and give its hint: 'broadcast' if it is small, else 'merge'."""
-    return "broadcast" if _size_in_bytes(side) <= MAX_BROADCAST_BYTES else "merge"
+    if not all(isinstance(field.dataType, T.AtomicType) for field in side.schema):
+        raise TypeError(f"cannot measure the nested columns of {side.schema.simpleString()}")
+    texts = [field.name for field in side.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
+    row_count, *lengths = side.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    return "broadcast" if fits_broadcast(row_count, len(side.columns), sum(filter(None, lengths))) else "merge"
 
 
 def lookup_join(
@@ -56,13 +65,3 @@ def lookup_join(
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _size_in_bytes(rows: DataFrame) -> int:
-    row_size = F.lit(8 * (len(rows.columns) + 1))
-    for field in rows.schema:
-        if isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            row_size += F.coalesce(F.octet_length(field.name), F.lit(0))
-        elif not isinstance(field.dataType, T.AtomicType):
-            raise TypeError(f"cannot measure nested column {field.name}")
-    return rows.agg(F.sum(row_size)).first()[0] or 0

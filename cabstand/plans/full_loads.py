@@ -29,7 +29,7 @@ from cabstand.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-_REJECTIONS_LOGGED = 100
+_REJECTIONS_LOGGED = 20
 
 
 @dataclass(frozen=True)
@@ -106,15 +106,20 @@ def bulk_load_csv(spark: SparkSession, source: str, table: str) -> BulkLoad:
 def bulk_load_lines(lines: DataFrame, table: str) -> BulkLoad:
     """Replace the table's rows with those of the sound transfer files. One bad line rejects its whole file."""
     good, bad = sort_lines(lines)
-    first_bad = F.min_by(F.struct("line_no", "reason", "line_text"), "line_no")
-    rejected = bad.groupBy("source_file").agg(F.count("*").alias("bad_lines"), first_bad.alias("first"))
-    rejected = materialize(rejected.select("source_file", "bad_lines", "first.*"))
+    rejected = materialize(rejected_csv_files(bad))
     for row in rejected.drop("line_text").orderBy("line_no").take(_REJECTIONS_LOGGED):
         log.warning("rejected %s: %d bad lines, the first at line_no %d (%s)", *row)
     accepted = lookup_join(good, rejected.select("source_file"), ["source_file"], spread_by="line_no", how="left_anti")
     return BulkLoad(replace_trips(assign_trip_ids(accepted, "line_no"), table, accepted.count()), rejected)
 
 
+def rejected_csv_files(bad_lines: DataFrame) -> DataFrame:
+    """Each file that has bad lines, with their number and the first one's `line_no`, `reason` and `line_text`."""
+    first = F.min_by(F.struct("line_no", "reason", "line_text"), "line_no")
+    files = bad_lines.groupBy("source_file").agg(F.count("*").alias("bad_lines"), first.alias("first"))
+    return files.select("source_file", "bad_lines", "first.*")
+
+
 def _load(raw: DataFrame, table: str, ready: int) -> LoadCounts:
     trips = assign_trip_ids(clean_trips(raw, keep=["record_no"]))
     return replace_trips(trips, table, ready, loaded_months=_known_months(raw))

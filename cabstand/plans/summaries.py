@@ -10,9 +10,8 @@ from cabstand.functions.clock import pickup_date, pickup_hour
 from cabstand.operators.cleaning import complete_trips
 from cabstand.operators.filters import filter_pickup_dates
 from cabstand.reports.trends import daily_parts
-from cabstand.sources.folders import save_parquet
 from cabstand.sources.raw_files import delivery_months
-from cabstand.sources.tables import create_table, open_table
+from cabstand.sources.tables import create_table, open_table, save_table
 from cabstand.workspace import materialize
 
 
@@ -46,8 +45,8 @@ def read_daily_summary(spark: SparkSession, table: str) -> DataFrame:
     return open_table(spark, table).read().select("trip_date", total_trips, "new_trips", *measures)
 
 
-def trip_summary_cube(trips: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder` with the figures for every combination of pickup date, hour and passenger count.
+def trip_summary_cube(trips: DataFrame, table: str) -> DataFrame:
+    """Replace `table` with the figures for every combination of pickup date, hour and passenger count.
 
     `rolled_up` adds 4 where all dates are taken together, 2 for all hours and 1 for all passenger counts. The trips
     are aggregated once at the finest grain, and only that result is expanded eightfold.
@@ -55,4 +54,4 @@ def trip_summary_cube(trips: DataFrame, folder: str) -> DataFrame:
     grain = {"trip_date": pickup_date(), "pickup_hour": pickup_hour(), "passenger_count": F.col("passenger_count")}
     finest = filter_pickup_dates(trips).withColumns(grain).groupBy(*grain).agg(*totals.parts())
     cube = finest.cube(*grain).agg(F.grouping_id().cast("int").alias("rolled_up"), *totals.merged_parts())
-    return save_parquet(cube.select("rolled_up", *grain, *totals.figures()), folder)
+    return save_table(cube.select("rolled_up", *grain, *totals.figures()), table)

@@ -11,7 +11,7 @@ from cabstand.operators.ordering import lowest_rows
 from cabstand.operators.sketches import in_lanes
 from cabstand.reports.panels import SCATTER_POINTS, trips_in_date_range
 from cabstand.schema import MEASURES, VALUE_COLUMNS
-from cabstand.sources.folders import save_parquet
+from cabstand.sources.tables import save_table
 
 PERCENTILES = (1, 25, 50, 75, 95, 99)
 SAMPLE_ONE_IN = 10
@@ -70,16 +70,18 @@ def approx_frequent_fares(trips: DataFrame, chosen: TripFilter = DEFAULT_FILTER)
         F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(point, {_POINTS_TRACKED})").alias("sketch")
     )
     leaders = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_POINTS_TRACKED}), 2000)")
-    candidates = lanes.agg(F.sum("rows").alias("rows"), leaders.alias("leaders")).select("rows", F.inline("leaders"))
+    # Spark cannot combine zero sketches; under a constant key, no trips give no group to combine.
+    merged = lanes.groupBy(F.lit(True)).agg(F.sum("rows").alias("rows"), leaders.alias("leaders"))
+    candidates = merged.select("rows", F.inline("leaders"))
     coordinates = F.split("item", " ").cast("array<double>")
     return candidates.where(F.col("count") * 1000 >= F.col("rows")).select(
         coordinates[0].alias("trip_distance"), coordinates[1].alias("fare_amount"), F.col("count").alias("est_trips")
     )
 
 
-def write_trip_sample(trips: DataFrame, folder: str, one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> DataFrame:
-    """Replace `folder` with a random sample that takes each trip with chance 1 / `one_in`, and return it read back."""
-    return save_parquet(trips_in_date_range(trips).where(_lot(seed) < 1 / one_in), folder)
+def write_trip_sample(trips: DataFrame, table: str, one_in: int = SAMPLE_ONE_IN, seed: int = 0) -> DataFrame:
+    """Replace `table` with a random sample that takes each trip with chance 1 / `one_in`, and return it read back."""
+    return save_table(trips_in_date_range(trips).where(_lot(seed) < 1 / one_in), table)
 
 
 def sampled_kpis(sample: DataFrame, one_in: int = SAMPLE_ONE_IN) -> DataFrame:

@@ -23,7 +23,7 @@ from cabstand.operators.skew import lookup_join, shuffle_partitions
 from cabstand.reports.panels import HISTOGRAM_BINS, PREVIEW_ROWS
 from cabstand.reports.trends import daily_parts
 from cabstand.schema import TRIP_COLUMNS
-from cabstand.sources.folders import save_parquet
+from cabstand.sources.tables import save_table
 from cabstand.workspace import materialize
 
 # Keeps a day's fare sketch under 50 KB, with a rank error near 0.15%.
@@ -97,13 +97,13 @@ def request_distance_histograms(trips: DataFrame, requests: DataFrame, bins: int
     return _hand_out(requests, histograms.select(*_SETTING, "bin", *edges, "trip_count"), _SETTING)
 
 
-def write_daily_fare_sketches(trips: DataFrame, folder: str) -> DataFrame:
-    """Replace `folder` with one quantile sketch of the finite fares per pickup date, and return it read back."""
+def write_daily_fare_sketches(trips: DataFrame, table: str) -> DataFrame:
+    """Replace `table` with one quantile sketch of the finite fares per pickup date, and return it read back."""
     fares = filter_pickup_dates(trips).where(is_finite(F.col("fare_amount")))
     lanes = in_lanes(fares, pickup_date().alias("trip_date")).agg(
         F.count("*").alias("fare_count"), F.kll_sketch_agg_double("fare_amount", FARE_SKETCH_SIZE).alias("sketch")
     )
-    return save_parquet(_merge_sketches(lanes, ["trip_date"]), folder)
+    return save_table(_merge_sketches(lanes, ["trip_date"]), table)
 
 
 def request_fare_quantiles(daily_sketches: DataFrame, requests: DataFrame) -> DataFrame:

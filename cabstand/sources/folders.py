@@ -4,6 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from cabstand.schema import DATE_FOLDER
+
+# How the entries that a finished or interrupted Spark write leaves in a folder begin.
+_OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", f"{DATE_FOLDER}=")
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
@@ -37,11 +42,14 @@ def create_text(spark: SparkSession, file: str, text: str) -> None:
 
 
 def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
-    """A writer that replaces everything in `folder`, after checking that `rows` are not read from there."""
+    """A writer that replaces an earlier output in `folder`. It refuses a folder with other files, or with its input."""
     system, path = _locate(rows.sparkSession, folder)
     target = _without_scheme(system.makeQualified(path).toUri().toString()).rstrip("/")
     if any(f"{_without_scheme(file)}/".startswith(f"{target}/") for file in rows.inputFiles()):
-        raise ValueError(f"refusing to overwrite {folder}: the rows are read from it")
+        raise FileExistsError(f"refusing to overwrite {folder}: the rows are read from it")
+    for name in list_names(rows.sparkSession, folder):
+        if not name.startswith(_OUTPUT_PREFIXES):
+            raise FileExistsError(f"refusing to overwrite {folder}: {name} is not part of an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", folder)
 
 

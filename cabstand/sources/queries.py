@@ -6,6 +6,7 @@ from cabstand.operators.cleaning import clean_trips
 from cabstand.operators.running import assign_trip_ids
 from cabstand.sources import csv_files, trips_table
 from cabstand.sources.datasets import raw_trips, stored_trips, stored_trips_table
+from cabstand.sources.tables import read_table
 from cabstand.workspace import new_folder
 
 
@@ -19,7 +20,7 @@ def create_trips_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table = trips_table.create_trips_table(spark, new_folder(spark, "trips"))
     trips = stored_trips(spark, data_dir)
     trips_table.add_trips(table, trips, trips.count())
-    return trips_table.read_table(spark, table.location)
+    return read_table(spark, table.location)
 
 
 def replace_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +28,7 @@ def replace_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_trips_table(spark, data_dir)
     cleaned = clean_trips(raw_trips(spark, data_dir), keep=["record_no"])
     trips_table.replace_trips(assign_trip_ids(cleaned), table, cleaned.count())
-    return trips_table.read_table(spark, table)
+    return read_table(spark, table)
 
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:

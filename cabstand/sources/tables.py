@@ -28,6 +28,8 @@ from cabstand.sources.folders import create_text, list_names, read_text
 
 _PUBLISHED = "_published"
 _NO_DATE = "__HIVE_DEFAULT_PARTITION__"
+_RUN_BITS = 17
+_SALTS = 16
 
 
 @dataclass(frozen=True)
@@ -133,6 +135,17 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, by_date:
     return Table(spark, location, schema.toNullable(), by_date).publish()
 
 
+def save_table(rows: DataFrame, table: str) -> DataFrame:
+    """Make `rows` the content of a table, creating it if need be, and return them as read back from it."""
+    return create_table(rows.sparkSession, table, rows.schema).overwrite(rows).read()
+
+
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """A table's rows in exactly its declared columns."""
+    found = open_table(spark, table)
+    return found.read().select(*found.schema.names)
+
+
 def unused_folders(table: Table) -> list[str]:
     """Writes that were superseded or never published, for a retention job to delete once no job is using them."""
     live = {folder.partition("/")[0] for folder in table.folders}
@@ -143,10 +156,13 @@ def unused_folders(table: Table) -> list[str]:
 def arrange_by_date(trips: DataFrame) -> DataFrame:
     """Add the folder column and lay the rows out for writing, each file sorted by the first column.
 
-    Rebalancing gives a quiet date one file and splits a busy one over as many tasks as its size needs.
+    A busy date is salted by long runs of that column, if it is an id. Rebalancing then splits what is still large
+    and merges what is small, so a date gets as many files as its size needs.
     """
-    dated = trips.withColumn(DATE_FOLDER, pickup_date())
-    return dated.hint("rebalance", DATE_FOLDER).sortWithinPartitions(DATE_FOLDER, trips.columns[0])
+    first = trips.schema[0]
+    salt = F.pmod(F.shiftright(first.name, _RUN_BITS), F.lit(_SALTS)) if first.dataType == T.LongType() else F.lit(0)
+    dated = trips.withColumns({DATE_FOLDER: pickup_date(), "_salt": salt})
+    return dated.hint("rebalance", DATE_FOLDER, "_salt").drop("_salt").sortWithinPartitions(DATE_FOLDER, first.name)
 
 
 def date_label(day: Column) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstand.schema import TRIPS
-from cabstand.sources.tables import Table, create_table, find_table, open_table
+from cabstand.sources.tables import Table, create_table, find_table
 
 log = logging.getLogger(__name__)
 
@@ -45,12 +45,6 @@ def scan_trips(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table) if "/" in table else spark.table(table)
 
 
-def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """A table's rows in exactly its declared columns."""
-    found = open_table(spark, table)
-    return found.read().select(*found.schema.names)
-
-
 def last_id(table: Table) -> int:
     """The greatest id that the table has held since its last full refresh, or 0. Removed ids are not used again."""
     return table.notes.get("last_id", 0)

@@ -13,25 +13,20 @@ from cabstand.functions.numbers import round_numeric, zero_if_null
 from cabstand.functions.totals import steady_sum
 from cabstand.operators.cleaning import clean_trips, is_complete, select_trip_columns
 from cabstand.operators.running import assign_trip_ids
+from cabstand.operators.skew import fits_broadcast
 from cabstand.plans.amendments import apply_amendments, deciding_amendments
 from cabstand.schema import LINE_NO, RAW_COLUMNS, RECORD_NO, SOURCE_FILE, TRIP_VALUES, VALUE_COLUMNS
 from cabstand.sources.csv_files import sort_lines
 from cabstand.sources.tables import Table, create_table, open_table, rows_by_date
 from cabstand.sources.trips_table import add_trips, create_trips_table, last_id
 from cabstand.streaming.runtime import Batch, StreamRun, start_into_table
+from cabstand.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 _TYPED_LINES = T.StructType([LINE_NO, SOURCE_FILE, *TRIP_VALUES])
 _BAD_LINES = T.StructType([LINE_NO, SOURCE_FILE]).add("line_text", T.StringType()).add("reason", T.StringType())
 
-# State with one entry per amended trip outgrows the heap, so it is kept on disk.
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    )
-}
-
 
 @dataclass(frozen=True)
 class BatchCounts:
@@ -45,15 +40,21 @@ class BatchCounts:
 def stream_load_trips(
     raw: DataFrame, table: str, run: StreamRun, report: Callable[[BatchCounts], object] = log.info
 ) -> StreamingQuery:
-    """Append each batch's cleaned trips, with their `record_no` and with ids that continue the table's."""
+    """Append each batch's cleaned trips with ids that continue the table's, and `report` the batch's counts.
+
+    If the files have a `record_no`, it orders the ids within a batch and is stored beside them.
+    """
+    lineage = [RECORD_NO] if RECORD_NO.name in raw.columns else []
+    kept = [field.name for field in lineage]
 
     def publish(batch: Batch, target: Table) -> None:
-        read, ready = batch.rows.agg(F.count("*"), F.count_if(is_complete(batch.rows, RAW_COLUMNS))).first()
-        trips = assign_trip_ids(clean_trips(batch.rows, keep=["record_no"]), after=last_id(target), keep=["record_no"])
+        rows = batch.rows if kept else materialize(batch.rows.withColumn("record_no", F.monotonically_increasing_id()))
+        read, ready = rows.agg(F.count("*"), F.count_if(is_complete(rows, RAW_COLUMNS))).first()
+        trips = assign_trip_ids(clean_trips(rows, keep=["record_no"]), after=last_id(target), keep=kept)
         report(BatchCounts(batch.number, read, add_trips(target, trips, ready).rows_loaded))
 
-    target = create_trips_table(raw.sparkSession, table, lineage=[RECORD_NO])
-    return start_into_table(select_trip_columns(raw, keep=["record_no"]), target, run, publish)
+    target = create_trips_table(raw.sparkSession, table, lineage)
+    return start_into_table(select_trip_columns(raw, kept), target, run, publish)
 
 
 def stream_dedupe_trips(raw: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
@@ -64,7 +65,11 @@ def stream_dedupe_trips(raw: DataFrame, table: str, run: StreamRun) -> Streaming
     """
 
     def publish(batch: Batch, target: Table) -> None:
-        seen = target.only(rows_by_date(batch.rows)).read().select(*VALUE_COLUMNS, F.lit(True).alias("seen"))
+        offered = rows_by_date(batch.rows)
+        seen = target.only(offered).read().select(*VALUE_COLUMNS, F.lit(True).alias("seen"))
+        if fits_broadcast(sum(offered.values()), len(VALUE_COLUMNS)):
+            # A small batch picks out its own earlier copies, so the rest of the table is not shuffled.
+            seen = seen.join(F.broadcast(batch.rows), list(VALUE_COLUMNS), "left_semi")
         trips = batch.rows.withColumn("seen", F.lit(False)).unionByName(seen).groupBy(*VALUE_COLUMNS)
         target.publish(target.draft(trips.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))))
 
@@ -72,18 +77,24 @@ def stream_dedupe_trips(raw: DataFrame, table: str, run: StreamRun) -> Streaming
     return start_into_table(clean_trips(raw), target, run, publish)
 
 
-def stream_apply_amendments(feed: DataFrame, table: str, run: StreamRun) -> StreamingQuery:
+def stream_apply_amendments(feed: DataFrame, table: str, run: StreamRun, ledger: str) -> StreamingQuery:
     """Merge amendments into the trips table as they arrive, repeated and out of order.
 
-    The stream's state holds each trip's deciding amendment, withdrawals included. An older amendment that arrives
-    later loses to it there, so it can neither overwrite a newer one nor bring a withdrawn trip back.
+    The table `ledger` records which trip was amended when, withdrawals included. An older amendment that arrives
+    later loses to that record, so it can neither overwrite a newer one nor bring a withdrawn trip back.
     """
-
-    def publish(batch: Batch, target: Table) -> None:
-        apply_amendments(batch.rows, target)
-
-    target = create_trips_table(feed.sparkSession, table)
-    return start_into_table(deciding_amendments(feed), target, run, publish, "update", _STATE_ON_DISK)
+    entry = feed.select("trip_id", "amended_at", "amendment_id").schema
+
+    def publish(batch: Batch, recorded: Table) -> None:
+        # The trips go first, since a batch counts as done once the ledger has it.
+        trips = batch.claim(table)
+        if trips:
+            winners = deciding_amendments(batch.rows.unionByName(recorded.read(), allowMissingColumns=True))
+            apply_amendments(winners.where(F.col("withdrawn").isNotNull()), trips)
+        recorded.publish(recorded.draft(batch.rows))
+
+    create_trips_table(feed.sparkSession, table)
+    return start_into_table(feed, create_table(feed.sparkSession, ledger, entry), run, publish)
 
 
 def stream_csv_ingest(lines: DataFrame, table: str, run: StreamRun, quarantine: str) -> StreamingQuery:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.schema import RAW_COLUMNS, TRIP_COLUMNS
 from cabstand.sources.datasets import raw_trips, read_dataset, stored_trips_table
-from cabstand.sources.trips_table import read_table
+from cabstand.sources.tables import read_table
 from cabstand.streaming import ingest, live_reports
 from cabstand.streaming.backfill import StreamJob, backfill
 from cabstand.workspace import new_folder
@@ -53,7 +53,8 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored trips current from the stream of amendments."""
     table = stored_trips_table(spark, data_dir)
-    backfill(ingest.stream_apply_amendments, read_dataset(spark, data_dir, "trip_amendments"), "amendment_id", table)
+    job = partial(ingest.stream_apply_amendments, ledger=new_folder(spark, "ledger"))
+    backfill(job, read_dataset(spark, data_dir, "trip_amendments"), "amendment_id", table)
     return read_table(spark, table)
 
 

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,6 +54,15 @@ def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, files
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
+def arriving_csv_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
+    """The lines of the CSV files that land in `folder`, as a stream. A stream has no line order: `line_no` is null."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).select(
+        F.lit(None).cast("long").alias("line_no"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("value").alias("line_text"),
+    )
+
+
 def start_into_table(
     stream: DataFrame,
     table: Table,

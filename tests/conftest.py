@@ -1,9 +1,12 @@
+from contextlib import contextmanager
+
 import pytest
 
 from cabstand.operators import ordering, skew
 from cabstand.session import build_session
+from cabstand.sources.tables import Table
 from tests.awkward import AWKWARD
-from tests.support import dataset_folder, write_datasets
+from tests.support import Crash, dataset_folder, write_datasets
 
 
 @pytest.fixture(scope="session")
@@ -57,3 +60,24 @@ def as_if_huge(monkeypatch):
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 0)
+
+
+@pytest.fixture
+def crash_on_publish(monkeypatch):
+    """A context in which a job dies when it publishes to one table: with its files written, or just afterwards."""
+    publish = Table.publish
+
+    @contextmanager
+    def crashing(location, afterwards=False):
+        def die(table, *drafts):
+            if table.location != location:
+                return publish(table, *drafts)
+            if afterwards:
+                publish(table, *drafts)
+            raise Crash
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Table, "publish", die)
+            yield
+
+    return crashing

@@ -1,14 +1,19 @@
 """Builders for small inputs, and an order-insensitive comparison of results."""
 
+import contextlib
 import datetime as dt
+import io
 import math
 import os
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 NAN, INF = math.nan, math.inf
 
@@ -68,6 +73,10 @@ COLUMNS = {
 }
 
 
+class Crash(Exception):
+    """Stands for the process being killed."""
+
+
 def dataset_folder(scale: str) -> str:
     """One of the generated datasets, such as 'sf0.01'."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -120,7 +129,8 @@ def arrow_table(name: str, rows) -> pa.Table:
 
 
 def frame(spark: SparkSession, name: str, rows) -> DataFrame:
-    return spark.createDataFrame(arrow_table(name, rows))
+    records = arrow_table(name, rows)
+    return spark.createDataFrame(records, from_arrow_schema(records.schema, prefer_timestamp_ntz=True))
 
 
 def write_datasets(folder: Path, **datasets) -> str:
@@ -130,6 +140,20 @@ def write_datasets(folder: Path, **datasets) -> str:
     return str(folder)
 
 
+def load(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def finite(numbers) -> np.ndarray:
+    numbers = np.asarray(numbers, dtype=float)
+    return numbers[np.isfinite(numbers)]
+
+
+def scatter_points(trips: pd.DataFrame) -> pd.DataFrame:
+    in_caps = trips.trip_distance.between(0, 30, "right") & trips.fare_amount.between(0, 150, "right")
+    return trips[trips.pickup_datetime.notna() & in_caps]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a dataset folder."""
     with duckdb.connect() as connection:
@@ -156,9 +180,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected, tolerance: float =
 def executed_plan(rows: DataFrame) -> str:
     """Run `rows`, and give the physical plan as adaptive execution left it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().rpartition("== Initial Plan ==")[0] or str(
-        rows._jdf.queryExecution().executedPlan()
-    )
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("\n+- == Initial Plan ==")[0]
 
 
 def _sort_key(row: tuple) -> tuple:
