@@ -21,8 +21,14 @@ from cabstand.operators.quantiles import count_values, quantile, rank_values
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import MEASURES
 
+# Each signal's column, and the greatest believable value in it.
+_SIGNALS = {
+    "distance": ("trip_distance", MAX_DISTANCE),
+    "duration": ("minutes", MAX_MINUTES),
+    "fare": ("fare_amount", MAX_FARE),
+    "total": ("total_amount", 2 * MAX_FARE),
+}
 _HOUR = Factor("hour", 24)
-_CAPS = {"trip_distance": MAX_DISTANCE, "minutes": MAX_MINUTES, "fare_amount": MAX_FARE, "total_amount": 2 * MAX_FARE}
 
 # Each side of a signal is scaled so that 5% of believable trips lie beyond 1.645, as under a normal law. A fault that
 # is rarer than that cannot widen the scale and hide itself. A value within 15% of its expectation is never in a tail.
@@ -30,9 +36,12 @@ _TAIL, _TAIL_SCORE = 0.05, 1.645
 _LEAST_TAIL = 0.15
 _PRIOR_TRIPS = 500
 
+# Tolls and surcharges do not shrink with the fare, so totals below this many dollars are compared by difference.
+_SMALL_TOTAL = 25.0
+
 
 def trip_anomaly_scores(trips: DataFrame, flag_above: float = 5.0) -> DataFrame:
-    """One row per trip: `anomaly_score`, whether it `is_flagged`, the strongest signal as `reason`, and all signals.
+    """One row per trip: `anomaly_score`, whether it `is_flagged`, the likeliest `reason`, and the five signals.
 
     A signal reads like a number of standard deviations, signed, and is null if a value that it needs is missing.
     The score is the root of their summed squares. Expectations are learned from the believable trips only.
@@ -44,21 +53,20 @@ def trip_anomaly_scores(trips: DataFrame, flag_above: float = 5.0) -> DataFrame:
         trip_minutes().alias("minutes"),
         *(_tamed(F.col(name)).alias(name) for name in MEASURES),
     ).withColumns({"distance_size": _size(F.col("trip_distance"), 0.05), "duration_size": _size(F.col("minutes"), 0.1)})
-    believable = measured.where(reduce(operator.and_, (positive_up_to(F.col(name), cap) for name, cap in _CAPS.items())))
+    in_range = (positive_up_to(F.col(column), cap) for column, cap in _SIGNALS.values())
+    believable = measured.where(reduce(operator.and_, in_range))
 
     surprises = _learn_surprises(believable, find_tariffs(trips))
-    signals = _standardised(believable.select(_HOUR.name, *(gap.alias(name) for name, gap in surprises.items())))
+    signals = _learn_scales(believable.withColumns(surprises))
     dated = lookup_join(measured, _date_signals(measured), ["trip_date"], spread_by="id", how="left")
-    scored = dated.withColumns(surprises).withColumns(signals)
 
     names = [*signals, "date"]
     score = F.sqrt(sum(zero_if_null(F.col(name) * F.col(name)) for name in names))
-    reasons = [_reason(name, F.when(F.col(name) > 0, f"high_{name}").otherwise(f"low_{name}")) for name in signals]
-    return scored.select(
+    return dated.withColumns(surprises).withColumns(signals).select(
         "id",
         score.alias("anomaly_score"),
         (score > flag_above).alias("is_flagged"),
-        F.greatest(*reasons, _reason("date", F.lit("stray_date")))["label"].alias("reason"),
+        _reason().alias("reason"),
         *(F.col(name).alias(f"{name}_signal") for name in names),
     )
 
@@ -76,22 +84,21 @@ def _learn_surprises(believable: DataFrame, tariffs: list[Tariff]) -> dict[str,
         "distance": F.col("distance_size"),
         "duration": F.col("duration_size") - duration.predict(),
         "fare": F.when(by_tariff, 0.0).otherwise(_size(F.col("fare_amount")) - _size(fare.predict())),
-        "total": _size(F.col("total_amount")) - _size(total.predict()),
+        "total": _size(F.col("total_amount"), _SMALL_TOTAL) - _size(total.predict(), _SMALL_TOTAL),
     }
 
 
-def _standardised(surprises: DataFrame) -> dict[str, Column]:
-    """Centre and scale each surprise by its median and tails in the same hour. Thin hours lean on the whole day."""
-    names = surprises.columns[1:]
+def _learn_scales(surprises: DataFrame) -> dict[str, Column]:
+    """Centre and scale each surprise by its median and tails in the same hour. At most 96 rows are collected."""
     keys = ["signal", _HOUR.name]
-    long = surprises.unpivot(_HOUR.name, names, "signal", "value").withColumn("value", F.rint(F.col("value") * 100) / 100)
+    long = surprises.unpivot(_HOUR.name, list(_SIGNALS), "signal", "value")
+    ranked = rank_values(count_values(long.withColumn("value", F.rint(long.value * 100) / 100), keys, "value"), keys)
     marks = F.array(quantile(_TAIL), quantile(0.5), quantile(1 - _TAIL))
-    ranked = rank_values(count_values(long, keys, "value"), keys)
-    cells = ranked.groupBy(*keys).agg(F.sum("rows").alias("trips"), marks.alias("marks")).collect()
+    cells = sorted(ranked.groupBy(*keys).agg(F.sum("rows").alias("trips"), marks.alias("marks")).collect())
 
     signals = {}
-    for name in names:
-        hours = sorted(cell for cell in cells if cell.signal == name)
+    for name in _SIGNALS:
+        hours = [cell for cell in cells if cell.signal == name]
         low, middle, high = (_HOUR.look_up(_blend(hours, mark)) for mark in range(3))
         gap = F.col(name) - middle
         tail = F.when(gap > 0, high - middle).otherwise(middle - low)
@@ -100,6 +107,7 @@ def _standardised(surprises: DataFrame) -> dict[str, Column]:
 
 
 def _blend(hours: list[Row], mark: int) -> list[float]:
+    """One quantile for every hour. The fewer trips an hour has, the more it leans on the whole day."""
     overall = sum(cell.trips * cell.marks[mark] for cell in hours) / max(sum(cell.trips for cell in hours), 1)
     by_level = [overall] * (_HOUR.levels + 1)
     for cell in hours:
@@ -114,6 +122,19 @@ def _date_signals(measured: DataFrame) -> DataFrame:
     return days.select("trip_date", F.greatest(1.5 * F.log2(typical / 4 / F.col("count")), F.lit(0.0)).alias("date"))
 
 
+def _reason() -> Column:
+    """An unbelievable value spoils the expectations built on it, so it takes the blame; else the strongest signal."""
+    unbelievable, strengths = [], [_strength("date", F.lit("stray_date"))]
+    for name, (column, cap) in _SIGNALS.items():
+        unbelievable.append(F.when(F.col(column) <= 0, f"low_{name}").when(F.col(column) > cap, f"high_{name}"))
+        strengths.append(_strength(name, F.when(F.col(name) > 0, f"high_{name}").otherwise(f"low_{name}")))
+    return F.coalesce(*unbelievable, F.greatest(*strengths)["label"])
+
+
+def _strength(name: str, label: Column) -> Column:
+    return F.when(F.col(name) != 0, F.struct(F.abs(name).alias("strength"), label.alias("label")))
+
+
 def _size(value: Column, unit: float = 1.0) -> Column:
     """Like a logarithm for values well above `unit`, but defined for zero and negative ones too."""
     return F.signum(value) * F.log1p(F.abs(value) / unit)
@@ -122,7 +143,3 @@ def _size(value: Column, unit: float = 1.0) -> Column:
 def _tamed(value: Column) -> Column:
     """NaN is missing; infinity becomes an absurd but finite value."""
     return F.coalesce(finite_or_null(value), F.nanvl(F.signum(value), F.lit(None)) * 1e12)
-
-
-def _reason(name: str, label: Column) -> Column:
-    return F.when(F.col(name) != 0, F.struct(F.abs(name).alias("strength"), label.alias("label")))
