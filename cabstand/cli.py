@@ -71,7 +71,7 @@ def _amend(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the dates that appends have scattered over several folders."""
+    """Rewrite the dates and months that appends have scattered over several folders."""
     print(f"{layout.compact_trips(spark, options.table).rows_loaded:,} rows rewritten")
 
 

@@ -138,8 +138,8 @@ def clipped_measure_limits(trips: DataFrame, sigmas: float = 5.0, max_rounds: in
 
 def _measure_kept(values: DataFrame, clippings: dict[str, _Clipping]) -> dict[str, Row]:
     """Deviations are taken from the last mean, which keeps the sum of their squares well conditioned."""
-    limits = F.map_from_arrays(F.lit(list(clippings)), F.lit([[c.low, c.high, c.mean or 0.0] for c in clippings.values()]))
-    own = F.try_element_at(limits, F.col("column_name"))
+    limits = F.lit([[clipping.low, clipping.high, clipping.mean or 0.0] for clipping in clippings.values()])
+    own = F.try_element_at(F.map_from_arrays(F.lit(list(clippings)), limits), F.col("column_name"))
     value, times = F.col("value"), F.col("rows")
     deviation = value - own[2]
     figures = values.where(value.between(own[0], own[1])).groupBy("column_name").agg(

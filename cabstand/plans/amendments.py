@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.skew import join_strategy
-from cabstand.schema import DATE_FOLDER, TRIP_COLUMNS, VALUE_COLUMNS
-from cabstand.sources.tables import Table, date_label
+from cabstand.schema import PERIOD_FOLDER, TRIP_COLUMNS, VALUE_COLUMNS
+from cabstand.sources.tables import Table
 from cabstand.sources.trips_table import add_trips, create_trips_table
 from cabstand.workspace import materialize
 
@@ -41,7 +41,7 @@ def merge_trip_amendments(feed: DataFrame, table: str) -> MergeCounts:
 def apply_amendments(decided: DataFrame, table: Table) -> MergeCounts:
     """Update, insert and delete by `deciding_amendments`, and publish all three at once.
 
-    A scan of the ids alone finds the dates that hold an amended trip. Only those dates are rewritten.
+    A scan of the ids alone finds the periods that hold an amended trip. Only their folders are rewritten.
     """
     decided = materialize(decided)
     verdicts = decided.select("id", "withdrawn")
@@ -50,24 +50,22 @@ def apply_amendments(decided: DataFrame, table: Table) -> MergeCounts:
     touched = (
         table.read()
         .join(verdicts, "id", "left")
-        .groupBy(DATE_FOLDER)
+        .groupBy(PERIOD_FOLDER)
         .agg(
             F.count("*").alias("held"),
             F.count_if(~withdrawn).alias("updated"),
             F.count_if(withdrawn).alias("deleted"),
         )
         .where(F.col("updated") + F.col("deleted") > 0)
-        .withColumn("day", date_label(F.col(DATE_FOLDER)))
-        .drop(DATE_FOLDER)
         .collect()
     )
-    dates = {row.day for row in touched}
+    periods = {row[PERIOD_FOLDER] for row in touched}
     held, updated, deleted = (sum(row[name] for row in touched) for name in ("held", "updated", "deleted"))
 
     new_rows = decided.where(~withdrawn).select(*TRIP_COLUMNS)
     outcome = MergeCounts(updated, new_rows.count() - updated, deleted)
-    unchanged = table.only(dates).read().join(verdicts, "id", "left_anti")
+    unchanged = table.only(periods).read().join(verdicts, "id", "left_anti")
     rewritten = unchanged.unionByName(new_rows, allowMissingColumns=True)
-    add_trips(table.without(dates), rewritten, held + outcome.rows_inserted - deleted)
+    add_trips(table.without(periods), rewritten, held + outcome.rows_inserted - deleted)
     log.info("%s: %s", table.location, outcome)
     return outcome

@@ -71,20 +71,20 @@ def replace_trip_month(raw: DataFrame, table: str, month: dt.date) -> Replacemen
     if (latest.get("fingerprint"), latest.get("edition")) == (fingerprint, target.edition):
         return Replacement(**latest["outcome"])
 
-    old_dates = {day for day in target.dates if day.startswith(first_day.isoformat()[:-2])}
-    outcome = Replacement(target.only(old_dates).read().count(), ready)
+    old = {period for period in target.periods if period and period.startswith(f"{first_day:%Y-%m}")}
+    outcome = Replacement(target.only(old).read().count(), ready)
     note = {"fingerprint": fingerprint, "edition": target.edition + 1, "outcome": asdict(outcome)}
-    add_trips(target.without(old_dates).noting(replacement=note), assign_trip_ids(cleaned, after=last_id(target)), ready)
+    add_trips(target.without(old).noting(replacement=note), assign_trip_ids(cleaned, after=last_id(target)), ready)
     log.info("%s: %s", target.location, outcome)
     return outcome
 
 
 def insert_missing_trips(raw: DataFrame, table: str) -> Insertion:
-    """Insert the delivered trips that the table does not hold yet. Only the deliveries' pickup dates are read."""
+    """Insert the delivered trips that the table does not hold yet. Only the folders of their dates are read."""
     target = create_trips_table(raw.sparkSession, table)
     cleaned = clean_trips(raw, keep=["record_no"])
     offered = rows_by_date(cleaned)
-    missing = materialize(missing_trips(cleaned, target.only(offered).read()))
+    missing = materialize(missing_trips(cleaned, target.covering(offered).read()))
     inserted = add_trips(target, assign_trip_ids(missing, after=last_id(target)), missing.count()).rows_loaded
     outcome = Insertion(sum(offered.values()) - inserted, inserted)
     log.info("%s: %s", target.location, outcome)

@@ -5,9 +5,10 @@ from collections import Counter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.functions.clock import pickup_date
 from cabstand.schema import DATE_FOLDER, TRIP_COLUMNS
-from cabstand.sources.folders import overwriting
-from cabstand.sources.tables import arrange_by_date, open_table
+from cabstand.sources.folders import arrange_for_folders, overwriting
+from cabstand.sources.tables import open_table
 from cabstand.sources.trips_table import LoadCounts, RowCountError, add_trips
 from cabstand.workspace import materialize
 
@@ -18,7 +19,7 @@ def partition_trips_by_date(trips: DataFrame, folder: str) -> DataFrame:
     The written rows must match the input in number and in a checksum over all their values.
     """
     trips = trips.select(*TRIP_COLUMNS)
-    arranged = arrange_by_date(trips)
+    arranged = arrange_for_folders(trips, DATE_FOLDER, pickup_date())
     overwriting(arranged, folder).format("parquet").partitionBy(DATE_FOLDER).save()
 
     checksum = F.bit_xor(F.xxhash64(*TRIP_COLUMNS))
@@ -42,8 +43,8 @@ def partition_trips_by_date(trips: DataFrame, folder: str) -> DataFrame:
 
 
 def compact_trips(spark: SparkSession, table: str, max_folders: int = 1) -> LoadCounts:
-    """Rewrite every date that appends have scattered over more than `max_folders` folders into well-sized files."""
+    """Rewrite every period that appends have scattered over more than `max_folders` folders into well-sized files."""
     target = open_table(spark, table)
-    scattered = {day for day, folders in Counter(target.dates).items() if folders > max_folders}
+    scattered = {period for period, folders in Counter(target.periods).items() if folders > max_folders}
     trips = target.only(scattered).read()
     return add_trips(target.without(scattered), trips, trips.count())

@@ -29,5 +29,6 @@ RECORD_NO = T.StructField("record_no", T.LongType())
 LINE_NO = T.StructField("line_no", T.LongType())
 SOURCE_FILE = T.StructField("source_file", T.StringType())
 
-# The folder column of trips stored by date.
+# Folder columns: a date in a plain table by date; in the trips table, a date or a month written as text.
 DATE_FOLDER = "pickup_date"
+PERIOD_FOLDER = "pickup_period"

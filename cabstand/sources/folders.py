@@ -2,13 +2,18 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from cabstand.schema import DATE_FOLDER
 
 # How the entries that a finished or interrupted Spark write leaves in a folder begin.
 _OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", f"{DATE_FOLDER}=")
 
+_RUN_BITS = 16
+_SALTS = 16
+
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
@@ -59,6 +64,18 @@ def save_parquet(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def arrange_for_folders(rows: DataFrame, name: str, folder: Column) -> DataFrame:
+    """Add the folder column `name` and lay the rows out for writing, each file sorted by the first column.
+
+    A busy folder is salted, by long runs of the first column if that is an id. Rebalancing then splits what is still
+    large and merges what is small, so a folder gets as many files as its size needs.
+    """
+    first = rows.schema[0]
+    spread = F.shiftright(first.name, _RUN_BITS) if first.dataType == T.LongType() else F.hash(first.name)
+    salted = rows.withColumns({name: folder, "_salt": F.pmod(spread, F.lit(_SALTS))})
+    return salted.hint("rebalance", name, "_salt").drop("_salt").sortWithinPartitions(name, first.name)
+
+
 def _locate(spark: SparkSession, location: str):
     """Hadoop's file system and path for a location. PySpark has no public way to them."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.cleaning import clean_trips
 from cabstand.operators.running import assign_trip_ids
+from cabstand.schema import TRIP_COLUMNS
 from cabstand.sources import csv_files, trips_table
 from cabstand.sources.datasets import raw_trips, stored_trips, stored_trips_table
 from cabstand.sources.tables import read_table
@@ -32,8 +33,8 @@ def replace_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trips table as reports read it, with the `pickup_date` column that lets date filters skip folders."""
-    return trips_table.scan_trips(spark, stored_trips_table(spark, data_dir))
+    """The trips table as reports read it."""
+    return trips_table.scan_trips(spark, stored_trips_table(spark, data_dir)).select(*TRIP_COLUMNS)
 
 
 def export_trips_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,2 +1,2 @@
--- The stored trips with the date of the folder that holds each.
-SELECT *, pickup_datetime::DATE AS pickup_date FROM stored_trips
+-- The stored trips, as read from the trips table.
+SELECT * FROM stored_trips

@@ -5,9 +5,11 @@ first written to a folder of its own, where nobody reads it. Publishing then add
 live folders, together with the job's notes, such as which months are loaded. Readers follow the newest such file.
 
     <table>/_published/0000000007.json
-    <table>/write=<random>/pickup_date=2025-01-31/part-*.parquet
+    <table>/write=<random>/pickup_period=2025-01-31/part-*.parquet
 
-A table takes one writer at a time; a writer that finds it was overtaken fails without changing anything.
+A large write of trips gets a folder per pickup date. A small one, such as a stream's batch, gets a folder per month,
+since folders per date would hold only crumbs. A table takes one writer at a time; a writer that finds it was
+overtaken fails without changing anything.
 """
 
 from __future__ import annotations
@@ -18,18 +20,21 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstand.functions.clock import pickup_date
-from cabstand.schema import DATE_FOLDER
-from cabstand.sources.folders import create_text, list_names, read_text
+from cabstand.schema import PERIOD_FOLDER
+from cabstand.sources.folders import arrange_for_folders, create_text, list_names, read_text
+
+MIN_ROWS_FOR_DATE_FOLDERS = 10_000_000
 
 _PUBLISHED = "_published"
-_NO_DATE = "__HIVE_DEFAULT_PARTITION__"
-_RUN_BITS = 17
-_SALTS = 16
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# A pickup date as yyyy-MM-dd, a month as yyyy-MM, or None for trips without a pickup.
+Period = str | None
 
 
 @dataclass(frozen=True)
@@ -39,32 +44,36 @@ class Table:
     spark: SparkSession
     location: str
     schema: T.StructType
-    by_date: bool
+    by_pickup: bool
     edition: int = 0
     folders: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
-    def dates(self) -> list[str]:
-        """The `date_label` of every folder, repeated for a date that has several."""
-        return [_date_of(folder) for folder in self.folders]
+    def periods(self) -> list[Period]:
+        """The period of every folder, repeated where it has several."""
+        return [_period_of(folder) for folder in self.folders]
 
     def read(self) -> DataFrame:
-        """All rows. A table stored by date adds the folder column, on which filters skip whole folders."""
-        extra = [T.StructField(DATE_FOLDER, T.DateType())] if self.by_date else []
+        """All rows. A table stored by pickup adds the folder column, on which filters skip whole folders."""
+        extra = [T.StructField(PERIOD_FOLDER, T.StringType())] if self.by_pickup else []
         schema = T.StructType([*self.schema, *extra])
         if not self.folders:
             return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
         reader = self.spark.read.schema(schema).option("basePath", self.location)
         return reader.parquet(*(f"{self.location}/{folder}" for folder in self.folders)).select(*schema.names)
 
-    def only(self, dates: Collection[str]) -> Table:
-        """The part of the table on the given dates."""
-        return replace(self, folders=tuple(folder for folder in self.folders if _date_of(folder) in dates))
+    def only(self, periods: Collection[Period]) -> Table:
+        """The folders of exactly these periods."""
+        return replace(self, folders=tuple(folder for folder in self.folders if _period_of(folder) in periods))
 
-    def without(self, dates: Collection[str]) -> Table:
-        """The part of the table on all other dates."""
-        return self.only(set(self.dates).difference(dates))
+    def without(self, periods: Collection[Period]) -> Table:
+        """The folders of all other periods."""
+        return self.only(set(self.periods).difference(periods))
+
+    def covering(self, dates: Collection[str]) -> Table:
+        """The folders that can hold a trip picked up on one of these dates."""
+        return self.only({*dates, *(date.rpartition("-")[0] for date in dates)})
 
     def emptied(self) -> Table:
         """The table without its rows."""
@@ -74,22 +83,24 @@ class Table:
         """The table with further notes, which must be JSON values."""
         return replace(self, notes={**self.notes, **notes})
 
-    def draft(self, rows: DataFrame) -> Table:
+    def draft(self, rows: DataFrame, expected_rows: int = 0) -> Table:
         """Write `rows` in the table's columns and types to a new folder, and return a table of only those rows."""
         name = f"write=w{uuid.uuid4().hex}"
         path = f"{self.location}/{name}"
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        if not self.by_date:
+        if not self.by_pickup:
             rows.write.parquet(path)
             return replace(self, folders=(name,))
-        arrange_by_date(rows).write.partitionBy(DATE_FOLDER).parquet(path)
-        written = [entry for entry in list_names(self.spark, path) if entry.startswith(DATE_FOLDER)]
+        date = pickup_date().cast("string")
+        period = date if expected_rows >= MIN_ROWS_FOR_DATE_FOLDERS else F.left(date, F.length(date) - 3)
+        arrange_for_folders(rows, PERIOD_FOLDER, period).write.partitionBy(PERIOD_FOLDER).parquet(path)
+        written = [entry for entry in list_names(self.spark, path) if entry.startswith(PERIOD_FOLDER)]
         return replace(self, folders=tuple(f"{name}/{entry}" for entry in written))
 
     def publish(self, *drafts: Table) -> Table:
         """Make this copy's rows and notes, and the rows of `drafts`, the table that everyone reads."""
         folders = self.folders + tuple(folder for draft in drafts for folder in draft.folders)
-        record = {"schema": self.schema.jsonValue(), "by_date": self.by_date, "folders": folders, "notes": self.notes}
+        record = dict(schema=self.schema.jsonValue(), by_pickup=self.by_pickup, folders=folders, notes=self.notes)
         create_text(self.spark, f"{self.location}/{_PUBLISHED}/{self.edition + 1:010d}.json", json.dumps(record))
         return replace(self, edition=self.edition + 1, folders=folders)
 
@@ -109,7 +120,7 @@ def find_table(spark: SparkSession, table: str) -> Table | None:
         spark,
         location,
         T.StructType.fromJson(record["schema"]),
-        record["by_date"],
+        record["by_pickup"],
         int(editions[-1].removesuffix(".json")),
         tuple(record["folders"]),
         record["notes"],
@@ -124,7 +135,7 @@ def open_table(spark: SparkSession, table: str) -> Table:
     return found
 
 
-def create_table(spark: SparkSession, table: str, schema: T.StructType, by_date: bool = False) -> Table:
+def create_table(spark: SparkSession, table: str, schema: T.StructType, by_pickup: bool = False) -> Table:
     """Create an empty table. An existing one keeps its definition and its rows."""
     found = find_table(spark, table)
     if found:
@@ -132,7 +143,7 @@ def create_table(spark: SparkSession, table: str, schema: T.StructType, by_date:
     location = _location(spark, table)
     if set(list_names(spark, location)) - {_PUBLISHED}:
         raise FileExistsError(f"{location} already holds something other than a table")
-    return Table(spark, location, schema.toNullable(), by_date).publish()
+    return Table(spark, location, schema.toNullable(), by_pickup).publish()
 
 
 def save_table(rows: DataFrame, table: str) -> DataFrame:
@@ -153,31 +164,15 @@ def unused_folders(table: Table) -> list[str]:
     return [f"{table.location}/{name}" for name in writes if name not in live]
 
 
-def arrange_by_date(trips: DataFrame) -> DataFrame:
-    """Add the folder column and lay the rows out for writing, each file sorted by the first column.
-
-    A busy date is salted by long runs of that column, if it is an id. Rebalancing then splits what is still large
-    and merges what is small, so a date gets as many files as its size needs.
-    """
-    first = trips.schema[0]
-    salt = F.pmod(F.shiftright(first.name, _RUN_BITS), F.lit(_SALTS)) if first.dataType == T.LongType() else F.lit(0)
-    dated = trips.withColumns({DATE_FOLDER: pickup_date(), "_salt": salt})
-    return dated.hint("rebalance", DATE_FOLDER, "_salt").drop("_salt").sortWithinPartitions(DATE_FOLDER, first.name)
-
-
-def date_label(day: Column) -> Column:
-    """How a date appears in folder names: yyyy-MM-dd, or Spark's marker for null."""
-    return F.coalesce(day.cast("string"), F.lit(_NO_DATE))
-
-
 def rows_by_date(trips: DataFrame) -> dict[str, int]:
-    """The number of trips under each pickup date's label."""
+    """The number of cleaned trips on each pickup date, written as yyyy-MM-dd."""
     counts = trips.groupBy(pickup_date().alias("day")).count()
-    return dict(counts.select(date_label(F.col("day")), "count").collect())
+    return dict(counts.select(F.col("day").cast("string"), "count").collect())
 
 
-def _date_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+def _period_of(folder: str) -> Period:
+    period = folder.rpartition("=")[2]
+    return None if period == _NULL_FOLDER else period
 
 
 def _location(spark: SparkSession, table: str) -> str:

@@ -1,4 +1,4 @@
-"""The trips table: seven typed columns, stored by pickup date, changed only by audited writes."""
+"""The trips table: seven typed columns, stored in folders by pickup, changed only by audited writes."""
 
 import logging
 from collections.abc import Sequence
@@ -34,7 +34,7 @@ class LoadCounts:
 
 def create_trips_table(spark: SparkSession, table: str, lineage: Sequence[T.StructField] = ()) -> Table:
     """Create the trips table, with any `lineage` columns after the usual seven. An existing table is left alone."""
-    return create_table(spark, table, T.StructType([*TRIPS, *lineage]), by_date=True)
+    return create_table(spark, table, T.StructType([*TRIPS, *lineage]), by_pickup=True)
 
 
 def scan_trips(spark: SparkSession, table: str) -> DataFrame:
@@ -57,7 +57,7 @@ def restarted(table: Table) -> Table:
 
 def add_trips(table: Table, trips: DataFrame, rows_ready: int) -> LoadCounts:
     """Publish `table` together with numbered `trips`, provided that the written files hold `rows_ready` rows."""
-    draft = table.draft(trips)
+    draft = table.draft(trips, rows_ready)
     rows_loaded, greatest = draft.read().agg(F.count("*"), F.max("id")).first()
     counts = LoadCounts(rows_ready, rows_loaded)
     counts.check()

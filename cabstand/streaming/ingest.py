@@ -66,14 +66,15 @@ def stream_dedupe_trips(raw: DataFrame, table: str, run: StreamRun) -> Streaming
 
     def publish(batch: Batch, target: Table) -> None:
         offered = rows_by_date(batch.rows)
-        seen = target.only(offered).read().select(*VALUE_COLUMNS, F.lit(True).alias("seen"))
-        if fits_broadcast(sum(offered.values()), len(VALUE_COLUMNS)):
+        size = sum(offered.values())
+        seen = target.covering(offered).read().select(*VALUE_COLUMNS, F.lit(True).alias("seen"))
+        if fits_broadcast(size, len(VALUE_COLUMNS)):
             # A small batch picks out its own earlier copies, so the rest of the table is not shuffled.
             seen = seen.join(F.broadcast(batch.rows), list(VALUE_COLUMNS), "left_semi")
         trips = batch.rows.withColumn("seen", F.lit(False)).unionByName(seen).groupBy(*VALUE_COLUMNS)
-        target.publish(target.draft(trips.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))))
+        target.publish(target.draft(trips.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")), size))
 
-    target = create_table(raw.sparkSession, table, TRIP_VALUES, by_date=True)
+    target = create_table(raw.sparkSession, table, TRIP_VALUES, by_pickup=True)
     return start_into_table(clean_trips(raw), target, run, publish)
 
 
@@ -106,10 +107,10 @@ def stream_csv_ingest(lines: DataFrame, table: str, run: StreamRun, quarantine:
         set_aside = batch.claim(quarantine)
         if set_aside:
             set_aside.publish(set_aside.draft(bad))
-        target.publish(target.draft(good))
+        target.publish(target.draft(good, good.count()))
 
     create_table(lines.sparkSession, quarantine, _BAD_LINES)
-    return start_into_table(lines, create_table(lines.sparkSession, table, _TYPED_LINES, by_date=True), run, publish)
+    return start_into_table(lines, create_table(lines.sparkSession, table, _TYPED_LINES, by_pickup=True), run, publish)
 
 
 def csv_ingest_summary(spark: SparkSession, table: str, quarantine: str) -> DataFrame:

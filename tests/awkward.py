@@ -151,7 +151,7 @@ _REQUESTS = [
     )
 ]
 
-_ZONES = [(1, "Quay", "North"), (2, "Quay", "north"), (3, None, None), (4, "O'Dale, Öst", "North"), (5, "Idle", "South")]
+_ZONES = [(1, "Quay", "North"), (2, "Quay", "north"), (3, None, None), (4, "O'Dale, Öst", "North"), (5, "Idle", "")]
 
 AWKWARD = {
     "stored_trips": _STORED,

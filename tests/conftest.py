@@ -4,6 +4,7 @@ import pytest
 
 from cabstand.operators import ordering, skew
 from cabstand.session import build_session
+from cabstand.sources import tables
 from cabstand.sources.tables import Table
 from tests.awkward import AWKWARD
 from tests.support import Crash, dataset_folder, write_datasets
@@ -56,9 +57,10 @@ def table(tmp_path):
 
 @pytest.fixture
 def as_if_huge(monkeypatch):
-    """Make a handful of rows take the paths meant for hot keys, unbroadcastable lookups and very wide scans."""
+    """Make a handful of rows take the paths meant for hot keys and for very large lookups, writes and scans."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(tables, "MIN_ROWS_FOR_DATE_FOLDERS", 3)
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 0)
 
 

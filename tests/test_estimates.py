@@ -126,7 +126,6 @@ def test_draws_depend_on_the_seed_and_not_on_row_order(spark, generated, table,
         lambda rows, seed: estimates.fare_distance_random_sample(rows, points=100, seed=seed),
         lambda rows, seed: estimates.write_trip_sample(rows, table, seed=seed),
     ):
-        first, shuffled, reseeded = (
-            set(tuples(draw(rows, seed).select("id"))) for rows, seed in ((trips, 1), (trips.repartition(5), 1), (trips, 2))
-        )
+        runs = [(trips, 1), (trips.repartition(5), 1), (trips, 2)]
+        first, shuffled, reseeded = (set(tuples(draw(rows, seed).select("id"))) for rows, seed in runs)
         assert first == shuffled != reseeded

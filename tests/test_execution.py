@@ -1,6 +1,7 @@
 """Physical plans have the shape that keeps them cheap on large tables."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -41,10 +42,15 @@ def test_filters_and_column_choice_reach_the_scan(spark, generated):
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz,trip_distance:double>" in plan
 
 
-def test_a_date_filter_prunes_the_folders_of_the_trips_table(spark, awkward):
-    trips = scan_trips(spark, stored_trips_table(spark, awkward))
-    plan = executed_plan(panels.trip_kpis(trips, TripFilter(day("2025-01-10"), day("2025-01-11"))))
-    assert re.search(r"PartitionFilters: \[[^]]*pickup_date#\d+ >= 2025-01-10[^]]*<= 2025-01-11", plan)
+def test_a_date_filter_opens_no_file_of_another_date(spark, awkward, as_if_huge):
+    table = stored_trips_table(spark, awkward)
+    others = [file for file in Path(table).rglob("*.parquet") if "=2025-01-11" not in str(file)]
+    assert others
+    for file in others:
+        # Deliberately corrupted, so that reading it would fail the query.
+        file.write_text("not Parquet")
+    one_day = TripFilter(day("2025-01-11"), day("2025-01-11"))
+    assert panels.trip_kpis(scan_trips(spark, table), one_day).first().total_trips == 3
 
 
 def test_a_busy_day_is_trimmed_before_the_shuffle(spark, generated):
@@ -53,4 +59,5 @@ def test_a_busy_day_is_trimmed_before_the_shuffle(spark, generated):
 
 
 def test_on_a_wide_scan_the_id_bound_reaches_the_files(spark, generated, as_if_huge):
-    assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(id,", executed_plan(QUERIES["trip_preview"](spark, generated)))
+    plan = executed_plan(QUERIES["trip_preview"](spark, generated))
+    assert re.search(r"PushedFilters: \[[^]]*LessThanOrEqual\(id,", plan)

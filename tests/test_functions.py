@@ -41,7 +41,8 @@ def test_whole_cents_take_ties_away_from_zero(spark):
 
 def test_rounding_up_keeps_a_multiple_and_lifts_anything_above_it(spark):
     cases = {15.0: 15, math.nextafter(15, 16): 20, 5e-324: 5}
-    assert_same_rows(applied(spark, lambda value: numbers.round_up_to(value, 5), cases), list(enumerate(cases.values())))
+    found = applied(spark, lambda value: numbers.round_up_to(value, 5), cases)
+    assert_same_rows(found, list(enumerate(cases.values())))
 
 
 def test_truncation_goes_toward_zero(spark):

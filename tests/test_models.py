@@ -302,7 +302,8 @@ def test_planted_faults_are_flagged_with_their_reason_and_honest_trips_are_not(s
 
 @pytest.mark.parametrize("name", ["trip_anomaly_scores", "fare_tariff_discovery"])
 def test_every_awkward_trip_is_scored_and_assigned(spark, awkward, name):
-    assert_same_rows(getattr(queries, name)(spark, awkward).toArrow().select(["id"]), stored_trips(spark, awkward).select("id"))
+    found = getattr(queries, name)(spark, awkward).toArrow()
+    assert_same_rows(found.select(["id"]), stored_trips(spark, awkward).select("id"))
 
 
 @pytest.mark.parametrize(

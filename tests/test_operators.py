@@ -45,11 +45,11 @@ def test_running_totals_start_from_opening_balances_for_hot_and_ordinary_keys(sp
     found = running_totals_by_key(columns(spark, key=keys, place=places, w=weights), ["key"], "place", ["w"])
 
     rows = list(zip(keys, places, weights))
-    expected = [
-        (place, sum(w for k, p, w in rows if k == key and (p is None or p <= place)), sum(w for k, _, w in rows if k == key))
-        for key, place, _ in rows
-        if place is not None
-    ]
+    expected = []
+    for key, place, _ in rows:
+        group = [(p, w) for k, p, w in rows if k == key]
+        if place is not None:
+            expected.append((place, sum(w for p, w in group if p is None or p <= place), sum(w for _, w in group)))
     assert_same_rows(found.select("place", "w_so_far", "w_in_all"), expected)
 
 

@@ -1,12 +1,16 @@
 """Loads and merges: their counts, what they leave untouched, and how they come through stops and reruns."""
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 
+from cabstand.operators.filters import TripFilter, filter_pickup_dates
 from cabstand.plans import amendments, full_loads, incremental_loads, layout, quarantine, summaries
+from cabstand.sources import tables
 from cabstand.sources.csv_files import export_trips_csv
 from cabstand.sources.tables import open_table, read_table
-from cabstand.sources.trips_table import LoadCounts, replace_trips
+from cabstand.sources.trips_table import LoadCounts, replace_trips, scan_trips
 from tests.support import INF, NAN, Crash, amendment, arrow_table, assert_same_rows, day, frame, raw, stored, tuples
 
 JANUARY, FEBRUARY, MARCH = day("2025-01-01"), day("2025-02-01"), day("2025-03-01")
@@ -50,7 +54,9 @@ def ids(spark, table):
 
 
 @pytest.fixture
-def filled(spark, table):
+def filled(spark, table, monkeypatch):
+    """A table whose first write has folders per date, while the smaller writes that follow get them per month."""
+    monkeypatch.setattr(tables, "MIN_ROWS_FOR_DATE_FOLDERS", len(STORED))
     replace_trips(frame(spark, "stored_trips", STORED), table)
     return table
 
@@ -58,6 +64,7 @@ def filled(spark, table):
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stop_changes_nothing_and_reruns_end_with_the_same_table(spark, filled, crash_on_publish, name):
     december = open_table(spark, filled).only(["2024-12-31"]).folders
+    assert december
     with crash_on_publish(filled), pytest.raises(Crash):
         JOBS[name](spark, filled)
     assert_same_rows(read_table(spark, filled), frame(spark, "stored_trips", STORED))
@@ -69,6 +76,16 @@ def test_a_stop_changes_nothing_and_reruns_end_with_the_same_table(spark, filled
     assert open_table(spark, filled).only(["2024-12-31"]).folders == (() if name == "reload" else december)
 
 
+def test_jobs_and_filters_find_trips_in_date_and_month_folders_alike(spark, filled):
+    incremental_loads.append_new_months(deliveries(spark), filled)
+    assert {"2025-01", "2025-01-10"} <= set(open_table(spark, filled).periods)
+    in_range = filter_pickup_dates(scan_trips(spark, filled), TripFilter(day("2025-01-10"), FEBRUARY))
+    assert sorted(row.id for row in in_range.collect()) == [9, 10, 11, 12, 13]
+    assert incremental_loads.insert_missing_trips(deliveries(spark), filled).rows_inserted == 0
+    assert incremental_loads.replace_trip_month(deliveries(spark, []), filled, JANUARY).rows_removed == 5
+    assert ids(spark, filled) == [3, 5, 12, 14]
+
+
 def test_an_append_resumes_after_its_first_month(spark, filled):
     assert list(incremental_loads.append_new_months(deliveries(spark), filled, JANUARY, max_months=1)) == [FEBRUARY]
     assert list(incremental_loads.append_new_months(deliveries(spark), filled, JANUARY)) == [MARCH]
@@ -131,18 +148,19 @@ def test_a_rewrite_by_date_leaves_no_earlier_folder(spark, tmp_path):
     assert folders == {"pickup_date=2025-01-02", "pickup_date=__HIVE_DEFAULT_PARTITION__"}
 
 
-def test_compaction_keeps_rows_and_records_but_leaves_one_folder_per_date(spark, filled):
-    incremental_loads.append_new_months(deliveries(spark), filled, max_months=1)
+def test_compaction_keeps_rows_and_records_but_leaves_one_folder_per_period(spark, filled):
+    incremental_loads.append_new_months(deliveries(spark), filled, max_months=2)
     before = open_table(spark, filled)
     assert layout.compact_trips(spark, filled) == LoadCounts(3, 3)
     after = open_table(spark, filled)
-    assert sorted(after.dates) == sorted(set(before.dates))
+    assert Counter(after.periods) == Counter(set(before.periods))
     assert after.notes == before.notes
     assert_same_rows(after.read(), before.read())
 
 
 def test_a_delivery_offered_twice_enters_the_daily_summary_once(spark, table):
-    summaries.build_daily_summary(frame(spark, "stored_trips", [stored(1, "2025-01-31 07:00", fare=6.0)]), table, JANUARY)
+    trips = frame(spark, "stored_trips", [stored(1, "2025-01-31 07:00", fare=6.0)])
+    summaries.build_daily_summary(trips, table, JANUARY)
     assert summaries.refresh_daily_summary(deliveries(spark, RAW[:5]), table) == [FEBRUARY]
     assert summaries.refresh_daily_summary(deliveries(spark), table) == [MARCH]
     assert summaries.refresh_daily_summary(deliveries(spark), table) == []

@@ -11,6 +11,7 @@ SIZE_DEPENDENT = [
     "insert_missing_trips",
     "merge_trip_amendments",
     "refund_pairs",
+    "replace_trip_month",
     "request_distance_histograms",
     "request_kpis",
     "request_previews",
