@@ -53,7 +53,9 @@ def summarise_ranges(daily: DataFrame, ranges: DataFrame, merge: Merge) -> DataF
     `merge(rows, keys)` must combine summaries that agree on `keys` into a summary of the same shape.
     """
     periods = merge(enclosing_periods(daily), ["period"])
-    tiles = tiling_periods(ranges.select(*RANGE).distinct())
+    # Ranges are tiny but each joins many summaries, so they are spread over the cores rather than by their size.
+    cores = ranges.sparkSession.sparkContext.defaultParallelism
+    tiles = tiling_periods(ranges.select(*RANGE).distinct().repartition(cores, *RANGE))
     return merge(tiles.join(periods, "period").drop("period"), RANGE)
 
 

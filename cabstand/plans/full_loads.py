@@ -1,7 +1,6 @@
 """Loads that replace the whole trips table and number its rows from 1."""
 
 import datetime as dt
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -17,6 +16,7 @@ from cabstand.reports.report import TripReport, trip_report
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE
 from cabstand.sources.csv_files import read_csv_lines, sort_lines
 from cabstand.sources.raw_files import count_ready_rows, delivery_months, read_raw_trips
+from cabstand.sources.tables import save_table
 from cabstand.sources.trips_table import (
     LoadCounts,
     RowCountError,
@@ -27,14 +27,10 @@ from cabstand.sources.trips_table import (
 )
 from cabstand.workspace import materialize
 
-log = logging.getLogger(__name__)
-
-_REJECTIONS_LOGGED = 20
-
 
 @dataclass(frozen=True)
 class BulkLoad:
-    """The outcome of a CSV load. `rejected_files` has one row per refused file, with its first bad line."""
+    """The outcome of a CSV load: its counts, and its `rejected_csv_files` as read back from their table."""
 
     counts: LoadCounts
     rejected_files: DataFrame
@@ -80,6 +76,8 @@ def load_row_counts(raw: DataFrame, table: str) -> DataFrame:
     The load is published only if every file's rows are all there.
     """
     target = restarted(create_trips_table(raw.sparkSession, table, lineage=[SOURCE_FILE]))
+    if SOURCE_FILE.name not in target.schema.names:
+        raise ValueError(f"{target.location} was created without the source_file column that the audit needs")
     draft = target.draft(assign_trip_ids(clean_trips(raw, keep=["record_no", "source_file"]), keep=["source_file"]))
     complete = is_complete(raw, RAW_COLUMNS)
     offered = raw.groupBy("source_file").agg(
@@ -104,11 +102,12 @@ def bulk_load_csv(spark: SparkSession, source: str, table: str) -> BulkLoad:
 
 
 def bulk_load_lines(lines: DataFrame, table: str) -> BulkLoad:
-    """Replace the table's rows with those of the sound transfer files. One bad line rejects its whole file."""
+    """Replace the table's rows with those of the sound transfer files. One bad line rejects its whole file.
+
+    The rejected files, each with its first bad line, replace the rows of the table `<table>_rejected`.
+    """
     good, bad = sort_lines(lines)
-    rejected = materialize(rejected_csv_files(bad))
-    for row in rejected.drop("line_text").orderBy("line_no").take(_REJECTIONS_LOGGED):
-        log.warning("rejected %s: %d bad lines, the first at line_no %d (%s)", *row)
+    rejected = save_table(rejected_csv_files(bad), f"{table.rstrip('/')}_rejected")
     accepted = lookup_join(good, rejected.select("source_file"), ["source_file"], spread_by="line_no", how="left_anti")
     return BulkLoad(replace_trips(assign_trip_ids(accepted, "line_no"), table, accepted.count()), rejected)
 

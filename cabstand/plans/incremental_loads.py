@@ -7,10 +7,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import pickup_date
+from cabstand.functions.clock import pickup_month
 from cabstand.operators.cleaning import clean_trips
 from cabstand.operators.running import assign_trip_ids, running_totals_by_key
-from cabstand.schema import VALUE_COLUMNS
+from cabstand.schema import RAW_NAMES, VALUE_COLUMNS
 from cabstand.sources.raw_files import delivery_months
 from cabstand.sources.tables import open_table, rows_by_date
 from cabstand.sources.trips_table import LoadCounts, add_trips, create_trips_table, last_id
@@ -63,7 +63,8 @@ def replace_trip_month(raw: DataFrame, table: str, month: dt.date) -> Replacemen
     """
     target = create_trips_table(raw.sparkSession, table)
     first_day = month.replace(day=1)
-    cleaned = clean_trips(raw, keep=["record_no"]).where(pickup_date().between(first_day, F.last_day(F.lit(first_day))))
+    in_month = raw.where(pickup_month(RAW_NAMES["pickup_datetime"]) == first_day)
+    cleaned = clean_trips(in_month, keep=["record_no"])
     ready, digest = cleaned.agg(F.count("*"), F.bit_xor(F.xxhash64(*cleaned.columns))).first()
     fingerprint = f"{first_day}/{ready}/{digest}"
 

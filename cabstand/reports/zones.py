@@ -10,6 +10,7 @@ from cabstand.operators.ordering import first_per_group
 from cabstand.operators.quantiles import count_values, quantile, rank_values
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import ROUTE
+from cabstand.workspace import materialize
 
 
 def zone_kpis(raw: DataFrame, zones: DataFrame) -> DataFrame:
@@ -27,16 +28,16 @@ def top_routes(raw: DataFrame, per_zone: int = 3) -> DataFrame:
     trips = filter_not_null(complete_trips(raw, keep=["record_no", *ROUTE]), ROUTE)
     routes = trips.groupBy(*ROUTE).count()
     winners = first_per_group(routes, ["pickup_zone_id"], [F.desc("count"), "dropoff_zone_id"], per_zone)
-    on_winners = lookup_join(trips, winners.select(*ROUTE, "rank"), ROUTE, spread_by="record_no")
+    winners = winners.select(*ROUTE, F.col("rank").alias("route_rank"))
+    on_winners = lookup_join(trips, winners, ROUTE, spread_by="record_no")
 
-    route = ["pickup_zone_id", "rank", "dropoff_zone_id"]
+    route = ["pickup_zone_id", "route_rank", "dropoff_zone_id"]
     keys = [*route, "measure"]
     values = on_winners.unpivot(route, ["trip_distance", "fare_amount"], "measure", "value")
-    medians = rank_values(count_values(values, keys, "value"), keys).groupBy(*keys).agg(
-        F.sum("rows").alias("trip_count"), quantile(0.5).alias("median")
-    )
+    ranked = rank_values(materialize(count_values(values, keys, "value")), keys)
+    medians = ranked.groupBy(*keys).agg(F.sum("rows").alias("trip_count"), quantile(0.5).alias("median"))
     is_distance = F.col("measure") == "trip_distance"
     return medians.groupBy(*route, "trip_count").agg(
         F.max(F.when(is_distance, F.col("median"))).alias("median_distance"),
         F.max(F.when(~is_distance, F.col("median"))).alias("median_fare"),
-    ).withColumnRenamed("rank", "route_rank")
+    )

@@ -112,7 +112,7 @@ class Table:
 def find_table(spark: SparkSession, table: str) -> Table | None:
     """The newest edition of a table, if there is one. `table` is a path, or a name in the session's warehouse."""
     location = _location(spark, table)
-    editions = [name for name in list_names(spark, f"{location}/{_PUBLISHED}") if name.endswith(".json")]
+    editions = _editions(spark, location)
     if not editions:
         return None
     record = json.loads(read_text(spark, f"{location}/{_PUBLISHED}/{editions[-1]}"))
@@ -157,11 +157,13 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return found.read().select(*found.schema.names)
 
 
-def unused_folders(table: Table) -> list[str]:
-    """Writes that were superseded or never published, for a retention job to delete once no job is using them."""
-    live = {folder.partition("/")[0] for folder in table.folders}
-    writes = [name for name in list_names(table.spark, table.location) if name.startswith("write=")]
-    return [f"{table.location}/{name}" for name in writes if name not in live]
+def obsolete_paths(spark: SparkSession, table: str) -> list[str]:
+    """Earlier editions, and writes that were superseded or never published. Safe to delete while no job is running."""
+    newest = open_table(spark, table)
+    live = {folder.partition("/")[0] for folder in newest.folders}
+    writes = [name for name in list_names(spark, newest.location) if name.startswith("write=") and name not in live]
+    editions = [f"{_PUBLISHED}/{name}" for name in _editions(spark, newest.location)[:-1]]
+    return [f"{newest.location}/{name}" for name in writes + editions]
 
 
 def rows_by_date(trips: DataFrame) -> dict[str, int]:
@@ -170,6 +172,10 @@ def rows_by_date(trips: DataFrame) -> dict[str, int]:
     return dict(counts.select(F.col("day").cast("string"), "count").collect())
 
 
+def _editions(spark: SparkSession, location: str) -> list[str]:
+    return [name for name in list_names(spark, f"{location}/{_PUBLISHED}") if name.endswith(".json")]
+
+
 def _period_of(folder: str) -> Period:
     period = folder.rpartition("=")[2]
     return None if period == _NULL_FOLDER else period

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabstand.schema import TRIPS
+from cabstand.schema import TRIP_COLUMNS, TRIPS
 from cabstand.sources.tables import Table, create_table, find_table
 
 log = logging.getLogger(__name__)
@@ -56,8 +56,12 @@ def restarted(table: Table) -> Table:
 
 
 def add_trips(table: Table, trips: DataFrame, rows_ready: int) -> LoadCounts:
-    """Publish `table` together with numbered `trips`, provided that the written files hold `rows_ready` rows."""
-    draft = table.draft(trips, rows_ready)
+    """Publish `table` together with numbered `trips`, provided that the written files hold `rows_ready` rows.
+
+    A lineage column that the table has and the trips lack is left null.
+    """
+    untraced = set(table.schema.names) - {*TRIP_COLUMNS, *trips.columns}
+    draft = table.draft(trips.withColumns(dict.fromkeys(untraced, F.lit(None))), rows_ready)
     rows_loaded, greatest = draft.read().agg(F.count("*"), F.max("id")).first()
     counts = LoadCounts(rows_ready, rows_loaded)
     counts.check()

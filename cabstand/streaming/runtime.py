@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cabstand.sources.folders import read_text
 from cabstand.sources.tables import Table, open_table
@@ -51,12 +51,12 @@ class Batch:
 
 def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 10_000) -> DataFrame:
     """The Parquet files that land in `folder`, oldest first, as a stream with a declared schema."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
 
 
 def arriving_csv_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
     """The lines of the CSV files that land in `folder`, as a stream. A stream has no line order: `line_no` is null."""
-    return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).select(
+    return _file_reader(spark, files_per_batch).text(folder).select(
         F.lit(None).cast("long").alias("line_no"),
         F.col("_metadata.file_path").alias("source_file"),
         F.col("value").alias("line_text"),
@@ -91,6 +91,11 @@ def start_into_table(
         return writer.foreachBatch(handle).start()
 
 
+def _file_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """By default Spark would pass over a file that arrives with a modification time more than a week old."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 @contextmanager
 def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they need to hold for that moment only."""

@@ -3,7 +3,7 @@
 import pytest
 
 from cabstand.catalog import all_queries, equivalent_sql
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, raw, run_sql, write_datasets
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 SIZE_DEPENDENT = [
@@ -35,3 +35,21 @@ def test_query_matches_its_sql(spark, name, data_dir):
 @pytest.mark.parametrize("name", SIZE_DEPENDENT)
 def test_plan_for_huge_inputs_gives_the_same_result(spark, name, awkward, as_if_huge):
     check(spark, name, awkward)
+
+
+@pytest.fixture(scope="module")
+def overcrowded(tmp_path_factory):
+    """February's delivery holds a complete trip whose passenger count fits no integer."""
+    rows = [raw(1), raw(2, "2025-02-01 08:00", month="2025-02", passengers=3e9)]
+    return write_datasets(tmp_path_factory.mktemp("overcrowded"), raw_trips=rows)
+
+
+@pytest.mark.parametrize("name", ["export_trips_csv", "insert_missing_trips", "reload_diff", "stream_chart_counts"])
+def test_a_job_that_types_an_impossible_passenger_count_fails(spark, name, overcrowded):
+    with pytest.raises(Exception, match="passenger_count does not fit"):
+        STATED[name](spark, overcrowded).collect()
+
+
+@pytest.mark.parametrize("name", ["reload_trips", "replace_trip_month", "refresh_daily_summary", "zone_kpis"])
+def test_a_job_that_has_no_use_for_an_impossible_passenger_count_succeeds(spark, name, overcrowded):
+    check(spark, name, overcrowded)

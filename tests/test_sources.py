@@ -1,5 +1,6 @@
 """Raw files, CSV files, tables and the shared folder."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from cabstand.schema import RAW_COLUMNS, SOURCE_FILE, TRIPS, VALUE_COLUMNS
 from cabstand.sources.csv_files import export_trips_csv, read_csv_lines, read_trips_csv
 from cabstand.sources.folders import save_parquet
 from cabstand.sources.raw_files import count_ready_rows, delivery_months, read_raw_trips
-from cabstand.sources.tables import open_table, read_table, unused_folders
+from cabstand.sources.tables import obsolete_paths, read_table
 from cabstand.sources.trips_table import RowCountError, create_trips_table, replace_trips, scan_trips
 from tests.support import INF, arrow_table, assert_same_rows, day, frame, raw, stored, tuples
 
@@ -107,7 +108,21 @@ def test_a_write_with_the_wrong_row_count_is_never_published(spark, table):
     with pytest.raises(RowCountError):
         replace_trips(frame(spark, "stored_trips", [stored(2)]), table, rows_ready=2)
     assert tuples(read_table(spark, table).select("id")) == [(1,)]
-    assert len(unused_folders(open_table(spark, table))) == 1
+
+
+def test_a_table_needs_none_of_its_obsolete_paths(spark, table, tmp_path):
+    for trip_id in (1, 2):
+        replace_trips(frame(spark, "stored_trips", [stored(trip_id)]), table)
+    obsolete = [Path(path).name for path in obsolete_paths(spark, table)]
+    assert len(obsolete) == 3
+    copy = shutil.copytree(table, tmp_path / "copy", ignore=shutil.ignore_patterns(*obsolete))
+    assert tuples(read_table(spark, str(copy)).select("id")) == [(2,)]
+
+
+def test_a_refresh_keeps_the_lineage_columns_of_the_definition(spark, table):
+    create_trips_table(spark, table, lineage=[SOURCE_FILE])
+    replace_trips(frame(spark, "stored_trips", [stored(1)]), table)
+    assert tuples(read_table(spark, table).select("id", "source_file")) == [(1, None)]
 
 
 def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, table):
