@@ -17,7 +17,7 @@ from cabstand.functions.numbers import finite_or_null
 from cabstand.models.regression import Line, fit_lines
 from cabstand.operators.filters import priced_trips
 from cabstand.operators.ordering import lowest_rows
-from cabstand.workspace import materialize
+from cabstand.workspace import stage
 
 _RATES = ("trip_distance", "minutes")
 _DRAWN_TRIPS = 2000
@@ -101,7 +101,7 @@ def find_tariffs(trips: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> lis
             break
         reach = 3 * spread + 0.01
         found.append(Tariff(plane, math.exp(middle - reach), math.exp(middle + reach), search.tolerance))
-        unexplained = materialize(unexplained.where(~on_plane))
+        unexplained = stage(unexplained.where(~on_plane))
     return found
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions import clock, numbers
-from cabstand.operators import cleaning, filters, ordering, running
+from cabstand.operators import cleaning, filters, numbering, ordering
 from cabstand.schema import MEASURES
 from cabstand.sources.datasets import WINTER_FILTER, raw_trips, stored_trips
 
@@ -31,7 +31,7 @@ def cast_trip_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_trip_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned trips, numbered 1 to N in load order."""
-    return running.assign_trip_ids(cleaning.clean_trips(raw_trips(spark, data_dir), keep=["record_no"]))
+    return numbering.assign_trip_ids(cleaning.clean_trips(raw_trips(spark, data_dir), keep=["record_no"]))
 
 
 def filter_pickup_dates(spark: SparkSession, data_dir: str) -> DataFrame:

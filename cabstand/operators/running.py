@@ -1,4 +1,4 @@
-"""Running totals and gap-free numbering over groups of any size.
+"""Running totals over groups of any size.
 
 A window sorts its whole group in one task. Here a group is cut into blocks of neighbouring rows instead: each block
 is summed, the sums are accumulated in the same way, and every block then starts from the total of those before it.
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.operators.skew import hot_keys, shuffle_partitions
-from cabstand.schema import TRIP_COLUMNS
 
 _BLOCKS_PER_DOUBLING = 1024
 
@@ -65,14 +64,6 @@ def running_totals_by_key(rows: DataFrame, keys: Sequence[str], order: str, weig
     return ordinary.unionByName(crowded)
 
 
-def assign_trip_ids(
-    trips: DataFrame, order_by: str = "record_no", after: int = 0, keep: Sequence[str] = ()
-) -> DataFrame:
-    """The seven table columns and `keep`, with ids from `after` + 1 without gaps by the unique integer `order_by`."""
-    counted = running_totals(trips.withColumn("rows", F.lit(1)), [], order_by, ["rows"], integer_blocks(order_by))
-    return counted.withColumn("id", F.col("rows_so_far") + after).select(*TRIP_COLUMNS, *keep)
-
-
 def _openings(rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], weights: Sequence[str]) -> DataFrame:
     """One opening balance per finest block: the weight of all earlier blocks, along with that of the whole group."""
     block, *coarser = blocks

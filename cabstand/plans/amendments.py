@@ -10,7 +10,7 @@ from cabstand.operators.skew import join_strategy
 from cabstand.schema import PERIOD_FOLDER, TRIP_COLUMNS, VALUE_COLUMNS
 from cabstand.sources.tables import Table
 from cabstand.sources.trips_table import add_trips, create_trips_table
-from cabstand.workspace import materialize
+from cabstand.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -43,7 +43,7 @@ def apply_amendments(decided: DataFrame, table: Table) -> MergeCounts:
 
     A scan of the ids alone finds the periods that hold an amended trip. Only their folders are rewritten.
     """
-    decided = materialize(decided)
+    decided = stage(decided)
     verdicts = decided.select("id", "withdrawn")
     verdicts = verdicts.hint(join_strategy(verdicts))
     withdrawn = F.col("withdrawn")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import clean_trips, is_complete
 from cabstand.operators.filters import DEFAULT_FILTER, TripFilter
-from cabstand.operators.running import assign_trip_ids
+from cabstand.operators.numbering import assign_trip_ids
 from cabstand.operators.skew import lookup_join
 from cabstand.reports.report import TripReport, trip_report
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import pickup_month
 from cabstand.operators.cleaning import clean_trips
-from cabstand.operators.running import assign_trip_ids, running_totals_by_key
+from cabstand.operators.numbering import assign_trip_ids
+from cabstand.operators.running import running_totals_by_key
 from cabstand.schema import RAW_NAMES, VALUE_COLUMNS
 from cabstand.sources.raw_files import delivery_months
 from cabstand.sources.tables import open_table, rows_by_date
 from cabstand.sources.trips_table import LoadCounts, add_trips, create_trips_table, last_id
-from cabstand.workspace import materialize
+from cabstand.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -85,7 +86,7 @@ def insert_missing_trips(raw: DataFrame, table: str) -> Insertion:
     target = create_trips_table(raw.sparkSession, table)
     cleaned = clean_trips(raw, keep=["record_no"])
     offered = rows_by_date(cleaned)
-    missing = materialize(missing_trips(cleaned, target.covering(offered).read()))
+    missing = stage(missing_trips(cleaned, target.covering(offered).read()))
     inserted = add_trips(target, assign_trip_ids(missing, after=last_id(target)), missing.count()).rows_loaded
     outcome = Insertion(sum(offered.values()) - inserted, inserted)
     log.info("%s: %s", target.location, outcome)

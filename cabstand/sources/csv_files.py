@@ -9,7 +9,7 @@ from cabstand.functions.csv_fields import read_field
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import TRIP_VALUES, VALUE_COLUMNS
 from cabstand.sources.folders import overwriting
-from cabstand.workspace import materialize
+from cabstand.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
     counts its own lines, and only the list of splits is put in order.
     """
     split = ["source_file", "split_start"]
-    lines = materialize(
+    lines = stage(
         spark.read.text(source).select(
             F.col("_metadata.file_path").alias("source_file"),
             F.col("_metadata.file_block_start").alias("split_start"),
@@ -77,7 +77,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Parse each line once, and return the good lines as typed rows and the bad ones unchanged with their reason."""
-    parsed = materialize(parse_lines(lines))
+    parsed = stage(parse_lines(lines))
     good = parsed.where(F.col("reason").isNull()).select("line_no", "source_file", *VALUE_COLUMNS)
     bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "source_file", "line_text", "reason")
     return good, bad

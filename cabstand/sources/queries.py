@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.operators.cleaning import clean_trips
-from cabstand.operators.running import assign_trip_ids
+from cabstand.operators.numbering import assign_trip_ids
 from cabstand.schema import TRIP_COLUMNS
 from cabstand.sources import csv_files, trips_table
 from cabstand.sources.datasets import raw_trips, stored_trips, stored_trips_table

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cabstand.functions.numbers import round_numeric, zero_if_null
 from cabstand.functions.totals import steady_sum
 from cabstand.operators.cleaning import clean_trips, is_complete, select_trip_columns
-from cabstand.operators.running import assign_trip_ids
+from cabstand.operators.numbering import assign_trip_ids
 from cabstand.operators.skew import fits_broadcast
 from cabstand.plans.amendments import apply_amendments, deciding_amendments
 from cabstand.schema import LINE_NO, RAW_COLUMNS, RECORD_NO, SOURCE_FILE, TRIP_VALUES, VALUE_COLUMNS
@@ -20,7 +20,7 @@ from cabstand.sources.csv_files import sort_lines
 from cabstand.sources.tables import Table, create_table, open_table, rows_by_date
 from cabstand.sources.trips_table import add_trips, create_trips_table, last_id
 from cabstand.streaming.runtime import Batch, StreamRun, start_into_table
-from cabstand.workspace import materialize
+from cabstand.workspace import stage
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +48,7 @@ def stream_load_trips(
     kept = [field.name for field in lineage]
 
     def publish(batch: Batch, target: Table) -> None:
-        rows = batch.rows if kept else materialize(batch.rows.withColumn("record_no", F.monotonically_increasing_id()))
+        rows = batch.rows if kept else stage(batch.rows.withColumn("record_no", F.monotonically_increasing_id()))
         read, ready = rows.agg(F.count("*"), F.count_if(is_complete(rows, RAW_COLUMNS))).first()
         trips = assign_trip_ids(clean_trips(rows, keep=["record_no"]), after=last_id(target), keep=kept)
         report(BatchCounts(batch.number, read, add_trips(target, trips, ready).rows_loaded))

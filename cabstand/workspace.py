@@ -41,7 +41,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into the shared folder, for results that are read several times."""
+    """Compute `rows` once into the shared folder, for summaries that are read several times."""
     context = rows.sparkSession.sparkContext
     folder = shared_folder(rows.sparkSession)
     if context.getCheckpointDir() is None:
@@ -49,6 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame) -> DataFrame:
+    """`materialize` for results that grow with the trips: Parquet is compressed and can be read column by column."""
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few computed rows as a DataFrame. Unlike `createDataFrame`, reading it starts no Python workers."""
     records = F.array(*(F.struct(*map(F.lit, row)).cast(f"struct<{schema}>") for row in rows))

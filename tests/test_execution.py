@@ -24,7 +24,6 @@ SCANS = {
     "raw_column_profile": 1,
     "hourly_volume_anomalies": 1,
     "approx_distinct_trips": 1,
-    "assign_trip_ids": 2,
     "fare_outliers": 2,
 }
 
@@ -53,6 +52,14 @@ def test_a_date_filter_opens_no_file_of_another_date(spark, awkward, as_if_huge)
     assert panels.trip_kpis(scan_trips(spark, table), one_day).first().total_trips == 3
 
 
+def test_numbering_shuffles_no_trips_while_its_bitmaps_fit_a_broadcast(spark, generated):
+    plan = executed_plan(QUERIES["assign_trip_ids"](spark, generated))
+    above_the_scan = plan.partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_scan
+    assert "Exchange" not in above_the_scan
+    assert plan.count("FileScan") == 1
+
+
 def test_a_busy_day_is_trimmed_before_the_shuffle(spark, generated):
     plan = executed_plan(QUERIES["top_trips_by_day"](spark, generated))
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from cabstand.operators import skew
 from cabstand.operators.cleaning import MissingColumnsError, clean_trips
 from cabstand.operators.date_ranges import RANGE, summarise_ranges, tiling_periods, with_range
+from cabstand.operators.numbering import assign_trip_ids
 from cabstand.operators.ordering import lowest_rows
 from cabstand.operators.quantiles import count_values, quantile, rank_values
-from cabstand.operators.running import assign_trip_ids, running_totals_by_key
+from cabstand.operators.running import running_totals_by_key
 from tests.support import INF, assert_same_rows, executed_plan, frame, raw, tuples
 
 
@@ -27,8 +28,9 @@ def test_cleaning_names_the_missing_columns(spark):
         clean_trips(frame(spark, "raw_trips", [raw(1)]).drop("fare_amount", "tpep_dropoff_datetime"))
 
 
-@pytest.mark.parametrize("partitions", [1, 7])
-def test_ids_follow_record_numbers_over_the_whole_64_bit_range(spark, partitions):
+@pytest.mark.parametrize(("partitions", "broadcast_bytes"), [(1, 1 << 20), (7, 0)])
+def test_ids_follow_record_numbers_over_the_whole_64_bit_range(spark, monkeypatch, partitions, broadcast_bytes):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(1)
     numbers = {-(2**63), 2**63 - 1, *range(16_380, 16_390), *range(2**38 - 3, 2**38 + 3), *range(-3, 3)}
     numbers |= {chance.randrange(-(2**63), 2**63) for _ in range(100)}
@@ -37,6 +39,12 @@ def test_ids_follow_record_numbers_over_the_whole_64_bit_range(spark, partitions
     assert_same_rows(numbered, list(enumerate(sorted(numbers), start=2**40 + 1)))
 
 
+@pytest.mark.parametrize("numbers", [(1, 2, 2), (1, None)])
+def test_ids_are_refused_without_a_strict_load_order(spark, numbers):
+    with pytest.raises(Exception, match="null or repeated record_no"):
+        assign_trip_ids(clean_trips(frame(spark, "raw_trips", map(raw, numbers)), keep=["record_no"]))
+
+
 def test_running_totals_start_from_opening_balances_for_hot_and_ordinary_keys(spark, as_if_huge):
     chance = random.Random(2)
     keys = [chance.choice(["hot", None, f"rare {n // 2}"]) for n in range(300)]

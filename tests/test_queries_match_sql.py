@@ -7,6 +7,7 @@ from tests.support import assert_same_rows, raw, run_sql, write_datasets
 
 STATED = {name: query for name, query in all_queries().items() if equivalent_sql(query)}
 SIZE_DEPENDENT = [
+    "assign_trip_ids",
     "bulk_load_csv",
     "insert_missing_trips",
     "merge_trip_amendments",
