@@ -1,6 +1,6 @@
 """Score every trip by how unusual its mix of time, duration, distance, fare and total is.
 
-Each value is judged by what the others lead one to expect: the distance by the hour, the duration by the distance,
+Each value is compared with what the others predict: the distance by the hour, the duration by the distance,
 the fare by distance and duration, and the total by the fare. So a long, slow, expensive trip scores low, while a
 short one at the same price scores high. A fare that follows one of the discovered tariffs, such as a flat airfield
 fare, is no surprise. A fifth signal marks dates on which almost no cab ran: a wrong meter clock.

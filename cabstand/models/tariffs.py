@@ -17,7 +17,7 @@ from cabstand.functions.numbers import finite_or_null
 from cabstand.models.regression import Line, fit_lines
 from cabstand.operators.filters import priced_trips
 from cabstand.operators.ordering import lowest_rows
-from cabstand.workspace import stage
+from cabstand.workspace import materialize
 
 _RATES = ("trip_distance", "minutes")
 _DRAWN_TRIPS = 2000
@@ -101,12 +101,12 @@ def find_tariffs(trips: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> lis
             break
         reach = 3 * spread + 0.01
         found.append(Tariff(plane, math.exp(middle - reach), math.exp(middle + reach), search.tolerance))
-        unexplained = stage(unexplained.where(~on_plane))
+        unexplained = materialize(unexplained.where(~on_plane))
     return found
 
 
 def _suggest(unexplained: DataFrame, search: TariffSearch) -> Line | None:
-    """The most promising plane through one or three drawn trips, judged on the drawn trips alone."""
+    """The most promising plane through one or three drawn trips, going by the drawn trips alone."""
     lots = unexplained.withColumn("lot", F.xxhash64(F.lit(search.seed), "id"))
     drawn = np.array(lowest_rows(lots, ["lot", "id"], _DRAWN_TRIPS).select(*_RATES, "fare_amount").collect())
     if len(drawn) < _MIN_TRIPS:

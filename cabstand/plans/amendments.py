@@ -3,14 +3,14 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cabstand.operators.skew import join_strategy
 from cabstand.schema import PERIOD_FOLDER, TRIP_COLUMNS, VALUE_COLUMNS
 from cabstand.sources.tables import Table
 from cabstand.sources.trips_table import add_trips, create_trips_table
-from cabstand.workspace import stage
+from cabstand.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -43,29 +43,27 @@ def apply_amendments(decided: DataFrame, table: Table) -> MergeCounts:
 
     A scan of the ids alone finds the periods that hold an amended trip. Only their folders are rewritten.
     """
-    decided = stage(decided)
-    verdicts = decided.select("id", "withdrawn")
-    verdicts = verdicts.hint(join_strategy(verdicts))
-    withdrawn = F.col("withdrawn")
-    touched = (
-        table.read()
-        .join(verdicts, "id", "left")
-        .groupBy(PERIOD_FOLDER)
-        .agg(
-            F.count("*").alias("held"),
-            F.count_if(~withdrawn).alias("updated"),
-            F.count_if(withdrawn).alias("deleted"),
-        )
-        .where(F.col("updated") + F.col("deleted") > 0)
-        .collect()
-    )
-    periods = {row[PERIOD_FOLDER] for row in touched}
-    held, updated, deleted = (sum(row[name] for row in touched) for name in ("held", "updated", "deleted"))
-
-    new_rows = decided.where(~withdrawn).select(*TRIP_COLUMNS)
-    outcome = MergeCounts(updated, new_rows.count() - updated, deleted)
-    unchanged = table.only(periods).read().join(verdicts, "id", "left_anti")
-    rewritten = unchanged.unionByName(new_rows, allowMissingColumns=True)
-    add_trips(table.without(periods), rewritten, held + outcome.rows_inserted - deleted)
+    with staged(decided) as changes:
+        verdicts = changes.select("id", "withdrawn")
+        verdicts = verdicts.hint(join_strategy(verdicts))
+        touched = _touched_periods(table, verdicts)
+        periods = {row[PERIOD_FOLDER] for row in touched}
+        held, updated, deleted = (sum(row[name] for row in touched) for name in ("held", "updated", "deleted"))
+
+        new_rows = changes.where(~F.col("withdrawn")).select(*TRIP_COLUMNS)
+        outcome = MergeCounts(updated, new_rows.count() - updated, deleted)
+        unchanged = table.only(periods).read().join(verdicts, "id", "left_anti")
+        rewritten = unchanged.unionByName(new_rows, allowMissingColumns=True)
+        add_trips(table.without(periods), rewritten, held + outcome.rows_inserted - deleted)
     log.info("%s: %s", table.location, outcome)
     return outcome
+
+
+def _touched_periods(table: Table, verdicts: DataFrame) -> list[Row]:
+    """The dates or months that hold an amended trip, with their rows `held`, to be `updated` and to be `deleted`."""
+    periods = table.read().join(verdicts, "id", "left").groupBy(PERIOD_FOLDER).agg(
+        F.count("*").alias("held"),
+        F.count_if(~F.col("withdrawn")).alias("updated"),
+        F.count_if("withdrawn").alias("deleted"),
+    )
+    return periods.where(F.col("updated") + F.col("deleted") > 0).collect()

@@ -14,7 +14,7 @@ from cabstand.operators.numbering import assign_trip_ids
 from cabstand.operators.skew import lookup_join
 from cabstand.reports.report import TripReport, trip_report
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE
-from cabstand.sources.csv_files import read_csv_lines, sort_lines
+from cabstand.sources.csv_files import numbered_lines, screened_lines
 from cabstand.sources.raw_files import count_ready_rows, delivery_months, read_raw_trips
 from cabstand.sources.tables import save_table
 from cabstand.sources.trips_table import (
@@ -38,13 +38,14 @@ class BulkLoad:
 
 def load_trips(spark: SparkSession, source: str, table: str) -> LoadCounts:
     """Replace the table's rows with the cleaned trips of a raw Parquet file, folder or glob."""
-    return _load(read_raw_trips(spark, source), table, count_ready_rows(spark, source))
+    return load_mixed_layouts(spark, [source], table)
 
 
 def reload_trips(raw: DataFrame, table: str, month: dt.date) -> LoadCounts:
     """Replace the table's rows with the cleaned trips delivered for one month, whatever their pickup dates."""
     delivery = raw.where(F.col("file_month") == month.replace(day=1))
-    return _load(delivery, table, clean_trips(delivery).count())
+    cleaned = clean_trips(delivery, keep=["record_no"])
+    return replace_trips(assign_trip_ids(cleaned), table, cleaned.count(), loaded_months=_known_months(delivery))
 
 
 def load_mixed_layouts(spark: SparkSession, sources: Sequence[str], table: str) -> LoadCounts:
@@ -78,13 +79,16 @@ def load_row_counts(raw: DataFrame, table: str) -> DataFrame:
     target = restarted(create_trips_table(raw.sparkSession, table, lineage=[SOURCE_FILE]))
     if SOURCE_FILE.name not in target.schema.names:
         raise ValueError(f"{target.location} was created without the source_file column that the audit needs")
-    draft = target.draft(assign_trip_ids(clean_trips(raw, keep=["record_no", "source_file"]), keep=["source_file"]))
     complete = is_complete(raw, RAW_COLUMNS)
-    offered = raw.groupBy("source_file").agg(
-        F.count("*").alias("rows_read"),
-        F.count_if(~complete).alias("rows_dropped"),
-        F.count_if(complete).alias("rows_ready"),
+    offered = materialize(
+        raw.groupBy("source_file").agg(
+            F.count("*").alias("rows_read"),
+            F.count_if(~complete).alias("rows_dropped"),
+            F.count_if(complete).alias("rows_ready"),
+        )
     )
+    trips = assign_trip_ids(clean_trips(raw, keep=["record_no", "source_file"]), keep=["source_file"])
+    draft = target.draft(trips, offered.agg(F.sum("rows_ready")).first()[0] or 0)
     found = draft.read().groupBy("source_file").agg(
         F.count("*").alias("rows_loaded"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
     )
@@ -98,7 +102,8 @@ def load_row_counts(raw: DataFrame, table: str) -> DataFrame:
 
 def bulk_load_csv(spark: SparkSession, source: str, table: str) -> BulkLoad:
     """`bulk_load_lines` for a CSV file, folder or glob."""
-    return bulk_load_lines(read_csv_lines(spark, source), table)
+    with numbered_lines(spark, source) as lines:
+        return bulk_load_lines(lines, table)
 
 
 def bulk_load_lines(lines: DataFrame, table: str) -> BulkLoad:
@@ -106,10 +111,11 @@ def bulk_load_lines(lines: DataFrame, table: str) -> BulkLoad:
 
     The rejected files, each with its first bad line, replace the rows of the table `<table>_rejected`.
     """
-    good, bad = sort_lines(lines)
-    rejected = save_table(rejected_csv_files(bad), f"{table.rstrip('/')}_rejected")
-    accepted = lookup_join(good, rejected.select("source_file"), ["source_file"], spread_by="line_no", how="left_anti")
-    return BulkLoad(replace_trips(assign_trip_ids(accepted, "line_no"), table, accepted.count()), rejected)
+    with screened_lines(lines) as (good, bad):
+        rejected = save_table(rejected_csv_files(bad), f"{table.rstrip('/')}_rejected")
+        names = rejected.select("source_file")
+        accepted = lookup_join(good, names, names.columns, spread_by="line_no", how="left_anti")
+        return BulkLoad(replace_trips(assign_trip_ids(accepted, "line_no"), table, accepted.count()), rejected)
 
 
 def rejected_csv_files(bad_lines: DataFrame) -> DataFrame:
@@ -119,11 +125,6 @@ def rejected_csv_files(bad_lines: DataFrame) -> DataFrame:
     return files.select("source_file", "bad_lines", "first.*")
 
 
-def _load(raw: DataFrame, table: str, ready: int) -> LoadCounts:
-    trips = assign_trip_ids(clean_trips(raw, keep=["record_no"]))
-    return replace_trips(trips, table, ready, loaded_months=_known_months(raw))
-
-
 def _known_months(raw: DataFrame) -> list[str]:
     """Recorded with a load, so that a later append skips them."""
     return [month.isoformat() for month in delivery_months(raw.where(F.col("file_month").isNotNull()))]

@@ -15,7 +15,7 @@ from cabstand.schema import RAW_NAMES, VALUE_COLUMNS
 from cabstand.sources.raw_files import delivery_months
 from cabstand.sources.tables import open_table, rows_by_date
 from cabstand.sources.trips_table import LoadCounts, add_trips, create_trips_table, last_id
-from cabstand.workspace import stage
+from cabstand.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -86,8 +86,8 @@ def insert_missing_trips(raw: DataFrame, table: str) -> Insertion:
     target = create_trips_table(raw.sparkSession, table)
     cleaned = clean_trips(raw, keep=["record_no"])
     offered = rows_by_date(cleaned)
-    missing = stage(missing_trips(cleaned, target.covering(offered).read()))
-    inserted = add_trips(target, assign_trip_ids(missing, after=last_id(target)), missing.count()).rows_loaded
+    with staged(missing_trips(cleaned, target.covering(offered).read())) as missing:
+        inserted = add_trips(target, assign_trip_ids(missing, after=last_id(target)), missing.count()).rows_loaded
     outcome = Insertion(sum(offered.values()) - inserted, inserted)
     log.info("%s: %s", target.location, outcome)
     return outcome

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import is_complete, is_missing, require_trip_columns
 from cabstand.schema import RAW_COLUMNS
-from cabstand.sources.csv_files import sort_lines
+from cabstand.sources.csv_files import screened_lines
 from cabstand.sources.folders import save_parquet
 
 
@@ -38,5 +38,5 @@ def quarantine_incomplete_trips(raw: DataFrame, passed_folder: str, quarantine_f
 
 def quarantine_csv_lines(lines: DataFrame, passed_folder: str, quarantine_folder: str) -> Screening:
     """Split transfer lines into typed rows and bad lines with their reason, replacing both folders."""
-    good, bad = sort_lines(lines)
-    return Screening(save_parquet(good, passed_folder), save_parquet(bad, quarantine_folder))
+    with screened_lines(lines) as (good, bad):
+        return Screening(save_parquet(good, passed_folder), save_parquet(bad, quarantine_folder))

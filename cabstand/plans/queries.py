@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.plans import amendments, full_loads, incremental_loads, layout, quarantine, summaries
-from cabstand.sources.csv_files import sort_lines
+from cabstand.sources.csv_files import screened_lines
 from cabstand.sources.datasets import (
     LAST_STORED_MONTH,
     dataset_path,
@@ -16,7 +16,7 @@ from cabstand.sources.datasets import (
     stored_trips,
     stored_trips_table,
 )
-from cabstand.sources.tables import read_table
+from cabstand.sources.tables import read_table, save_table
 from cabstand.workspace import new_folder
 
 
@@ -51,8 +51,8 @@ def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV transfer files that a bulk load refuses, each with its number of bad lines and the first of them."""
-    _, bad = sort_lines(read_dataset(spark, data_dir, "trip_csv_lines"))
-    return full_loads.rejected_csv_files(bad)
+    with screened_lines(read_dataset(spark, data_dir, "trip_csv_lines")) as (_, bad):
+        return save_table(full_loads.rejected_csv_files(bad), new_folder(spark, "rejected"))
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,5 +52,5 @@ def fare_outliers(trips: DataFrame, reach: float = 3.0) -> DataFrame:
     side = F.when(fare < F.col("q1") - margin - _HALF_A_CENT, "low")
     side = side.when(fare > F.col("q3") + margin + _HALF_A_CENT, "high")
     # The distance cap bounds the broadcast to one row per mile.
-    judged = banded.join(F.broadcast(quartiles), "distance_band").withColumn("side", side)
-    return judged.where(F.col("side").isNotNull()).select(*banded.columns, "q1", "q3", "side")
+    fenced = banded.join(F.broadcast(quartiles), "distance_band").withColumn("side", side)
+    return fenced.where(F.col("side").isNotNull()).select(*banded.columns, "q1", "q3", "side")

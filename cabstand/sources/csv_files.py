@@ -1,6 +1,8 @@
 """CSV transfer files: one trip per line, six fields by position, no header."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from cabstand.functions.csv_fields import read_field
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import TRIP_VALUES, VALUE_COLUMNS
 from cabstand.sources.folders import overwriting
-from cabstand.workspace import stage
+from cabstand.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -33,25 +35,25 @@ def read_trips_csv(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.csv(folder, TRIP_VALUES, header=False, mode="FAILFAST")
 
 
-def read_csv_lines(spark: SparkSession, source: str) -> DataFrame:
+@contextmanager
+def numbered_lines(spark: SparkSession, source: str) -> Iterator[DataFrame]:
     """The lines of a file, folder or glob as `line_no`, `source_file` and `line_text`, blank lines included.
 
     Lines are numbered from 1 by file path and then by position. Large files are still read in parallel: each split
     counts its own lines, and only the list of splits is put in order.
     """
     split = ["source_file", "split_start"]
-    lines = stage(
-        spark.read.text(source).select(
-            F.col("_metadata.file_path").alias("source_file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        )
+    scanned = spark.read.text(source).select(
+        F.col("_metadata.file_path").alias("source_file"),
+        F.col("_metadata.file_block_start").alias("split_start"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
     )
-    splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
-    shift = F.sum("lines").over(Window.orderBy(*split)) - F.col("last_position")
-    placed = lookup_join(lines, splits.select(*split, shift.alias("shift")), split, spread_by="position")
-    return placed.select((F.col("position") + F.col("shift")).alias("line_no"), "source_file", "line_text")
+    with staged(scanned) as lines:
+        splits = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
+        shift = F.sum("lines").over(Window.orderBy(*split)) - F.col("last_position")
+        placed = lookup_join(lines, splits.select(*split, shift.alias("shift")), split, spread_by="position")
+        yield placed.select((F.col("position") + F.col("shift")).alias("line_no"), "source_file", "line_text")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -75,9 +77,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def sort_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Parse each line once, and return the good lines as typed rows and the bad ones unchanged with their reason."""
-    parsed = stage(parse_lines(lines))
-    good = parsed.where(F.col("reason").isNull()).select("line_no", "source_file", *VALUE_COLUMNS)
-    bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "source_file", "line_text", "reason")
-    return good, bad
+@contextmanager
+def screened_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """Parse each line once, and give the good lines as typed rows and the bad ones unchanged with their reason."""
+    with staged(parse_lines(lines)) as parsed:
+        good = parsed.where(F.col("reason").isNull()).select("line_no", "source_file", *VALUE_COLUMNS)
+        bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "source_file", "line_text", "reason")
+        yield good, bad

@@ -1,11 +1,10 @@
-"""Folders and small files on any file system that the session can reach."""
+"""Writing plain folders of files."""
 
-import uuid
-
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabstand.filesystem import list_names, locate
 from cabstand.schema import DATE_FOLDER
 
 # How the entries that a finished or interrupted Spark write leaves in a folder begin.
@@ -15,40 +14,9 @@ _RUN_BITS = 16
 _SALTS = 16
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, path = _locate(spark, folder)
-    if not system.exists(path):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
-
-
-def read_text(spark: SparkSession, file: str) -> str:
-    """The content of a small UTF-8 file."""
-    system, path = _locate(spark, file)
-    stream = system.open(path)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def create_text(spark: SparkSession, file: str, text: str) -> None:
-    """Create a small file that appears whole or not at all. An existing file is never replaced."""
-    system, path = _locate(spark, file)
-    _, draft = _locate(spark, f"{file}.{uuid.uuid4().hex}.draft")
-    stream = system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if system.exists(path) or not system.rename(draft, path):
-        raise FileExistsError(file)
-
-
 def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`. It refuses a folder with other files, or with its input."""
-    system, path = _locate(rows.sparkSession, folder)
+    system, path = locate(rows.sparkSession, folder)
     target = _without_scheme(system.makeQualified(path).toUri().toString()).rstrip("/")
     if any(f"{_without_scheme(file)}/".startswith(f"{target}/") for file in rows.inputFiles()):
         raise FileExistsError(f"refusing to overwrite {folder}: the rows are read from it")
@@ -76,11 +44,5 @@ def arrange_for_folders(rows: DataFrame, name: str, folder: Column) -> DataFrame
     return salted.hint("rebalance", name, "_salt").drop("_salt").sortWithinPartitions(name, first.name)
 
 
-def _locate(spark: SparkSession, location: str):
-    """Hadoop's file system and path for a location. PySpark has no public way to them."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
 def _without_scheme(uri: str) -> str:
     return "/" + uri.partition(":")[2].lstrip("/")

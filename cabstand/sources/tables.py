@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cabstand.filesystem import create_text, list_names, read_text
 from cabstand.functions.clock import pickup_date
 from cabstand.schema import PERIOD_FOLDER
-from cabstand.sources.folders import arrange_for_folders, create_text, list_names, read_text
+from cabstand.sources.folders import arrange_for_folders
 
 MIN_ROWS_FOR_DATE_FOLDERS = 10_000_000
 

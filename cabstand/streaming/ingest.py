@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,11 +17,11 @@ from cabstand.operators.numbering import assign_trip_ids
 from cabstand.operators.skew import fits_broadcast
 from cabstand.plans.amendments import apply_amendments, deciding_amendments
 from cabstand.schema import LINE_NO, RAW_COLUMNS, RECORD_NO, SOURCE_FILE, TRIP_VALUES, VALUE_COLUMNS
-from cabstand.sources.csv_files import sort_lines
+from cabstand.sources.csv_files import screened_lines
 from cabstand.sources.tables import Table, create_table, open_table, rows_by_date
 from cabstand.sources.trips_table import add_trips, create_trips_table, last_id
 from cabstand.streaming.runtime import Batch, StreamRun, start_into_table
-from cabstand.workspace import stage
+from cabstand.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -48,10 +49,12 @@ def stream_load_trips(
     kept = [field.name for field in lineage]
 
     def publish(batch: Batch, target: Table) -> None:
-        rows = batch.rows if kept else stage(batch.rows.withColumn("record_no", F.monotonically_increasing_id()))
-        read, ready = rows.agg(F.count("*"), F.count_if(is_complete(rows, RAW_COLUMNS))).first()
-        trips = assign_trip_ids(clean_trips(rows, keep=["record_no"]), after=last_id(target), keep=kept)
-        report(BatchCounts(batch.number, read, add_trips(target, trips, ready).rows_loaded))
+        ordered = batch.rows if kept else batch.rows.withColumn("record_no", F.monotonically_increasing_id())
+        # Numbers made up on the spot are staged, so that every pass over the batch sees the same ones.
+        with nullcontext(ordered) if kept else staged(ordered) as rows:
+            read, ready = rows.agg(F.count("*"), F.count_if(is_complete(rows, RAW_COLUMNS))).first()
+            trips = assign_trip_ids(clean_trips(rows, keep=["record_no"]), after=last_id(target), keep=kept)
+            report(BatchCounts(batch.number, read, add_trips(target, trips, ready).rows_loaded))
 
     target = create_trips_table(raw.sparkSession, table, lineage)
     return start_into_table(select_trip_columns(raw, kept), target, run, publish)
@@ -102,12 +105,12 @@ def stream_csv_ingest(lines: DataFrame, table: str, run: StreamRun, quarantine:
     """Append good transfer lines to `table` as typed rows, and bad ones unchanged to `quarantine`."""
 
     def publish(batch: Batch, target: Table) -> None:
-        good, bad = sort_lines(batch.rows)
-        # The quarantine goes first, since a batch counts as done once the table has it.
-        set_aside = batch.claim(quarantine)
-        if set_aside:
-            set_aside.publish(set_aside.draft(bad))
-        target.publish(target.draft(good, good.count()))
+        with screened_lines(batch.rows) as (good, bad):
+            # The quarantine goes first, since a batch counts as done once the table has it.
+            set_aside = batch.claim(quarantine)
+            if set_aside:
+                set_aside.publish(set_aside.draft(bad))
+            target.publish(target.draft(good, good.count()))
 
     create_table(lines.sparkSession, quarantine, _BAD_LINES)
     return start_into_table(lines, create_table(lines.sparkSession, table, _TYPED_LINES, by_pickup=True), run, publish)

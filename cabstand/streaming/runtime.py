@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from cabstand.sources.folders import read_text
+from cabstand.filesystem import read_text
 from cabstand.sources.tables import Table, open_table
 
 _STARTING = threading.Lock()

@@ -4,11 +4,14 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabstand.filesystem import locate
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -49,11 +52,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """`materialize` for results that grow with the trips: Parquet is compressed and can be read column by column."""
-    folder = new_folder(rows.sparkSession, "staged")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for results that grow with the trips, readable only within the `with` block.
+
+    They are written as Parquet, which is compressed and read column by column, to a new folder that is removed again.
+    """
+    spark = rows.sparkSession
+    own_folder = new_folder(spark, "staged")
+    try:
+        rows.write.parquet(own_folder)
+        yield spark.read.schema(rows.schema).parquet(own_folder)
+    finally:
+        system, path = locate(spark, own_folder)
+        system.delete(path, True)
 
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:

@@ -10,12 +10,12 @@ import pytest
 from cabstand import workspace
 from cabstand.operators.cleaning import MissingColumnsError
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE, TRIPS, VALUE_COLUMNS
-from cabstand.sources.csv_files import export_trips_csv, read_csv_lines, read_trips_csv
+from cabstand.sources.csv_files import export_trips_csv, numbered_lines, read_trips_csv
 from cabstand.sources.folders import save_parquet
 from cabstand.sources.raw_files import count_ready_rows, delivery_months, read_raw_trips
 from cabstand.sources.tables import obsolete_paths, read_table
 from cabstand.sources.trips_table import RowCountError, create_trips_table, replace_trips, scan_trips
-from tests.support import INF, arrow_table, assert_same_rows, day, frame, raw, stored, tuples
+from tests.support import INF, Crash, arrow_table, assert_same_rows, day, frame, raw, stored, tuples
 
 
 def write_plain_file(path: Path, rows, without=()):
@@ -69,7 +69,8 @@ def test_csv_lines_are_numbered_in_file_order_across_splits(spark, tmp_path):
         (tmp_path / name).write_text("\n".join(lines) + "\n")
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    found = tuples(read_csv_lines(session, str(tmp_path)).orderBy("line_no"))
+    with numbered_lines(session, str(tmp_path)) as numbered:
+        found = tuples(numbered.orderBy("line_no"))
     expected = [(name, line) for name, lines in files.items() for line in lines]
     assert [(number, (Path(file).name, text)) for number, file, text in found] == list(enumerate(expected, start=1))
 
@@ -148,6 +149,16 @@ def test_working_files_go_to_the_folder_that_the_session_names(spark):
     assert len(set(Path(shared).glob("*/rdd-*")) - before) == 1
 
 
+def test_staging_removes_its_own_folder_and_nothing_else_even_after_a_failure(spark):
+    shared = Path(workspace.shared_folder(spark))
+    before = set(shared.iterdir())
+    with pytest.raises(Crash), workspace.staged(spark.range(3)) as rows:
+        assert rows.count() == 3
+        assert len(set(shared.iterdir()) - before) == 1
+        raise Crash
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.SHARED_FOLDER_SETTING):
