@@ -20,6 +20,7 @@ from cabstand.operators.filters import MAX_DISTANCE, MAX_FARE, MAX_MINUTES
 from cabstand.operators.quantiles import count_values, quantile, rank_values
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import MEASURES
+from cabstand.workspace import materialize
 
 # Each signal's column, and the greatest believable value in it.
 _SIGNALS = {
@@ -92,7 +93,8 @@ def _learn_scales(surprises: DataFrame) -> dict[str, Column]:
     """Centre and scale each surprise by its median and tails in the same hour. At most 96 rows are collected."""
     keys = ["signal", _HOUR.name]
     long = surprises.unpivot(_HOUR.name, list(_SIGNALS), "signal", "value")
-    ranked = rank_values(count_values(long.withColumn("value", F.rint(long.value * 100) / 100), keys, "value"), keys)
+    coarse = long.withColumn("value", F.rint(F.col("value") * 100) / 100)
+    ranked = rank_values(materialize(count_values(coarse, keys, "value")), keys)
     marks = F.array(quantile(_TAIL), quantile(0.5), quantile(1 - _TAIL))
     cells = sorted(ranked.groupBy(*keys).agg(F.sum("rows").alias("trips"), marks.alias("marks")).collect())
 

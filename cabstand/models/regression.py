@@ -32,6 +32,32 @@ class Line:
         """The line's value for each row."""
         return sum((F.col(name) * slope for name, slope in zip(self.features, self.slopes)), F.lit(self.intercept))
 
+    def moments(self, where: Column | None = None) -> Column:
+        """Aggregate: the weighted sums of products of 1, the features and the label, from which `refit` works."""
+        weight = F.lit(1.0) if where is None else where.cast("double")
+        if 0 < self.spread < math.inf:
+            reach = _FULL_WEIGHT_REACH * self.spread
+            weight *= reach / F.greatest(F.abs(F.col(self.label) - self.predict()), F.lit(reach))
+        terms = [F.lit(1.0), *map(F.col, self.features), F.col(self.label)]
+        return F.array(*(F.sum(weight * terms[i] * terms[j]) for i, j in zip(*np.triu_indices(len(terms)))))
+
+    def refit(self, moments: Sequence[float | None]) -> Line:
+        """The weighted least-squares line for the given `moments`; zero throughout if there were no rows."""
+        size = len(self.features) + 2
+        if not moments[0]:
+            return Line(self.label, self.features, 0.0, (0.0,) * len(self.features), 0.0)
+        products = np.zeros((size, size))
+        products[np.triu_indices(size)] = np.array(moments) / moments[0]
+        products += np.triu(products, 1).T
+        means = products[0, 1:]
+        covariance = products[1:, 1:] - np.outer(means, means)
+        # A faint penalty gives a constant or redundant feature no slope, where rounding would give it any.
+        penalty = np.diag(1e-11 * np.diag(products)[1:-1])
+        slopes = np.linalg.lstsq(covariance[:-1, :-1] + penalty, covariance[:-1, -1], rcond=None)[0]
+        unexplained = max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0)
+        intercept = float(means[-1] - slopes @ means[:-1])
+        return Line(self.label, self.features, intercept, tuple(slopes.tolist()), math.sqrt(unexplained))
+
 
 @dataclass(frozen=True)
 class Factor:
@@ -51,7 +77,7 @@ class Factor:
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted model. It holds only numbers and column names, so it can be stored and applied elsewhere."""
+    """A fitted line, and for each factor its offsets by level."""
 
     line: Line
     offsets: tuple[tuple[Factor, tuple[float, ...]], ...] = ()
@@ -76,8 +102,8 @@ def fit_lines(rows: DataFrame, lines: Sequence[Line]) -> list[Line]:
     A new `Line` gets its least-squares fit. Passing a fitted line again gives less weight to the rows far from it,
     so a few calls in a row give a fit that outliers cannot pull aside.
     """
-    sums = rows.agg(*map(_moments, lines)).first()
-    return [_solve(line, moments) for line, moments in zip(lines, sums)]
+    sums = rows.agg(*(line.moments() for line in lines)).first()
+    return [line.refit(moments) for line, moments in zip(lines, sums)]
 
 
 def fit_offsets(
@@ -105,30 +131,3 @@ def evaluate(scored: DataFrame, actual: str, predicted: str, squared: bool = Fal
     kind = "squared" if squared else "absolute"
     log.info("%s: mean %s error %s, baseline %s", predicted, kind, error, baseline_error)
     return Evaluation(scored.drop("baseline"), error, baseline_error)
-
-
-def _moments(line: Line) -> Column:
-    """The weighted sums of products of 1, the features and the label: the upper triangle, row by row."""
-    weight = F.lit(1.0)
-    if 0 < line.spread < math.inf:
-        reach = _FULL_WEIGHT_REACH * line.spread
-        weight = reach / F.greatest(F.abs(F.col(line.label) - line.predict()), F.lit(reach))
-    terms = [F.lit(1.0), *map(F.col, line.features), F.col(line.label)]
-    return F.array(*(F.sum(weight * terms[i] * terms[j]) for i, j in zip(*np.triu_indices(len(terms)))))
-
-
-def _solve(line: Line, moments: Sequence[float | None]) -> Line:
-    size = len(line.features) + 2
-    if not moments[0]:
-        return Line(line.label, line.features, 0.0, (0.0,) * len(line.features), 0.0)
-    products = np.zeros((size, size))
-    products[np.triu_indices(size)] = np.array(moments) / moments[0]
-    products += np.triu(products, 1).T
-    means = products[0, 1:]
-    covariance = products[1:, 1:] - np.outer(means, means)
-    # A faint penalty gives a constant or redundant feature no slope, where rounding would give it any.
-    penalty = np.diag(1e-11 * np.diag(products)[1:-1])
-    slopes = np.linalg.lstsq(covariance[:-1, :-1] + penalty, covariance[:-1, -1], rcond=None)[0]
-    unexplained = max(covariance[-1, -1] - slopes @ covariance[:-1, -1], 0.0)
-    intercept = float(means[-1] - slopes @ means[:-1])
-    return Line(line.label, line.features, intercept, tuple(slopes.tolist()), math.sqrt(unexplained))

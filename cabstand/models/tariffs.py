@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import trip_minutes
 from cabstand.functions.numbers import finite_or_null
-from cabstand.models.regression import Line, fit_lines
+from cabstand.models.regression import Line
 from cabstand.operators.filters import priced_trips
 from cabstand.operators.ordering import lowest_rows
 from cabstand.workspace import materialize
@@ -88,20 +88,20 @@ def find_tariffs(trips: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> lis
     found: list[Tariff] = []
     enough = None
     while len(found) < search.max_tariffs and (plane := _suggest(unexplained, search)):
-        if plane.features:
-            [plane] = fit_lines(unexplained.where(_lies_on(plane, search.tolerance)), [Line(plane.label, _RATES)])
         on_plane = _lies_on(plane, search.tolerance)
         beside = (F.count_if(_lies_on(plane, search.tolerance, side * search.round_amount)) for side in (-1, 1))
         log_miles = F.when(on_plane, F.log("trip_distance"))
-        total, held, neighbours, middle, spread = unexplained.agg(
-            F.count("*"), F.count(log_miles), F.greatest(*beside), F.avg(log_miles), F.stddev_pop(log_miles)
+        sizes = [F.count("*"), F.count(log_miles), F.greatest(*beside)]
+        total, held, neighbours, middle, spread, moments = unexplained.agg(
+            *sizes, F.avg(log_miles), F.stddev_pop(log_miles), plane.moments(on_plane)
         ).first()
         enough = enough or max(search.min_share * total, _MIN_TRIPS)
         if held < max(enough, _MIN_CONTRAST * neighbours):
             break
+        plane = plane.refit(moments) if plane.features else plane
         reach = 3 * spread + 0.01
         found.append(Tariff(plane, math.exp(middle - reach), math.exp(middle + reach), search.tolerance))
-        unexplained = materialize(unexplained.where(~on_plane))
+        unexplained = materialize(unexplained.where(~_lies_on(plane, search.tolerance)))
     return found
 
 

@@ -28,26 +28,15 @@ def real_blocks(name: str) -> list[Column]:
 
 
 def running_totals(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    weights: Sequence[str],
-    blocks: Sequence[Column],
-    tasks: int | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str], blocks: Sequence[Column]
 ) -> DataFrame:
     """Add `<weight>_so_far` (this row included) and `<weight>_in_all` within each group of `keys`, by `order`.
 
     `blocks` are ever coarser expressions that never fall as `order` rises. A row whose `order` is null is an opening
-    balance: it counts before all others and is not returned. `tasks` fixes how many tasks share the rows.
+    balance: it counts before all others and is not returned.
     """
-    names = [f"_block{level}" for level in range(len(blocks))]
-    rows = rows.select("*", *(block.alias(name) for block, name in zip(blocks, names)))
-    if blocks:
-        openings = _openings(rows, keys, names, weights)
-        rows = rows.where(F.col(order).isNotNull()).unionByName(openings, allowMissingColumns=True)
-    if tasks:
-        rows = rows.repartition(tasks, *keys, *names)
-    return _accumulate(rows, [*keys, *names], order, weights).drop(*names)
+    opened, names = _cut_into_blocks(rows, keys, weights, blocks)
+    return _accumulate(opened, [*keys, *names], order, weights).drop(*names)
 
 
 def running_totals_by_key(rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:
@@ -60,22 +49,32 @@ def running_totals_by_key(rows: DataFrame, keys: Sequence[str], order: str, weig
     if hot is None:
         return running_totals(rows, keys, order, weights, [])
     ordinary = running_totals(rows.where(~hot), keys, order, weights, [])
-    crowded = running_totals(rows.where(hot), keys, order, weights, integer_blocks(order), shuffle_partitions(rows))
-    return ordinary.unionByName(crowded)
+    opened, names = _cut_into_blocks(rows.where(hot), keys, weights, integer_blocks(order))
+    spread = opened.where(F.col(names[0]).isNotNull()).repartition(shuffle_partitions(rows), names[0])
+    return ordinary.unionByName(_accumulate(spread, [*keys, *names], order, weights).drop(*names))
+
+
+def _cut_into_blocks(
+    rows: DataFrame, keys: Sequence[str], weights: Sequence[str], blocks: Sequence[Column]
+) -> tuple[DataFrame, list[str]]:
+    """The rows with their block columns and each block's opening balance, and the names of those columns."""
+    names = [f"_block{level}" for level in range(len(blocks))]
+    return _with_openings(rows.withColumns(dict(zip(names, blocks))), keys, names, weights), names
 
 
-def _openings(rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], weights: Sequence[str]) -> DataFrame:
-    """One opening balance per finest block: the weight of all earlier blocks, along with that of the whole group."""
+def _with_openings(rows: DataFrame, keys: Sequence[str], blocks: Sequence[str], weights: Sequence[str]) -> DataFrame:
+    """Add one row per finest block, holding the weight of all earlier blocks along with that of the whole group."""
+    if not blocks:
+        return rows
     block, *coarser = blocks
     sums = rows.groupBy(*keys, *blocks).agg(*(F.sum(name).alias(name) for name in weights))
-    if coarser:
-        sums = sums.unionByName(_openings(sums, keys, coarser, weights), allowMissingColumns=True)
-    return _accumulate(sums, [*keys, *coarser], block, weights).select(
+    openings = _accumulate(_with_openings(sums, keys, coarser, weights), [*keys, *coarser], block, weights).select(
         *keys,
         *blocks,
         *((F.col(f"{name}_so_far") - F.col(name)).alias(name) for name in weights),
         *(f"{name}_in_all" for name in weights),
     )
+    return rows.unionByName(openings, allowMissingColumns=True)
 
 
 def _accumulate(rows: DataFrame, keys: Sequence[str], order: str, weights: Sequence[str]) -> DataFrame:

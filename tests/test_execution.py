@@ -14,7 +14,7 @@ from tests.support import day, executed_plan
 
 QUERIES = all_queries()
 
-# How often each query may scan its input.
+# Queries that run as one lazy plan, and how often each may scan its input.
 SCANS = {
     "trip_kpis": 1,
     "cap_coverage_grid": 1,

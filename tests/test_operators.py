@@ -62,7 +62,8 @@ def test_running_totals_start_from_opening_balances_for_hot_and_ordinary_keys(sp
 
 
 def test_a_key_with_a_third_of_the_rows_is_shared_between_tasks(spark):
-    rows = spark.range(900_000).select("id", F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"), F.lit(1).alias("w"))
+    key = F.when(F.col("id") % 3 > 0, F.col("id") / 7)
+    rows = spark.range(900_000).select("id", key.alias("key"), F.lit(1).alias("w"))
     numbered = running_totals_by_key(rows, ["key"], "id", ["w"]).withColumn("task", F.spark_partition_id())
     is_hot = F.col("key").isNull()
     wrong = F.col("w_so_far") != F.when(is_hot, F.col("id") / 3 + 1).otherwise(1)
