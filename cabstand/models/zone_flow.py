@@ -1,12 +1,16 @@
 """Where cabs end up in the long run if they follow the observed flow of trips between zones."""
 
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.workspace import materialize
 
-_STEPS_PER_CHECK = 8
-_MAX_CHECKS = 250
+# The cabs in each zone at the start of a pass, and after each of its steps.
+_HISTORY = [f"cabs{step}" for step in range(7)]
+_MAX_PASSES = 250
 
 
 def zone_flow_rank(raw: DataFrame, zones: DataFrame, follow: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
@@ -19,32 +23,26 @@ def zone_flow_rank(raw: DataFrame, zones: DataFrame, follow: float = 0.85, toler
     routes = materialize(_routes(raw, zones, follow))
     leaving = routes.groupBy("zone_id").agg(F.sum("trips").alias("trips_out"))
     arriving = routes.groupBy(F.col("destination").alias("zone_id")).agg(F.sum("trips").alias("trips_in"))
-    traffic = materialize(leaving.join(arriving, "zone_id"))
 
-    cabs = F.col("cabs")
-    state = traffic.withColumns({"cabs": F.lit(1.0), "before": F.lit(0.0)})
-    for _ in range(_MAX_CHECKS):
-        zone_count, fleet, can_follow, moved = state.agg(
-            F.count("*"),
-            F.sum(cabs),
-            F.sum(F.when(F.col("trips_out") > 0, cabs).otherwise(0.0)),
-            F.sum(F.abs(cabs - F.col("before"))),
-        ).first()
-        if not zone_count or moved < tolerance * fleet:
-            return state.select(*traffic.columns, (cabs / (fleet or 1.0)).alias("long_run_share"))
-        # Any fixed number of random arrivals settles on the same shares; this one also keeps the fleet's size.
-        at_random = (fleet - follow * can_follow) / zone_count
-        for _ in range(_STEPS_PER_CHECK):
-            state = _step(state, routes, at_random)
-        state = materialize(traffic.join(state, "zone_id"))
-    raise ArithmeticError(f"the shares did not settle in {_MAX_CHECKS * _STEPS_PER_CHECK} steps")
+    start = zones.select("zone_id", F.lit(1 / (1 - follow)).alias(_HISTORY[0]))
+    moves = [F.col(after) - F.col(before) for before, after in pairwise(_HISTORY)]
+    move_products = F.array(*(F.array(*(F.sum(move * other) for other in moves)) for move in moves))
+    for _ in range(_MAX_PASSES):
+        history = materialize(_run_steps(start, routes))
+        fleet, moved, products = history.agg(F.sum(_HISTORY[-1]), F.sum(F.abs(moves[-1])), move_products).first()
+        if fleet is None or moved < tolerance * fleet:
+            shares = history.select("zone_id", (F.col(_HISTORY[-1]) / fleet).alias("long_run_share"))
+            return leaving.join(arriving, "zone_id").join(shares, "zone_id")
+        ahead = sum(F.col(name) * weight for name, weight in zip(_HISTORY[1:], _extrapolation(products)))
+        start = history.select("zone_id", ahead.alias(_HISTORY[0]))
+    raise ArithmeticError(f"the shares did not settle in {_MAX_PASSES} passes")
 
 
 def _routes(raw: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
     """Each route with the chance that a cab takes it. Every zone has a route to itself, if need be without trips."""
     known = zones.select("zone_id")
     counted = (
-        raw.select(F.col("pickup_zone_id").alias("zone_id"), F.col("dropoff_zone_id").alias("destination"), F.lit(1))
+        raw.select("pickup_zone_id", "dropoff_zone_id", F.lit(1))
         .union(known.select("zone_id", "zone_id", F.lit(0)))
         .toDF("zone_id", "destination", "trips")
         .groupBy("zone_id", "destination")
@@ -56,10 +54,23 @@ def _routes(raw: DataFrame, zones: DataFrame, follow: float) -> DataFrame:
     return counted.withColumn("chance", follow * F.col("trips") / F.greatest(trips_out, F.lit(1)))
 
 
-def _step(state: DataFrame, routes: DataFrame, at_random: float) -> DataFrame:
-    """Move the cabs once. A zone's route to itself also carries along its number `before` the move."""
-    moves = routes.join(state.select("zone_id", "cabs").hint("shuffle_hash"), "zone_id")
-    return moves.groupBy(F.col("destination").alias("zone_id")).agg(
-        (F.sum(F.col("cabs") * F.col("chance")) + at_random).alias("cabs"),
-        F.max(F.when(F.col("zone_id") == F.col("destination"), F.col("cabs"))).alias("before"),
-    )
+def _run_steps(history: DataFrame, routes: DataFrame) -> DataFrame:
+    """Move the cabs step by step. A zone's route to itself carries its earlier numbers along.
+
+    Cabs that move at random simply leave, and one new cab enters every zone. That settles on the same shares and
+    needs no total between steps.
+    """
+    stays = F.col("zone_id") == F.col("destination")
+    for before, after in pairwise(_HISTORY):
+        earlier = (F.max(F.when(stays, F.col(name))).alias(name) for name in history.columns[1:])
+        arrivals = routes.join(history.hint("shuffle_hash"), "zone_id").groupBy(F.col("destination").alias("zone_id"))
+        history = arrivals.agg(*earlier, (F.sum(F.col(before) * F.col("chance")) + 1).alias(after))
+    return history
+
+
+def _extrapolation(products: list[list[float]]) -> list[float]:
+    """Reduced rank extrapolation: the weights, adding up to 1, under which a pass's moves most nearly cancel."""
+    sizes = np.sqrt(np.diag(products))
+    similarity = products / np.outer(sizes, sizes) + 1e-13 * np.eye(len(sizes))
+    weights = np.linalg.solve(similarity, 1 / sizes) / sizes
+    return (weights / weights.sum()).tolist()

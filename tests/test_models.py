@@ -105,10 +105,14 @@ def test_zone_shares_solve_the_balance_equations(spark, data_dir):
     check_zone_shares(queries.zone_flow_rank(spark, data_dir), routes, list(load(data_dir, "city_zones").zone_id))
 
 
-@pytest.mark.parametrize("routes", [[], [(1, 2), (2, 1), (3, 1), (4, 4)]], ids=["no trips", "closed loops"])
+@pytest.mark.parametrize(
+    "routes",
+    [[], [(1, 2), (2, 1), (3, 1), (4, 4)], [(zone, zone % 38 + 1) for zone in range(1, 40)]],
+    ids=["no trips", "closed loops", "long ring"],
+)
 def test_zone_shares_settle_where_cabs_hardly_mix(spark, routes):
     trips = frame(spark, "raw_trips", [raw(n, route=route) for n, route in enumerate(routes)])
-    zones = [1, 2, 3, 4, 5]
+    zones = list(range(1, 41))
     check_zone_shares(zone_flow.zone_flow_rank(trips, frame(spark, "city_zones", zip(zones))), routes, zones)
 
 
