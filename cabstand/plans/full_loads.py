@@ -4,6 +4,7 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,13 +54,13 @@ def load_mixed_layouts(spark: SparkSession, sources: Sequence[str], table: str)
 
     Each source is read with its own schema and matched by column name, so order and numeric types may differ.
     """
-    layouts, months, ready = [], [], 0
-    for source in sources:
+    ready = [count_ready_rows(spark, source) for source in sources]
+    layouts, months = [], set()
+    for source, earlier in zip(sources, accumulate(ready, initial=0)):
         raw = read_raw_trips(spark, source)
-        layouts.append(assign_trip_ids(clean_trips(raw, keep=["record_no"]), after=ready))
-        months += _known_months(raw)
-        ready += count_ready_rows(spark, source)
-    return replace_trips(reduce(DataFrame.unionByName, layouts), table, ready, loaded_months=sorted(set(months)))
+        layouts.append(assign_trip_ids(clean_trips(raw, keep=["record_no"]), after=earlier))
+        months.update(_known_months(raw))
+    return replace_trips(reduce(DataFrame.unionByName, layouts), table, sum(ready), loaded_months=sorted(months))
 
 
 def load_and_report(

@@ -29,7 +29,8 @@ from cabstand.functions.clock import pickup_date
 from cabstand.schema import PERIOD_FOLDER
 from cabstand.sources.folders import arrange_for_folders
 
-MIN_ROWS_FOR_DATE_FOLDERS = 10_000_000
+# About a gigabyte of Parquet.
+MIN_ROWS_FOR_DATE_FOLDERS = 50_000_000
 
 _PUBLISHED = "_published"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
