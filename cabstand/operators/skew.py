@@ -1,6 +1,7 @@
 """Find keys that hold a large share of the rows, and join on them without overloading one task."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,32 +37,58 @@ def fits_broadcast(row_count: int, columns: int, text_bytes: int = 0) -> bool:
 
 def join_strategy(side: DataFrame) -> str:
     """Measure a flat, materialized side of a join, and give its hint: 'broadcast' if it is small, else 'merge'."""
-    if not all(isinstance(field.dataType, T.AtomicType) for field in side.schema):
-        raise TypeError(f"cannot measure the nested columns of {side.schema.simpleString()}")
-    texts = [field.name for field in side.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
-    row_count, *lengths = side.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
-    return "broadcast" if fits_broadcast(row_count, len(side.columns), sum(filter(None, lengths))) else "merge"
+    return _measure(side)[1]
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A flat side of a join that has been computed once and measured, so that it can be joined many times."""
+
+    rows: DataFrame
+    row_count: int
+    strategy: str
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Materialize and measure `rows`."""
+        rows = materialize(rows)
+        return cls(rows, *_measure(rows))
+
+    def renamed(self, *names: str) -> "Lookup":
+        """The same lookup with other column names."""
+        return replace(self, rows=self.rows.toDF(*names))
+
+    def attach(self, rows: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner") -> DataFrame:
+        """Join `rows`, which may pile up on one key, to the lookup; `how` is inner, left, left_semi or left_anti.
+
+        A small lookup is broadcast. Otherwise the rows of hot keys are spread over all shuffle partitions by the
+        well-varied column `spread_by`, and only those keys' lookup rows are copied to meet them.
+        """
+        hot = None if self.strategy == "broadcast" else hot_keys(rows, keys)
+        if hot is None:
+            return rows.join(self.rows.hint(self.strategy), list(keys), how)
+        salts = shuffle_partitions(rows)
+        salted = rows.withColumn("_salt", F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
+        copied = self.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+        return salted.join(copied.hint(self.strategy), [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner"
 ) -> DataFrame:
-    """Join `rows`, which may pile up on one key, to a flat `lookup`; `how` is inner, left, left_semi or left_anti.
-
-    The lookup is measured, and broadcast if it is small. Otherwise the rows of hot keys are spread over all shuffle
-    partitions by the well-varied column `spread_by`, and only those keys' lookup rows are copied to meet them.
-    """
-    lookup = materialize(lookup)
-    strategy = join_strategy(lookup)
-    hot = None if strategy == "broadcast" else hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(lookup.hint(strategy), list(keys), how)
-    salts = shuffle_partitions(rows)
-    salted = rows.withColumn("_salt", F.when(hot, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    return salted.join(copied.hint(strategy), [*keys, "_salt"], how).drop("_salt")
+    """`Lookup.attach` for a lookup that is needed only once."""
+    return Lookup.of(lookup).attach(rows, keys, spread_by=spread_by, how=how)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _measure(side: DataFrame) -> tuple[int, str]:
+    if not all(isinstance(field.dataType, T.AtomicType) for field in side.schema):
+        raise TypeError(f"cannot measure the nested columns of {side.schema.simpleString()}")
+    texts = [field.name for field in side.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
+    row_count, *lengths = side.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
+    small = fits_broadcast(row_count, len(side.columns), sum(filter(None, lengths)))
+    return row_count, "broadcast" if small else "merge"

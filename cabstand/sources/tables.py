@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabstand.filesystem import create_text, list_names, read_text
+from cabstand.filesystem import create_file, list_names, read_text
 from cabstand.functions.clock import pickup_date
 from cabstand.schema import PERIOD_FOLDER
 from cabstand.sources.folders import arrange_for_folders
@@ -103,7 +103,8 @@ class Table:
         """Make this copy's rows and notes, and the rows of `drafts`, the table that everyone reads."""
         folders = self.folders + tuple(folder for draft in drafts for folder in draft.folders)
         record = dict(schema=self.schema.jsonValue(), by_pickup=self.by_pickup, folders=folders, notes=self.notes)
-        create_text(self.spark, f"{self.location}/{_PUBLISHED}/{self.edition + 1:010d}.json", json.dumps(record))
+        file = f"{self.location}/{_PUBLISHED}/{self.edition + 1:010d}.json"
+        create_file(self.spark, file, json.dumps(record).encode())
         return replace(self, edition=self.edition + 1, folders=folders)
 
     def overwrite(self, rows: DataFrame) -> Table:
