@@ -37,20 +37,20 @@ def fits_broadcast(row_count: int, columns: int, text_bytes: int = 0) -> bool:
 
 def join_strategy(side: DataFrame) -> str:
     """Measure a flat, materialized side of a join, and give its hint: 'broadcast' if it is small, else 'merge'."""
-    return _measure(side)[1]
+    return _measure(side)[0]
 
 
 @dataclass(frozen=True)
 class Lookup:
-    """A flat side of a join that has been computed once and measured, so that it can be joined many times."""
+    """A materialized side of a join with its join hint, so that it can be joined many times."""
 
     rows: DataFrame
-    row_count: int
     strategy: str
+    row_count: int | None = None
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Materialize and measure `rows`."""
+        """Materialize and measure flat `rows`."""
         rows = materialize(rows)
         return cls(rows, *_measure(rows))
 
@@ -58,6 +58,10 @@ class Lookup:
         """The same lookup with other column names."""
         return replace(self, rows=self.rows.toDF(*names))
 
+    def where(self, condition: Column) -> "Lookup":
+        """A part of the lookup, joined as the whole would be."""
+        return replace(self, rows=self.rows.where(condition), row_count=None)
+
     def attach(self, rows: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "inner") -> DataFrame:
         """Join `rows`, which may pile up on one key, to the lookup; `how` is inner, left, left_semi or left_anti.
 
@@ -85,10 +89,10 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _measure(side: DataFrame) -> tuple[int, str]:
+def _measure(side: DataFrame) -> tuple[str, int]:
     if not all(isinstance(field.dataType, T.AtomicType) for field in side.schema):
         raise TypeError(f"cannot measure the nested columns of {side.schema.simpleString()}")
     texts = [field.name for field in side.schema if isinstance(field.dataType, (T.StringType, T.BinaryType))]
     row_count, *lengths = side.agg(F.count("*"), *(F.sum(F.octet_length(name)) for name in texts)).first()
     small = fits_broadcast(row_count, len(side.columns), sum(filter(None, lengths)))
-    return row_count, "broadcast" if small else "merge"
+    return "broadcast" if small else "merge", row_count
