@@ -5,11 +5,14 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.llm import bpe, mixing, sharding
+from cabstand.llm import bpe, mixing, sharding, toxicity
 from cabstand.llm.columns import or_empty, word_count
+from cabstand.llm.main_text import extract_main_text
+from cabstand.llm.near_duplicates import near_duplicate_classes
+from cabstand.llm.quality import judge_quality
 from cabstand.llm.token_counts import count_tokens
 from cabstand.llm.vocabulary import VocabularyFile
 from cabstand.llm.workers import offsets_of, on_all_cores
@@ -24,6 +27,28 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 CONTEXT_TOKENS = 512
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, and its length."""
+    pages = extract_main_text(on_all_cores(read_dataset(spark, data_dir, "pages")))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts, whether it is kept, and how far it lies from its peers."""
+    return judge_quality(_documents(spark, data_dir)).drop("content_key")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from the labels of the documents that are not held out."""
+    scored = toxicity.score_toxicity(_documents(spark, data_dir), toxicity_classifier(spark, data_dir))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", "predicted")
+
+
+def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of exact and near copies."""
+    return near_duplicate_classes(_documents(spark, data_dir))
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and the shard that it would have if there were one more."""
     content = or_empty("text").cast("binary")
@@ -67,6 +92,16 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_classifier(spark: SparkSession, data_dir: str) -> toxicity.SubwordClassifier:
+    """Train on the folder's labelled documents, leaving a quarter of them out to measure the classifier by."""
+    labels = read_dataset(spark, data_dir, "labels").where(~_held_out())
+    return toxicity.train_classifier(read_dataset(spark, data_dir, "documents"), labels)
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_dataset(spark, data_dir, "documents"))
 
