@@ -71,7 +71,8 @@ class OnePermutationMinHash:
         """A value for every bin.
 
         A bin's probe sequence is a few independent draws followed by all bins in an order hashed for it. The first
-        filled bin of that order is found among the filled bins alone, so the search always ends, and soon.
+        filled bin of that order is found among the filled bins alone, so the search always ends, and soon. What is
+        borrowed is hashed with the bin's number, so that low bits agree by chance independently in every bin.
         """
         numbers = F.sequence(F.lit(0), F.lit(self.bins - 1))
         by_bin = F.map_from_arrays(F.transform(least, lambda value: self._bin(value)), least)
@@ -80,7 +81,7 @@ class OnePermutationMinHash:
         def borrowed(values: Column, number: Column) -> Column:
             draws = (F.hash(number, F.lit(attempt)).bitwiseAND(self.bins - 1) for attempt in range(_DIRECT_PROBES))
             turns = F.transform(least, lambda held: F.struct(F.xxhash64(number, self._bin(held)), held.alias("value")))
-            return F.coalesce(*(values[draw] for draw in draws), F.array_min(turns).value)
+            return F.xxhash64(F.coalesce(*(values[draw] for draw in draws), F.array_min(turns).value), number)
 
         return let(sparse, lambda values: F.transform(values, lambda own, at: F.coalesce(own, borrowed(values, at))))
 

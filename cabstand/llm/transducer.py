@@ -52,9 +52,9 @@ class Transducer:
     def __len__(self) -> int:
         return len(self._keys) - 1
 
-    def pending(self, state: int) -> bytes:
-        """The bytes that have been read in this state but not yet emitted."""
-        return self._pending[state >> 1]
+    def longest_lookahead(self) -> int:
+        """The most bytes that any state compiled so far has read without emitting them."""
+        return max(map(len, self._pending))
 
     def step(self, states: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one symbol in each of many states. Gives the transitions taken and the states reached."""
