@@ -58,6 +58,10 @@ class Lookup:
         """The same lookup with other column names."""
         return replace(self, rows=self.rows.toDF(*names))
 
+    def select(self, *columns: Column | str) -> "Lookup":
+        """Some of the lookup's columns, joined as the whole would be."""
+        return replace(self, rows=self.rows.select(*columns))
+
     def where(self, condition: Column) -> "Lookup":
         """A part of the lookup, joined as the whole would be."""
         return replace(self, rows=self.rows.where(condition), row_count=None)
