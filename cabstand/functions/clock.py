@@ -4,15 +4,22 @@ Trip times carry no zone. Spark's `date_trunc`, `timestampdiff` and `unix_timest
 time zone and shift them around daylight-saving changes, so jobs use these expressions instead.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.schema import DATE_FOLDER
+
 
 def pickup_date(moment: Column | str = "pickup_datetime") -> Column:
     """The calendar date of a pickup."""
     return F.to_date(moment)
 
 
+def trip_date(trips: DataFrame) -> Column:
+    """The pickup date, taken from the folder column if there is one, which needs no reading and prunes folders."""
+    return F.col(DATE_FOLDER) if DATE_FOLDER in trips.columns else pickup_date()
+
+
 def pickup_hour(moment: Column | str = "pickup_datetime") -> Column:
     """The hour of day of a pickup, 0 to 23."""
     return F.hour(moment)
@@ -38,6 +45,12 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)").cast("double")
 
 
+def epoch_microseconds(moment: str) -> Column:
+    """Whole microseconds on the wall clock since the start of 1970."""
+    elapsed = F.col(moment) - F.lit("1970-01-01").cast("timestamp_ntz")
+    return (elapsed.cast("decimal(19,6)") * 1_000_000).cast("long")
+
+
 def trip_minutes() -> Column:
     """Minutes from pickup to dropoff, with their fraction."""
     return seconds_between(F.col("pickup_datetime"), F.col("dropoff_datetime")) / 60

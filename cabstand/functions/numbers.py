@@ -1,11 +1,17 @@
 """Rounding, and tests on doubles that may be null, NaN or infinite."""
 
+import json
 import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def constant(values: list | dict, kind: str) -> Column:
+    """Finite numbers in lists or dicts as a constant of type `kind`. They reach Spark in a single call."""
+    return F.from_json(F.lit(json.dumps(values)), kind)
+
+
 def is_finite(value: Column) -> Column:
     """True for ordinary numbers. Spark sorts NaN above infinity, so one comparison excludes both."""
     return F.abs(value) < math.inf

@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import pickup_date, pickup_hour, trip_minutes
-from cabstand.functions.numbers import finite_or_null, positive_up_to, zero_if_null
-from cabstand.models.regression import Factor, Line, fit_lines
+from cabstand.functions.numbers import constant, finite_or_null, positive_up_to, zero_if_null
+from cabstand.models.regression import Line, fit_lines
 from cabstand.models.tariffs import Tariff, find_tariffs
 from cabstand.operators.filters import MAX_DISTANCE, MAX_FARE, MAX_MINUTES
 from cabstand.operators.quantiles import count_values, quantile, rank_values
-from cabstand.operators.skew import lookup_join
+from cabstand.operators.skew import Lookup
 from cabstand.schema import MEASURES
-from cabstand.workspace import materialize
+from cabstand.workspace import materialize, staged
 
 # Each signal's column, and the greatest believable value in it.
 _SIGNALS = {
@@ -29,7 +29,7 @@ _SIGNALS = {
     "fare": ("fare_amount", MAX_FARE),
     "total": ("total_amount", 2 * MAX_FARE),
 }
-_HOUR = Factor("hour", 24)
+_HOURS = 24
 
 # Each side of a signal is scaled so that 5% of believable trips lie beyond 1.645, as under a normal law. A fault that
 # is rarer than that cannot widen the scale and hide itself. A value within 15% of its expectation is never in a tail.
@@ -50,16 +50,17 @@ def trip_anomaly_scores(trips: DataFrame, flag_above: float = 5.0) -> DataFrame:
     measured = trips.select(
         "id",
         pickup_date().alias("trip_date"),
-        pickup_hour().alias(_HOUR.name),
+        pickup_hour().alias("hour"),
         trip_minutes().alias("minutes"),
         *(_tamed(F.col(name)).alias(name) for name in MEASURES),
     ).withColumns({"distance_size": _size(F.col("trip_distance"), 0.05), "duration_size": _size(F.col("minutes"), 0.1)})
     in_range = (positive_up_to(F.col(column), cap) for column, cap in _SIGNALS.values())
-    believable = measured.where(reduce(operator.and_, in_range))
-
-    surprises = _learn_surprises(believable, find_tariffs(trips))
-    signals = _learn_scales(believable.withColumns(surprises))
-    dated = lookup_join(measured, _date_signals(measured), ["trip_date"], spread_by="id", how="left")
+    with staged(measured.drop("id")) as features:
+        believable = features.where(reduce(operator.and_, in_range))
+        surprises = _learn_surprises(believable, find_tariffs(believable))
+        signals = _learn_scales(believable.withColumns(surprises))
+        date_signals = Lookup.of(_date_signals(features))
+    dated = date_signals.attach(measured, ["trip_date"], spread_by="id", how="left")
 
     names = [*signals, "date"]
     score = F.sqrt(sum(zero_if_null(F.col(name) * F.col(name)) for name in names))
@@ -91,8 +92,8 @@ def _learn_surprises(believable: DataFrame, tariffs: list[Tariff]) -> dict[str,
 
 def _learn_scales(surprises: DataFrame) -> dict[str, Column]:
     """Centre and scale each surprise by its median and tails in the same hour. At most 96 rows are collected."""
-    keys = ["signal", _HOUR.name]
-    long = surprises.unpivot(_HOUR.name, list(_SIGNALS), "signal", "value")
+    keys = ["signal", "hour"]
+    long = surprises.unpivot("hour", list(_SIGNALS), "signal", "value")
     coarse = long.withColumn("value", F.rint(F.col("value") * 100) / 100)
     ranked = rank_values(materialize(count_values(coarse, keys, "value")), keys)
     marks = F.array(quantile(_TAIL), quantile(0.5), quantile(1 - _TAIL))
@@ -101,17 +102,22 @@ def _learn_scales(surprises: DataFrame) -> dict[str, Column]:
     signals = {}
     for name in _SIGNALS:
         hours = [cell for cell in cells if cell.signal == name]
-        low, middle, high = (_HOUR.look_up(_blend(hours, mark)) for mark in range(3))
+        low, middle, high = (_by_hour(_blend(hours, mark)) for mark in range(3))
         gap = F.col(name) - middle
         tail = F.when(gap > 0, high - middle).otherwise(middle - low)
         signals[name] = _TAIL_SCORE * gap / F.greatest(tail, F.lit(_LEAST_TAIL))
     return signals
 
 
+def _by_hour(values: list[float]) -> Column:
+    """The value for each row's hour; the last one is for rows without."""
+    return F.get(constant(values, "array<double>"), F.coalesce("hour", F.lit(_HOURS)))
+
+
 def _blend(hours: list[Row], mark: int) -> list[float]:
     """One quantile for every hour. The fewer trips an hour has, the more it leans on the whole day."""
     overall = sum(cell.trips * cell.marks[mark] for cell in hours) / max(sum(cell.trips for cell in hours), 1)
-    by_level = [overall] * (_HOUR.levels + 1)
+    by_level = [overall] * (_HOURS + 1)
     for cell in hours:
         by_level[cell.hour] += (cell.marks[mark] - overall) * cell.trips / (cell.trips + _PRIOR_TRIPS)
     return by_level

@@ -1,21 +1,25 @@
-"""Predict fares, durations and missing passenger counts. Each model trains on earlier rows and is tested on later."""
+"""Predict fares, durations and missing passenger counts.
+
+Each model trains on earlier rows and is tested on later ones. The few columns that training needs are staged once, and
+all its passes read only those.
+"""
 
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import pickup_date, pickup_hour, pickup_weekday
+from cabstand.functions.clock import pickup_hour, pickup_weekday, trip_date
 from cabstand.functions.numbers import clamp
-from cabstand.models.regression import Evaluation, Factor, Line, evaluate, fit_lines, fit_offsets
+from cabstand.models.regression import Evaluation, Line, evaluate, fit_lines, fit_offsets
 from cabstand.operators.cleaning import is_missing, rename_trip_columns
 from cabstand.operators.filters import MAX_FARE, MAX_MINUTES, priced_trips, timed_trips
 from cabstand.schema import ROUTE
+from cabstand.workspace import staged
 
 MAX_PASSENGERS = 9
 
-_TIME_SLOT = Factor("time_slot", 48)
-_ZONES = [Factor(name, 1021) for name in ROUTE]
+_TIME_SLOT = "time_slot"
 _SHORTEST_PREDICTION = 1 / 60
 
 
@@ -25,18 +29,18 @@ def fare_model(trips: DataFrame, test_from: dt.date) -> Evaluation:
     Meters charge by distance and time, so the model is a plane in those two, fitted robustly so that flat and
     negotiated fares do not tilt it, plus an offset for the time of day. The baseline is a line in distance alone.
     """
-    priced = priced_trips(trips).withColumn(_TIME_SLOT.name, _time_slot())
-    is_test = pickup_date() >= test_from
-    training = priced.where(~is_test)
+    priced = priced_trips(trips).withColumn(_TIME_SLOT, _time_slot())
+    is_test = trip_date(trips) >= test_from
     lines = [Line("fare_amount", ("trip_distance",)), Line("fare_amount", ("trip_distance", "minutes"))]
-    baseline, plane = fit_lines(training, lines)
-    for _ in range(2):
-        [plane] = fit_lines(training, [plane])
-    model = fit_offsets(training, plane, [_TIME_SLOT], prior_rows=50, reach=2)
-    scored = priced.where(is_test).select(
+    with staged(priced.where(~is_test).select("fare_amount", "trip_distance", "minutes", _TIME_SLOT)) as training:
+        baseline, plane = fit_lines(training, lines)
+        for _ in range(2):
+            [plane] = fit_lines(training, [plane])
+        model = fit_offsets(training, plane, [_TIME_SLOT], "minutes", prior_rows=50, reach=2)
+    scored = model.predict(priced.where(is_test), "id").select(
         "id",
         "fare_amount",
-        clamp(model.predict(), 0, MAX_FARE).alias("predicted_fare"),
+        clamp(F.col("prediction"), 0, MAX_FARE).alias("predicted_fare"),
         baseline.predict().alias("baseline"),
     )
     return evaluate(scored, "fare_amount", "predicted_fare")
@@ -54,19 +58,21 @@ def duration_model(raw: DataFrame, test_from: dt.date) -> Evaluation:
             "log_minutes": F.log(F.greatest("minutes", F.lit(_SHORTEST_PREDICTION))),
             "log_miles": log_miles,
             "log_miles_squared": log_miles * log_miles,
-            _TIME_SLOT.name: _time_slot(),
+            _TIME_SLOT: _time_slot(),
         }
     )
     is_test = F.col("file_month") >= test_from
-    training = timed.where(~is_test)
+    factors = [_TIME_SLOT, *ROUTE]
     lines = [Line("minutes", ("trip_distance",)), Line("log_minutes", ("log_miles", "log_miles_squared"))]
-    baseline, curve = fit_lines(training, lines)
-    [curve] = fit_lines(training, [curve])
-    model = fit_offsets(training, curve, [_TIME_SLOT, *_ZONES], prior_rows=30, reach=4)
-    scored = timed.where(is_test).select(
+    needed = [name for line in lines for name in (line.label, *line.features)]
+    with staged(timed.where(~is_test).select(*needed, *factors)) as training:
+        baseline, curve = fit_lines(training, lines)
+        [curve] = fit_lines(training, [curve])
+        model = fit_offsets(training, curve, factors, "minutes", prior_rows=30, reach=4)
+    scored = model.predict(timed.where(is_test), "record_no").select(
         "record_no",
         F.col("minutes").alias("actual_minutes"),
-        clamp(F.exp(model.predict()), _SHORTEST_PREDICTION, MAX_MINUTES).alias("predicted_minutes"),
+        clamp(F.exp("prediction"), _SHORTEST_PREDICTION, MAX_MINUTES).alias("predicted_minutes"),
         baseline.predict().alias("baseline"),
     )
     return evaluate(scored, "actual_minutes", "predicted_minutes")
@@ -79,16 +85,17 @@ def impute_passenger_count(raw: DataFrame, test_from: dt.date) -> Evaluation:
     offsets for fleet, time of day and rate. The baseline is the mean alone. Counts outside 0 to 9 are left out.
     """
     missing = is_missing(raw, "passenger_count")
-    rows = rename_trip_columns(raw).withColumn(_TIME_SLOT.name, _time_slot())
+    rows = rename_trip_columns(raw).withColumn(_TIME_SLOT, _time_slot())
     labelled = F.col("passenger_count").between(0, MAX_PASSENGERS)
     is_test = F.col("file_month") >= test_from
-    training = rows.where(labelled & ~is_test)
-    [mean] = fit_lines(training, [Line("passenger_count")])
-    model = fit_offsets(training, mean, [Factor("fleet_code", 127), _TIME_SLOT, Factor("rate_code", 127)], 30)
-    scored = rows.where(missing | (labelled & is_test)).select(
+    factors = ["fleet_code", _TIME_SLOT, "rate_code"]
+    with staged(rows.where(labelled & ~is_test).select("record_no", "passenger_count", *factors)) as training:
+        [mean] = fit_lines(training, [Line("passenger_count")])
+        model = fit_offsets(training, mean, factors, "record_no", prior_rows=30)
+    scored = model.predict(rows.where(missing | (labelled & is_test)), "record_no").select(
         "record_no",
         F.when(labelled, F.col("passenger_count")).cast("double").alias("passenger_count"),
-        clamp(model.predict(), 0, MAX_PASSENGERS).alias("expected_passengers"),
+        clamp(F.col("prediction"), 0, MAX_PASSENGERS).alias("expected_passengers"),
         mean.predict().alias("baseline"),
     )
     return evaluate(scored, "passenger_count", "expected_passengers", squared=True)

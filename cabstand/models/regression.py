@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import logging
 import math
 from collections.abc import Sequence
@@ -12,6 +11,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.functions.numbers import clamp, zero_if_null
+from cabstand.operators.skew import Lookup
+
 log = logging.getLogger(__name__)
 
 # Huber's constant: residuals beyond this many typical errors get less weight.
@@ -32,9 +34,9 @@ class Line:
         """The line's value for each row."""
         return sum((F.col(name) * slope for name, slope in zip(self.features, self.slopes)), F.lit(self.intercept))
 
-    def moments(self, where: Column | None = None) -> Column:
+    def moments(self, times: Column | None = None) -> Column:
         """Aggregate: the weighted sums of products of 1, the features and the label, from which `refit` works."""
-        weight = F.lit(1.0) if where is None else where.cast("double")
+        weight = F.lit(1.0) if times is None else times.cast("double")
         if 0 < self.spread < math.inf:
             reach = _FULL_WEIGHT_REACH * self.spread
             weight *= reach / F.greatest(F.abs(F.col(self.label) - self.predict()), F.lit(reach))
@@ -59,32 +61,22 @@ class Line:
         return Line(self.label, self.features, intercept, tuple(slopes.tolist()), math.sqrt(unexplained))
 
 
-@dataclass(frozen=True)
-class Factor:
-    """An integer column whose values each shift the prediction. Values are folded into `levels`; null has its own."""
-
-    name: str
-    levels: int
-
-    def level(self) -> Column:
-        """Each row's level, from 0 through `levels`."""
-        return F.coalesce(F.pmod(self.name, F.lit(self.levels)), F.lit(self.levels)).cast("int")
-
-    def look_up(self, by_level: Sequence[float]) -> Column:
-        """The number that `by_level` gives for each row's level. The list reaches Spark as one constant."""
-        return F.get(F.from_json(F.lit(json.dumps(list(by_level))), "array<double>"), self.level())
-
-
 @dataclass(frozen=True)
 class AdditiveModel:
-    """A fitted line, and for each factor its offsets by level."""
+    """A fitted line, and for each factor, an integer column, a table of offsets by its values. Null is a value too."""
 
     line: Line
-    offsets: tuple[tuple[Factor, tuple[float, ...]], ...] = ()
+    offsets: tuple[tuple[str, Lookup], ...] = ()
 
-    def predict(self) -> Column:
-        """The model's value for each row. Nothing is joined, so a dominant level causes no skew."""
-        return sum((factor.look_up(by_level) for factor, by_level in self.offsets), self.line.predict())
+    def predict(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        """Add the model's value as `prediction`. The rows of a dominant level are spread by the column `spread_by`."""
+        rows = rows.withColumn("prediction", self.line.predict())
+        for factor, by_level in self.offsets:
+            level = _level(factor)
+            joined = by_level.attach(rows.withColumns(level), list(level), spread_by=spread_by, how="left")
+            shifted = F.col("prediction") + zero_if_null(F.col("offset"))
+            rows = joined.withColumn("prediction", shifted).select(*rows.columns)
+        return rows
 
 
 @dataclass(frozen=True)
@@ -107,20 +99,20 @@ def fit_lines(rows: DataFrame, lines: Sequence[Line]) -> list[Line]:
 
 
 def fit_offsets(
-    rows: DataFrame, line: Line, factors: Sequence[Factor], prior_rows: float, reach: float = math.inf
+    rows: DataFrame, line: Line, factors: Sequence[str], spread_by: str, prior_rows: float, reach: float = math.inf
 ) -> AdditiveModel:
     """Learn each factor's offsets from what the line and the earlier factors leave unexplained, one scan per factor.
 
     Each level starts from `prior_rows` rows of no effect, so a rare level stays near zero and an unseen one at zero.
-    Residuals count up to `reach` times the line's spread.
+    Residuals count up to `reach` times the line's spread. The offsets stay in Spark, however many levels there are.
     """
     model = AdditiveModel(line)
     limit = reach * line.spread if line.spread else 0.0
+    offset = F.sum(clamp(F.col(line.label) - F.col("prediction"), -limit, limit)) / (F.count("*") + prior_rows)
     for factor in factors:
-        residual = F.least(F.greatest(F.col(line.label) - model.predict(), F.lit(-limit)), F.lit(limit))
-        found = dict(rows.groupBy(factor.level()).agg(F.sum(residual) / (F.count("*") + prior_rows)).collect())
-        by_level = tuple(found.get(level, 0.0) for level in range(factor.levels + 1))
-        model = AdditiveModel(line, (*model.offsets, (factor, by_level)))
+        level = _level(factor)
+        by_level = model.predict(rows, spread_by).withColumns(level).groupBy(*level).agg(offset.alias("offset"))
+        model = AdditiveModel(line, (*model.offsets, (factor, Lookup.of(by_level))))
     return model
 
 
@@ -131,3 +123,7 @@ def evaluate(scored: DataFrame, actual: str, predicted: str, squared: bool = Fal
     kind = "squared" if squared else "absolute"
     log.info("%s: mean %s error %s, baseline %s", predicted, kind, error, baseline_error)
     return Evaluation(scored.drop("baseline"), error, baseline_error)
+
+
+def _level(factor: str) -> dict[str, Column]:
+    return {"level": F.coalesce(F.col(factor), F.lit(0)), "level_is_null": F.isnull(factor)}

@@ -20,6 +20,7 @@ from cabstand.workspace import materialize, small_frame
 # 0 is Newton's method, which lands on the optimum once it is close.
 _CAUTIONS = (1.0, 0.25, 0.03, 1e-3, 1e-5, 0.0)
 _MAX_STEPS = 200
+_UNIT_STEP_BITS = 500
 
 
 def robust_fare_line(trips: DataFrame, chosen: TripFilter = DEFAULT_FILTER, bend: float = 2.0) -> DataFrame:
@@ -91,19 +92,25 @@ class _Clipping:
     greatest: float | None = None
     mean: float | None = None
     stddev: float | None = None
+    unit: float = 1.0
     settled: bool = False
 
     def advance(self, figures: Row, sigmas: float, max_rounds: int) -> None:
         """Take in the figures of the kept values, and narrow the range if some of them lie too far out."""
+        unit = _unit_for(max(abs(figures.least), abs(figures.greatest)))
+        if unit != self.unit:
+            # The squares have overflowed or vanished; measure again in a unit that suits the kept values.
+            self.unit, self.mean = unit, None
+            return
         is_new = figures.kept != self.kept
         self.kept, self.least, self.greatest = figures.kept, figures.least, figures.greatest
         self.all_values = max(self.all_values, self.kept)
         if self.least == self.greatest:
             self.mean, self.stddev, self.settled = self.least, 0.0, True
             return
-        self.mean = (self.mean or 0.0) + figures.shift
-        self.stddev = math.sqrt(max(figures.square - figures.shift * figures.shift, 0.0))
-        if is_new and abs(figures.shift) > 100 * self.stddev:
+        self.mean = min(max((self.mean or 0.0) + unit * figures.shift, self.least), self.greatest)
+        self.stddev = unit * math.sqrt(max(figures.square - figures.shift * figures.shift, 0.0))
+        if is_new and abs(unit * figures.shift) > 100 * self.stddev:
             # Measured from so far off, the variance has lost its digits; measure again from the new mean.
             return
         reach = sigmas * self.stddev * (1 + 1e-12)
@@ -114,6 +121,11 @@ class _Clipping:
             self.settled = True
 
 
+def _unit_for(magnitude: float) -> float:
+    """A power of two in which values up to `magnitude` can be squared. It is 1 for all ordinary numbers."""
+    return 2.0 ** (_UNIT_STEP_BITS * round(math.frexp(magnitude)[1] / _UNIT_STEP_BITS))
+
+
 def clipped_measure_limits(trips: DataFrame, sigmas: float = 5.0, max_rounds: int = 50) -> DataFrame:
     """Each measure's range, mean and spread after repeatedly dropping values over `sigmas` deviations from the mean."""
     long = trips.unpivot([], MEASURES, "column_name", "value").where(is_finite(F.col("value")))
@@ -138,10 +150,10 @@ def clipped_measure_limits(trips: DataFrame, sigmas: float = 5.0, max_rounds: in
 
 def _measure_kept(values: DataFrame, clippings: dict[str, _Clipping]) -> dict[str, Row]:
     """Deviations are taken from the last mean, which keeps the sum of their squares well conditioned."""
-    limits = F.lit([[clipping.low, clipping.high, clipping.mean or 0.0] for clipping in clippings.values()])
+    limits = F.lit([[kept.low, kept.high, kept.mean or 0.0, kept.unit] for kept in clippings.values()])
     own = F.try_element_at(F.map_from_arrays(F.lit(list(clippings)), limits), F.col("column_name"))
     value, times = F.col("value"), F.col("rows")
-    deviation = value - own[2]
+    deviation = value / own[3] - own[2] / own[3]
     figures = values.where(value.between(own[0], own[1])).groupBy("column_name").agg(
         F.sum(times).alias("kept"),
         F.min(value).alias("least"),

@@ -1,42 +1,55 @@
 """Discover the tariffs that are mixed in the trips, without any rate code, and assign each trip to one.
 
-A tariff is a thin plane, fare = base + per mile * miles + per minute * minutes; a flat fare is a level one. Planes
-are found one after another by random sample consensus (Fischler and Bolles, 1981). A small random draw only suggests
-where to look: each suggestion is fitted to, and accepted or refused by, all trips that are still unexplained.
+A tariff is a thin plane, fare = base + per mile * miles + per minute * minutes; a flat fare is a level one. One scan
+reduces the trips to weighted cells. In each round all unexplained cells vote for the planes that pass through them (a
+Hough transform), the sharpest peaks are refitted together, and the best of them competes with the commonest fares. The
+search ends only when neither a plane nor a fare is common and distinct enough.
 """
 
 import math
+import statistics
 from dataclasses import dataclass
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import trip_minutes
-from cabstand.functions.numbers import finite_or_null
+from cabstand.functions.numbers import constant, finite_or_null
 from cabstand.models.regression import Line
 from cabstand.operators.filters import priced_trips
-from cabstand.operators.ordering import lowest_rows
 from cabstand.workspace import materialize
 
 _RATES = ("trip_distance", "minutes")
-_DRAWN_TRIPS = 2000
-_PLANES_TRIED = 1000
-_MIN_TRIPS = 12
+_SLOPED = Line("fare_amount", _RATES)
+
+# Cells per mile, minute and dollar: for fitting, and coarser for voting.
+_FINE_GRID = {"trip_distance": 20, "minutes": 4, "fare_amount": 100}
+_VOTING_GRID = {"trip_distance": 4, "minutes": 1, "fare_amount": 2}
+# The rates at which votes are cast, up to 44 dollars a mile and 5 a minute. Refitting is not bound by them.
+_PER_MILE = [0.0, *(0.25 * 1.15**step for step in range(38))]
+_PER_MINUTE = [0.0, *(0.05 * 1.3**step for step in range(19))]
+_PEAKS_PER_ROUND = 16
+_REFITS = 4
+_NEIGHBOURING_BANDS = 4
 
-# A tariff must hold this many times the trips of the parallel planes one round amount above and below it.
+_MIN_TRIPS = 12
+# A tariff must hold this many times the trips of a typical parallel band beside it, or of a typical fare of its kind.
 _MIN_CONTRAST = 4
+# A slight tilt always gathers a few more trips, so a sloped plane must clearly beat a level one.
+_LEVEL_ADVANTAGE = 1.2
 
 
 @dataclass(frozen=True)
 class TariffSearch:
-    """How far a fare may lie from its tariff, how rare a tariff may be, and the step of negotiated prices."""
+    """How far a fare may lie from its tariff, how rare a tariff may be, and the step of negotiated prices.
+
+    A fare that `sure_share` of all trips pay is a flat tariff, however common other fares are.
+    """
 
     tolerance: float = 0.5
     min_share: float = 0.002
-    max_tariffs: int = 8
+    sure_share: float = 0.02
     round_amount: float = 5.0
-    seed: int = 0
 
 
 DEFAULT_SEARCH = TariffSearch()
@@ -44,9 +57,10 @@ DEFAULT_SEARCH = TariffSearch()
 
 @dataclass(frozen=True)
 class Tariff:
-    """A discovered tariff, with the range of distances for which it is in use."""
+    """A discovered tariff, with its number of trips and the range of distances for which it is in use."""
 
     plane: Line
+    trips: int
     shortest: float
     longest: float
     tolerance: float
@@ -70,7 +84,7 @@ def fare_tariff_discovery(trips: DataFrame, search: TariffSearch = DEFAULT_SEARC
     Discovered tariffs are 'metered' or 'flat'. Of the other trips, those at a round price are 'negotiated', those
     with a missing value 'unknown', and the rest 'irregular'. A refund belongs to the tariff of the fare it reverses.
     """
-    planes = [tariff.plane for tariff in find_tariffs(trips, search)]
+    planes = [tariff.plane for tariff in find_tariffs(priced_trips(trips), search)]
     measures = trips.select("id", "trip_distance", trip_minutes().alias("minutes"), "fare_amount")
     members = measures.withColumn("match", _best_match(planes, search)).select(*measures.columns, "match.*")
     members = members.drop("miss")
@@ -82,61 +96,105 @@ def fare_tariff_discovery(trips: DataFrame, search: TariffSearch = DEFAULT_SEARC
     return Tariffs(members, profiles.orderBy(F.desc("trip_count"), "tariff"))
 
 
-def find_tariffs(trips: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> list[Tariff]:
-    """The tariffs among the believable trips, the most used first."""
-    unexplained = priced_trips(trips).select("id", *_RATES, "fare_amount")
+def find_tariffs(priced: DataFrame, search: TariffSearch = DEFAULT_SEARCH) -> list[Tariff]:
+    """The tariffs among `priced_trips`, the most used first."""
+    unexplained = materialize(_cells(priced.withColumn("trips", F.lit(1)), _FINE_GRID))
+    total = unexplained.agg(F.sum("trips")).first()[0] or 0
+    enough = max(search.min_share * total, _MIN_TRIPS)
     found: list[Tariff] = []
-    enough = None
-    while len(found) < search.max_tariffs and (plane := _suggest(unexplained, search)):
-        on_plane = _lies_on(plane, search.tolerance)
-        beside = (F.count_if(_lies_on(plane, search.tolerance, side * search.round_amount)) for side in (-1, 1))
-        log_miles = F.when(on_plane, F.log("trip_distance"))
-        sizes = [F.count("*"), F.count(log_miles), F.greatest(*beside)]
-        total, held, neighbours, middle, spread, moments = unexplained.agg(
-            *sizes, F.avg(log_miles), F.stddev_pop(log_miles), plane.moments(on_plane)
-        ).first()
-        enough = enough or max(search.min_share * total, _MIN_TRIPS)
-        if held < max(enough, _MIN_CONTRAST * neighbours):
-            break
-        plane = plane.refit(moments) if plane.features else plane
-        reach = 3 * spread + 0.01
-        found.append(Tariff(plane, math.exp(middle - reach), math.exp(middle + reach), search.tolerance))
-        unexplained = materialize(unexplained.where(~_lies_on(plane, search.tolerance)))
-    return found
-
-
-def _suggest(unexplained: DataFrame, search: TariffSearch) -> Line | None:
-    """The most promising plane through one or three drawn trips, going by the drawn trips alone."""
-    lots = unexplained.withColumn("lot", F.xxhash64(F.lit(search.seed), "id"))
-    drawn = np.array(lowest_rows(lots, ["lot", "id"], _DRAWN_TRIPS).select(*_RATES, "fare_amount").collect())
-    if len(drawn) < _MIN_TRIPS:
-        return None
-    terms, fares = np.column_stack([np.ones(len(drawn)), drawn[:, :-1]]), drawn[:, -1]
-    triples = np.random.default_rng(search.seed).integers(len(drawn), size=(_PLANES_TRIED, 3))
-    sloped = (np.linalg.pinv(terms[triples]) @ fares[triples, None])[..., 0]
-    level = np.outer(np.unique(fares), [1, 0, 0])
-    planes = np.vstack([level, sloped[(sloped[:, 1:] > -0.05).all(axis=1)]])
-
-    misses = fares - planes @ terms.T
-    held, below, above = (
-        (np.abs(misses - shift) <= search.tolerance).sum(axis=1)
-        for shift in (0, -search.round_amount, search.round_amount)
+    while True:
+        metered = _best_metered(unexplained, enough, search)
+        flats = _flat_fares(unexplained, enough, search.sure_share * total, search)
+        accepted = [flat for flat in flats if not metered or _LEVEL_ADVANTAGE * flat.trips >= metered.trips]
+        if not accepted and not metered:
+            return found
+        for tariff in accepted or [metered]:
+            found.append(tariff)
+            unexplained = unexplained.where(~_lies_on(tariff.plane, search.tolerance))
+
+
+def _cells(rows: DataFrame, grid: dict[str, int]) -> DataFrame:
+    """The `trips` in each occupied cell of a grid, and their means. The caps on believable trips bound the cells."""
+    trips = F.col("trips")
+    places = (F.rint(F.col(name) * per_unit) for name, per_unit in grid.items())
+    means = ((F.sum(trips * F.col(name)) / F.sum(trips)).alias(name) for name in grid)
+    return rows.groupBy(*places).agg(F.sum(trips).alias("trips"), *means).select("trips", *grid)
+
+
+def _flat_fares(cells: DataFrame, enough: float, sure: float, search: TariffSearch) -> list[Tariff]:
+    """The fares that stand out, the commonest first. A round price is measured against the other round prices."""
+    fares = cells.groupBy(F.round("fare_amount", 2).alias("fare")).agg(*_usage(F.col("trips"))).collect()
+    flats = []
+    for is_round in (True, False):
+        alike = [row for row in fares if (row.fare % search.round_amount == 0) == is_round]
+        needed = max(enough, min(sure, _MIN_CONTRAST * statistics.median([row.held for row in alike] or [0])))
+        flats += [_tariff(Line("fare_amount", intercept=row.fare), row, search) for row in alike if row.held >= needed]
+    return sorted(flats, key=lambda flat: (-flat.trips, flat.plane.intercept))
+
+
+def _best_metered(cells: DataFrame, enough: float, search: TariffSearch) -> Tariff | None:
+    """The most used of the refitted peaks that is common, stands out from its surroundings, and really slopes."""
+    planes, scores = _peaks(cells, search), []
+    for _ in range(_REFITS if planes else 0):
+        scores = _scores(cells, planes, search)
+        planes = [_SLOPED.refit(score.moments) for score in scores]
+    distinct = [
+        _tariff(plane, score, search)
+        for plane, score in zip(planes, scores)
+        if score.held >= max(enough, _MIN_CONTRAST * score.beside) and score.fare_range > 4 * search.tolerance
+    ]
+    return max(distinct, key=lambda tariff: (tariff.trips, -tariff.plane.spread), default=None)
+
+
+def _peaks(cells: DataFrame, search: TariffSearch) -> list[Line]:
+    """The planes whose votes most exceed those of the parallel planes around them. Round prices do not vote."""
+    voters = _cells(cells.where(F.round("fare_amount", 2) % search.round_amount != 0), _VOTING_GRID)
+    voters = voters.repartition(cells.sparkSession.sparkContext.defaultParallelism)
+    rated = voters.withColumn("per_mile", F.explode(constant(_PER_MILE, "array<double>")))
+    rated = rated.withColumn("per_minute", F.explode(constant(_PER_MINUTE, "array<double>")))
+    band = F.rint(F.expr("fare_amount - per_mile * trip_distance - per_minute * minutes") / (2 * search.tolerance))
+    cast = rated.withColumn("band", band.cast("long")).where(F.col("band") >= -_NEIGHBOURING_BANDS)
+    votes = cast.groupBy("per_mile", "per_minute", "band").agg(F.sum("trips").alias("votes"))
+
+    parallel = Window.partitionBy("per_mile", "per_minute").orderBy("band")
+    beside = F.sum("votes").over(parallel.rangeBetween(-_NEIGHBOURING_BANDS, _NEIGHBOURING_BANDS)) - F.col("votes")
+    sharp = votes.withColumn("excess", F.col("votes") - beside / _NEIGHBOURING_BANDS)
+    peaks = sharp.orderBy(F.desc("excess"), "per_mile", "per_minute", "band").take(_PEAKS_PER_ROUND)
+    return [Line("fare_amount", _RATES, 2 * search.tolerance * at.band, (at.per_mile, at.per_minute)) for at in peaks]
+
+
+def _scores(cells: DataFrame, planes: list[Line], search: TariffSearch) -> list[Row]:
+    """In one pass, for each plane: its `_usage`, the `moments` of its trips, and the trips per band `beside` it."""
+    tried = constant([[plane.intercept, *plane.slopes] for plane in planes], "array<array<double>>")
+    miss = F.expr("abs(fare_amount - rates[0] - rates[1] * trip_distance - rates[2] * minutes)") / search.tolerance
+    near = cells.select("*", F.posexplode(tried).alias("plane", "rates")).where(miss <= 1 + 2 * _NEIGHBOURING_BANDS)
+    held, fare = F.when(miss <= 1, F.col("trips")), F.when(miss <= 1, F.col("fare_amount"))
+    scores = near.groupBy("plane").agg(
+        *_usage(held),
+        _SLOPED.moments(held).alias("moments"),
+        (F.max(fare) - F.min(fare)).alias("fare_range"),
+        ((F.sum("trips") - F.sum(held)) / (2 * _NEIGHBOURING_BANDS)).alias("beside"),
     )
-    promise = np.where(held >= _MIN_CONTRAST * np.maximum(below, above), held, 0.0)
-    # A slight tilt always gathers a few more trips, so a sloped plane must clearly beat a level one.
-    promise[: len(level)] *= 1.2
-    best = int(promise.argmax())
-    on_plane = np.abs(misses[best]) <= search.tolerance
-    if best < len(level):
-        return Line("fare_amount", intercept=float(np.median(fares[on_plane])))
-    for _ in range(3):
-        plane = np.linalg.lstsq(terms[on_plane], fares[on_plane], rcond=None)[0]
-        on_plane = np.abs(fares - terms @ plane) <= search.tolerance
-    return Line("fare_amount", _RATES, float(plane[0]), tuple(plane[1:].tolist()))
-
-
-def _lies_on(plane: Line, tolerance: float, shift: float = 0.0) -> Column:
-    return F.abs(F.col("fare_amount") - plane.predict() - shift) <= tolerance
+    return sorted(scores.where("held > 0").collect())
+
+
+def _usage(trips: Column) -> list[Column]:
+    """Aggregates: the trips `held`, and the mean and mean square of the logarithms of their miles."""
+    log_miles = F.log("trip_distance")
+    return [
+        F.sum(trips).alias("held"),
+        (F.sum(trips * log_miles) / F.sum(trips)).alias("middle"),
+        (F.sum(trips * log_miles * log_miles) / F.sum(trips)).alias("square"),
+    ]
+
+
+def _tariff(plane: Line, usage: Row, search: TariffSearch) -> Tariff:
+    reach = 3 * math.sqrt(max(usage.square - usage.middle**2, 0.0)) + 0.01
+    return Tariff(plane, usage.held, math.exp(usage.middle - reach), math.exp(usage.middle + reach), search.tolerance)
+
+
+def _lies_on(plane: Line, tolerance: float) -> Column:
+    return F.abs(F.col("fare_amount") - plane.predict()) <= tolerance
 
 
 def _best_match(planes: list[Line], search: TariffSearch) -> Column:

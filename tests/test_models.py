@@ -89,6 +89,15 @@ def test_clipping_keeps_its_precision_and_stops_at_the_limit(spark):
     assert_same_rows(found, [clipped(name, values, 3) for name, values in zip(MEASURES, measures)])
 
 
+def test_a_value_whose_square_overflows_is_dropped_in_the_first_round(spark):
+    usual = np.random.default_rng(7).uniform(1, 5, 200)
+    rows = [stored(n, miles=value, fare=value, total=value * 1e-200) for n, value in enumerate(usual)]
+    trips = frame(spark, "stored_trips", [*rows, stored(-1, miles=1e200, fare=-1e70, total=1.7e308)])
+    for row, unit in zip(tuples(robust.clipped_measure_limits(trips)), (1, 1, 1e-200)):
+        assert row[1:4] == (1, 200, 1)
+        assert np.array(row[4:]) / unit == pytest.approx(clipped("", usual)[4:])
+
+
 def check_zone_shares(found, trips, zones):
     counts = np.zeros((len(zones), len(zones)))
     for start, end in trips:
@@ -143,6 +152,25 @@ def test_tightly_clumped_trips_still_use_every_type(spark):
     assert clusters.trip_clusters(frame(spark, "stored_trips", rows)).profiles.count() == 6
 
 
+@pytest.mark.parametrize("points", [1, 3])
+def test_fewer_points_than_types_each_get_a_type(spark, points):
+    rows = [stored(n, miles=1.0 + n % points) for n in range(9)]
+    assert clusters.trip_clusters(frame(spark, "stored_trips", rows)).profiles.count() == points
+
+
+@pytest.mark.parametrize("plan", ["usual", "as_if_huge"])
+def test_every_zone_learns_its_own_offset_and_an_unseen_one_has_none(spark, request, plan):
+    if plan != "usual":
+        request.getfixturevalue(plan)
+    minutes = {1: 5.0, 1022: 20.0, None: 40.0, 0: 2.5}
+    rows = [raw(n, minutes=minutes[zone], route=(zone, 7)) for n, zone in enumerate(list(minutes) * 600)]
+    rows += [raw(-1 - n, month="2025-03", route=(zone, 7)) for n, zone in enumerate([*minutes, 2043, 2**40 + 1])]
+    found = predictions.duration_model(frame(spark, "raw_trips", rows), queries.FIRST_TEST_DELIVERY).predictions
+    predicted = [row.predicted_minutes for row in found.orderBy(F.desc("record_no")).collect()]
+    assert predicted[:4] == pytest.approx(list(minutes.values()), rel=0.08)
+    assert predicted[4:] == pytest.approx([10, 10])
+
+
 def test_fare_predictions_beat_a_line_in_distance(spark, generated):
     trips = timed(scatter_points(load(generated, "stored_trips")))
     is_test = trips.pickup_datetime >= "2025-01-01"
@@ -270,6 +298,30 @@ def test_planted_tariffs_are_recovered(spark, planted):
         assert np.mean([assigned[number] == name for number in np.flatnonzero(kinds == kind)]) > 0.9
 
 
+def discovered(spark, planted_rates):
+    """The rates and sizes found among made-up trips, for a list of (trips, base, per mile, per minute)."""
+    chance, rows = np.random.default_rng(9), []
+    for trips, base, per_mile, per_minute in planted_rates:
+        for miles, pace in chance.uniform([0.5, 2.5], [12, 6], (trips, 2)):
+            fare = round(base + per_mile * miles + per_minute * miles * pace, 2)
+            rows.append(stored(len(rows), minutes=miles * pace, miles=miles, fare=fare))
+    profiles = tariffs.fare_tariff_discovery(frame(spark, "stored_trips", rows)).profiles
+    return tuples(profiles.select("trip_count", "base_fare", "per_mile", "per_minute").orderBy("base_fare"))
+
+
+@pytest.mark.parametrize(
+    "planted_rates",
+    [
+        [(300, base, 0, 0) for base in (20, 25, 30, 35, 40, 45, 52, 63.5, 80, 99)],
+        [(1500, 3, 2, 0.5), (900, 70, 0, 0), (600, 75, 0, 0)],
+        [(600, 2, 1, 0.1), (600, 6, 1, 0.1), (600, 9, 3, 0), (600, 14, 3.3, 0.4), (600, 22, 5.1, 0.7)],
+    ],
+    ids=["ten flat fares", "flat fares one step apart", "five meters"],
+)
+def test_all_tariffs_are_found_however_many_and_close_they_are(spark, planted_rates):
+    assert np.array(discovered(spark, planted_rates)) == pytest.approx(np.array(planted_rates), abs=0.02)
+
+
 def test_discovered_tariffs_agree_with_rate_codes_that_they_never_saw(spark, generated):
     trips = raw_trips(spark, generated).withColumnsRenamed(
         {"record_no": "id", "tpep_pickup_datetime": "pickup_datetime", "tpep_dropoff_datetime": "dropoff_datetime"}
