@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from cabstand.catalog import all_queries
 from cabstand.operators.cleaning import clean_trips
 from cabstand.operators.filters import MAX_DISTANCE, MAX_FARE, TripFilter
-from cabstand.plans import amendments, full_loads, incremental_loads, layout
-from cabstand.reports.report import NO_DATA, trip_report
+from cabstand.plans import amendments, full_loads, history, incremental_loads, layout, retention, roll_forward
+from cabstand.plans.cube import read_cube, refresh_cube
+from cabstand.reports.report import NO_DATA, report_from_cube, trip_report
 from cabstand.session import build_session
 from cabstand.sources.csv_files import export_trips_csv
 from cabstand.sources.folders import save_parquet
 from cabstand.sources.raw_files import read_raw_trips
+from cabstand.sources.tables import open_table, read_table
 from cabstand.sources.trips_table import scan_trips
 
 _ROWS_SHOWN = 40
 _RAW_SOURCE = "a Parquet file, folder or glob of raw trips"
+_FEED = "a Parquet file, folder or glob of amendments"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -50,8 +53,8 @@ def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _append(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the delivery months that the table has not loaded yet."""
-    appended = incremental_loads.append_new_months(read_raw_trips(spark, options.source), options.table)
-    for month, counts in appended.items():
+    raw = read_raw_trips(spark, options.source)
+    for month, counts in incremental_loads.append_new_months(raw, options.table, options.loaded_through).items():
         print(f"{month:%Y-%m}: {counts.rows_loaded:,} rows appended")
 
 
@@ -70,9 +73,34 @@ def _amend(spark: SparkSession, options: argparse.Namespace) -> None:
     print(amendments.merge_trip_amendments(spark.read.parquet(options.source), options.table))
 
 
+def _roll_forward(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Merge amendments, append new months and refresh the cube in one step, and reconcile every date."""
+    feed, raw = spark.read.parquet(options.amendments), read_raw_trips(spark, options.source)
+    accounts = roll_forward.roll_forward_trips(feed, raw, options.table, options.quarantine, options.loaded_through)
+    _deliver(accounts.orderBy("trip_date"), options.to)
+
+
+def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write every version of every trip, for reports as of an earlier instant."""
+    feed = spark.read.parquet(options.amendments)
+    print(f"{history.trip_version_history(scan_trips(spark, options.table), feed, options.into).count():,} versions")
+
+
+def _refresh_cube(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Bring the table's report cube up to date."""
+    print(f"{refresh_cube(open_table(spark, options.table)).count():,} cells")
+
+
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the dates and months that appends have scattered over several folders."""
-    print(f"{layout.compact_trips(spark, options.table).rows_loaded:,} rows rewritten")
+    """Rewrite the dates that appends have scattered over small files."""
+    done = layout.compact_trips(spark, options.table)
+    print(f"{done.rows_rewritten:,} rows rewritten; {done.files_before:,} files before, {done.files_after:,} after")
+
+
+def _obsolete(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the paths that the table no longer uses, one per line, for a retention job to remove."""
+    for path in retention.obsolete_paths(spark, options.table):
+        print(path)
 
 
 def _export_csv(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,9 +109,15 @@ def _export_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build the seven panels of the trip report."""
+    """Build the seven panels of the trip report, and show which dates the table holds."""
     chosen = TripFilter(options.start, options.end, options.max_distance, options.max_fare)
-    report = trip_report(scan_trips(spark, options.table), chosen)
+    if options.from_cube:
+        report = report_from_cube(read_cube(open_table(spark, options.table)), chosen)
+    elif options.as_of:
+        report = trip_report(history.trips_as_of(read_table(spark, options.table), options.as_of), chosen)
+    else:
+        report = trip_report(scan_trips(spark, options.table), chosen)
+    print("trips from {} to {}; selected {} to {}".format(*report.dates.first()))
     if not report.has_data:
         print(NO_DATA)
     for name, panel in report.panels.items():
@@ -122,6 +156,9 @@ def _parser() -> argparse.ArgumentParser:
     output = argparse.ArgumentParser(add_help=False)
     output.add_argument("--to", help=f"write all rows to this folder as Parquet instead of showing {_ROWS_SHOWN}")
 
+    loaded = argparse.ArgumentParser(add_help=False)
+    loaded.add_argument("--loaded-through", type=_month, help="yyyy-MM; from now on, months up to it count as loaded")
+
     def command(name: str, run: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
         added = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         added.set_defaults(run=run)
@@ -129,13 +166,22 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load", _load, table).add_argument("sources", nargs="+", help=f"{_RAW_SOURCE}; give one per file layout")
     command("load-csv", _load_csv, table, output).add_argument("source", help="a CSV file, folder or glob")
-    command("append", _append, table).add_argument("source", help=_RAW_SOURCE)
+    command("append", _append, table, loaded).add_argument("source", help=_RAW_SOURCE)
     replace_month = command("replace-month", _replace_month, table)
     replace_month.add_argument("month", type=_month, help="yyyy-MM")
     replace_month.add_argument("source", help=_RAW_SOURCE)
     command("insert-missing", _insert_missing, table).add_argument("source", help=_RAW_SOURCE)
-    command("amend", _amend, table).add_argument("source", help="a Parquet file, folder or glob of amendments")
+    command("amend", _amend, table).add_argument("source", help=_FEED)
+    roll = command("roll-forward", _roll_forward, table, loaded, output)
+    roll.add_argument("amendments", help=_FEED)
+    roll.add_argument("source", help=_RAW_SOURCE)
+    roll.add_argument("--quarantine", required=True, help="the table that takes the incomplete rows")
+    versions = command("history", _history, table)
+    versions.add_argument("amendments", help=f"{_FEED} that the table does not hold yet")
+    versions.add_argument("into", help="the table of versions to write")
+    command("refresh-cube", _refresh_cube, table)
     command("compact", _compact, table)
+    command("obsolete", _obsolete, table)
     export = command("export-csv", _export_csv)
     export.add_argument("source", help=_RAW_SOURCE)
     export.add_argument("folder", help="where to write; an earlier export there is replaced")
@@ -144,6 +190,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--end", type=dt.date.fromisoformat, help="the last pickup date; needs --start")
     report.add_argument("--max-distance", type=float, default=MAX_DISTANCE, help="miles, for histogram and scatter")
     report.add_argument("--max-fare", type=float, default=MAX_FARE, help="dollars, for the scatter")
+    basis = report.add_mutually_exclusive_group()
+    basis.add_argument("--from-cube", action="store_true", help="answer four panels from the table's cube alone")
+    basis.add_argument("--as-of", type=dt.datetime.fromisoformat, help="an instant; --table is then a history")
     command("sql", _sql, table, output).add_argument("statement")
     run = command("run", _run, output)
     run.add_argument("query", choices=all_queries(), metavar="query", help="a name from the list command")

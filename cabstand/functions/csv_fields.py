@@ -16,9 +16,19 @@ _PATTERNS = {
     T.IntegerType(): r"[+-]?+\d++",
     T.DoubleType(): r"[+-]?+(?:\d++(?:\.\d*+)?+|\.\d++)(?:[eE][+-]?+\d++)?+",
 }
+_INFINITE = r"[+-]?+(?i:inf(?:inity)?+)"
 
 
-def read_field(text: Column, kind: T.DataType) -> Column:
-    """The value of a bare or double-quoted field, or null if the field is empty or malformed."""
-    value = F.regexp_extract(text, rf'\A("?+)({_PATTERNS[kind]})\1\z', 2).try_cast(kind)
-    return finite_or_null(value) if kind == T.DoubleType() else value
+def read_field(text: Column, kind: T.DataType, allow_infinite: bool = False) -> Column:
+    """The value of a bare or double-quoted field, or null if the field is empty or malformed.
+
+    With `allow_infinite`, a double may be spelled inf or infinity in any case. One that merely overflows is malformed.
+    """
+
+    def matching(pattern: str) -> Column:
+        return F.regexp_extract(text, rf'\A("?+)({pattern})\1\z', 2).try_cast(kind)
+
+    if kind != T.DoubleType():
+        return matching(_PATTERNS[kind])
+    finite = finite_or_null(matching(_PATTERNS[kind]))
+    return F.coalesce(finite, matching(_INFINITE)) if allow_infinite else finite

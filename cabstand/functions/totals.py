@@ -28,6 +28,11 @@ def steady_sum(value: Column, times: Column | int = 1) -> Column:
     return F.sum(hundredths * times) / 100 + F.sum(rest * times)
 
 
+def revenue_of(name: str) -> Column:
+    """Aggregate: `total_revenue`, the sum of a column in dollars and cents, 0 without values."""
+    return zero_if_null(round_numeric(steady_sum(F.col(name)))).alias("total_revenue")
+
+
 def parts(measures: Sequence[str] = MEASURES) -> list[Column]:
     """Aggregates over trips: their number, and each measure's count and sum."""
     columns = [F.count("*").alias("total_trips")]

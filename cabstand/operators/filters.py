@@ -7,9 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabstand.functions.clock import pickup_date, trip_minutes
+from cabstand.functions.clock import trip_date, trip_minutes
 from cabstand.functions.numbers import positive_up_to
-from cabstand.schema import DATE_FOLDER, PERIOD_FOLDER
 
 # Default caps: miles, dollars and the longest believable ride.
 MAX_DISTANCE = 30
@@ -49,20 +48,14 @@ DEFAULT_FILTER = TripFilter()
 
 
 def filter_pickup_dates(trips: DataFrame, chosen: TripFilter = DEFAULT_FILTER) -> DataFrame:
-    """Trips picked up within the chosen dates. Folders of other dates or months are not read.
+    """Trips picked up within the chosen dates. Folders of other dates are not read.
 
     The default range holds every trip that has a pickup, so it needs no lookup of the table's bounds.
     """
     dated = trips.where(F.col("pickup_datetime").isNotNull())
     if not chosen.has_dates:
         return dated
-    if PERIOD_FOLDER in trips.columns:
-        first, last = chosen.start_date.isoformat(), chosen.end_date.isoformat()
-        period = F.col(PERIOD_FOLDER)
-        # As text, a month sorts just before its first day.
-        dated = dated.where(period.between(first, last) | (period == first.rpartition("-")[0]))
-    day = F.col(DATE_FOLDER) if DATE_FOLDER in trips.columns else pickup_date()
-    return dated.where(day.between(chosen.start_date, chosen.end_date))
+    return dated.where(trip_date(trips).between(chosen.start_date, chosen.end_date))
 
 
 def filter_not_null(trips: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ only those words are put in order and counted. Each trip then finds its word and
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.operators.running import integer_blocks, running_totals
@@ -15,24 +15,47 @@ from cabstand.schema import TRIP_COLUMNS
 from cabstand.workspace import materialize
 
 
+def key_bitmaps(rows: DataFrame, key: str, counted: Column | None = None, by: Sequence[str] = ()) -> DataFrame:
+    """In one scan, per `word` of 64 keys and per group of `by`: the `bits` and the number of the `counted` `rows`."""
+    counted = F.lit(True) if counted is None else counted
+    bit = F.when(counted, F.call_function("shiftleft", F.lit(1).cast("long"), _place(key))).otherwise(0)
+    words = rows.groupBy(*by, _word(key).alias("word"))
+    return words.agg(F.bit_or(bit).alias("bits"), F.count_if(counted).alias("rows"))
+
+
 def assign_trip_ids(
-    trips: DataFrame, order_by: str = "record_no", after: int = 0, keep: Sequence[str] = ()
+    trips: DataFrame,
+    order_by: str = "record_no",
+    after: int = 0,
+    keep: Sequence[str] = (),
+    bitmaps: DataFrame | None = None,
 ) -> DataFrame:
     """The seven table columns and `keep`, with ids from `after` + 1 by the integer `order_by`, which must be unique.
 
+    A caller that already has the trips' `key_bitmaps` saves a scan by passing them.
+
     Up to about 60 million trips, the words are few enough to count in one window and broadcast, and the trips are
     not shuffled at all. Beyond that, words are counted in blocks and joined by a shuffle, which cannot be skewed.
     """
-    key = F.col(order_by).cast("long")
-    place = key.bitwiseAND(63).cast("int")
-    placed = trips.withColumn("word", F.shiftright(key, 6))
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place))
-    checked = F.when(F.bit_count(bits) == F.count("*"), bits).otherwise(F.raise_error(f"null or repeated {order_by}"))
-    words = materialize(placed.groupBy("word").agg(checked.alias("bits"), F.count("*").alias("rows")))
+    if bitmaps is None:
+        bitmaps = key_bitmaps(trips, order_by)
+    else:
+        bitmaps = bitmaps.groupBy("word").agg(F.bit_or("bits").alias("bits"), F.sum("rows").alias("rows"))
+    distinct = F.bit_count("bits") == F.col("rows")
+    checked = F.when(distinct, F.col("bits")).otherwise(F.raise_error(f"null or repeated {order_by}"))
+    words = materialize(bitmaps.withColumn("bits", checked))
     strategy = join_strategy(words)
     blocks = [] if strategy == "broadcast" else integer_blocks("word")
     counted = running_totals(words, [], "word", ["rows"], blocks).select("word", "bits", "rows_so_far")
 
-    from_here_on = F.bit_count(F.call_function("shiftrightunsigned", F.col("bits"), place))
-    numbered = placed.join(counted.hint(strategy), "word")
+    from_here_on = F.bit_count(F.call_function("shiftrightunsigned", F.col("bits"), _place(order_by)))
+    numbered = trips.withColumn("word", _word(order_by)).join(counted.hint(strategy), "word")
     return numbered.withColumn("id", F.col("rows_so_far") - from_here_on + (after + 1)).select(*TRIP_COLUMNS, *keep)
+
+
+def _word(key: str) -> Column:
+    return F.shiftright(F.col(key).cast("long"), 6)
+
+
+def _place(key: str) -> Column:
+    return F.col(key).cast("long").bitwiseAND(63).cast("int")

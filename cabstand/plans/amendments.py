@@ -3,14 +3,16 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cabstand.functions.clock import pickup_date
 from cabstand.operators.skew import join_strategy
-from cabstand.schema import PERIOD_FOLDER, TRIP_COLUMNS, VALUE_COLUMNS
-from cabstand.sources.tables import Table
-from cabstand.sources.trips_table import add_trips, create_trips_table
-from cabstand.workspace import staged
+from cabstand.schema import DATE_FOLDER, TRIP_COLUMNS, VALUE_COLUMNS
+from cabstand.sources.folders import FILE_KEY, deal_into_files
+from cabstand.sources.tables import Table, rows_by_date
+from cabstand.sources.trips_table import create_trips_table, with_trips
+from cabstand.workspace import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -25,45 +27,42 @@ class MergeCounts:
 
 
 def deciding_amendments(feed: DataFrame) -> DataFrame:
-    """Each trip's latest amendment, ties going to the greater amendment_id, as `id`, `withdrawn` and the six values.
+    """Each trip's latest amendment, under its `id`, ties going to the greater amendment_id.
 
-    This is an aggregate, so it shrinks a much-amended trip before the shuffle, and it works on a stream too.
+    A bare record of an amendment, whose `withdrawn` is null, wins against a repeat of it. This is an aggregate, so it
+    shrinks a much-amended trip before the shuffle.
     """
-    latest = F.max_by(F.struct("withdrawn", *VALUE_COLUMNS), F.struct("amended_at", "amendment_id"))
+    order = F.struct("amended_at", "amendment_id", F.isnull("withdrawn"))
+    latest = F.max_by(F.struct("amended_at", "amendment_id", "withdrawn", *VALUE_COLUMNS), order)
     return feed.groupBy(F.col("trip_id").alias("id")).agg(latest.alias("latest")).select("id", "latest.*")
 
 
 def merge_trip_amendments(feed: DataFrame, table: str) -> MergeCounts:
-    """Bring the table in line with the feed. Merging the same feed again leaves the same rows."""
-    return apply_amendments(deciding_amendments(feed), create_trips_table(feed.sparkSession, table))
+    """Update, insert and delete by the feed, all at once. Merging the same feed again leaves the same rows."""
+    with staged(deciding_amendments(feed)) as decided:
+        merged, outcome = with_amendments(create_trips_table(feed.sparkSession, table), decided)
+    merged.publish()
+    log.info("%s: %s", merged.location, outcome)
+    return outcome
 
 
-def apply_amendments(decided: DataFrame, table: Table) -> MergeCounts:
-    """Update, insert and delete by `deciding_amendments`, and publish all three at once.
+def with_amendments(table: Table, decided: DataFrame) -> tuple[Table, MergeCounts]:
+    """The table, not yet published, after the staged `deciding_amendments`.
 
-    A scan of the ids alone finds the periods that hold an amended trip. Only their folders are rewritten.
+    A join of the ids alone gives a tombstone for every stored row that goes. Only the dates with a tombstone are
+    rewritten, and their rows meet the tombstones in the one shuffle that lays them out in files.
     """
-    with staged(decided) as changes:
-        verdicts = changes.select("id", "withdrawn")
-        verdicts = verdicts.hint(join_strategy(verdicts))
-        touched = _touched_periods(table, verdicts)
-        periods = {row[PERIOD_FOLDER] for row in touched}
-        held, updated, deleted = (sum(row[name] for row in touched) for name in ("held", "updated", "deleted"))
-
-        new_rows = changes.where(~F.col("withdrawn")).select(*TRIP_COLUMNS)
-        outcome = MergeCounts(updated, new_rows.count() - updated, deleted)
-        unchanged = table.only(periods).read().join(verdicts, "id", "left_anti")
-        rewritten = unchanged.unionByName(new_rows, allowMissingColumns=True)
-        add_trips(table.without(periods), rewritten, held + outcome.rows_inserted - deleted)
-    log.info("%s: %s", table.location, outcome)
-    return outcome
-
-
-def _touched_periods(table: Table, verdicts: DataFrame) -> list[Row]:
-    """The dates or months that hold an amended trip, with their rows `held`, to be `updated` and to be `deleted`."""
-    periods = table.read().join(verdicts, "id", "left").groupBy(PERIOD_FOLDER).agg(
-        F.count("*").alias("held"),
-        F.count_if(~F.col("withdrawn")).alias("updated"),
-        F.count_if("withdrawn").alias("deleted"),
-    )
-    return periods.where(F.col("updated") + F.col("deleted") > 0).collect()
+    verdicts = decided.select("id", "withdrawn")
+    tombstones = materialize(table.read().select(DATE_FOLDER, "id").join(verdicts.hint(join_strategy(verdicts)), "id"))
+    tallies = tombstones.groupBy(F.col(DATE_FOLDER).cast("string"), "withdrawn").count().collect()
+    dates = {date for date, _, _ in tallies}
+    updated, deleted = (sum(rows for _, withdrawn, rows in tallies if withdrawn == kind) for kind in (False, True))
+
+    new = decided.where(~F.col("withdrawn")).select(*TRIP_COLUMNS, pickup_date().alias(DATE_FOLDER))
+    rows = table.only(dates).read().unionByName(new.withColumn("is_new", F.lit(True)), allowMissingColumns=True)
+    sizes = rows_by_date(rows)
+    dealt = deal_into_files(rows.unionByName(tombstones, allowMissingColumns=True), sizes)
+    buried = F.count("withdrawn").over(Window.partitionBy(*FILE_KEY, "id")) > 0
+    kept = dealt.withColumn("stays", F.coalesce("is_new", ~buried)).where("stays")
+    merged = with_trips(table.without(dates), kept, sum(sizes.values()) - updated - deleted, arranged=True)
+    return merged, MergeCounts(updated, new.count() - updated, deleted)

@@ -4,19 +4,18 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import clean_trips, is_complete
 from cabstand.operators.filters import DEFAULT_FILTER, TripFilter
-from cabstand.operators.numbering import assign_trip_ids
+from cabstand.operators.numbering import assign_trip_ids, key_bitmaps
 from cabstand.operators.skew import lookup_join
 from cabstand.reports.report import TripReport, trip_report
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE
 from cabstand.sources.csv_files import numbered_lines, screened_lines
-from cabstand.sources.raw_files import count_ready_rows, delivery_months, read_raw_trips
+from cabstand.sources.raw_files import FILE_PATH, delivery_months, read_with_lineage, require_columns_in_every_file
 from cabstand.sources.tables import save_table
 from cabstand.sources.trips_table import (
     LoadCounts,
@@ -53,14 +52,21 @@ def load_mixed_layouts(spark: SparkSession, sources: Sequence[str], table: str)
     """Replace the table's rows with those of several sources, in the order given.
 
     Each source is read with its own schema and matched by column name, so order and numeric types may differ.
+    It is scanned twice: once to count, check and number its trips, and once to write them.
     """
-    ready = [count_ready_rows(spark, source) for source in sources]
-    layouts, months = [], set()
-    for source, earlier in zip(sources, accumulate(ready, initial=0)):
-        raw = read_raw_trips(spark, source)
-        layouts.append(assign_trip_ids(clean_trips(raw, keep=["record_no"]), after=earlier))
-        months.update(_known_months(raw))
-    return replace_trips(reduce(DataFrame.unionByName, layouts), table, sum(ready), loaded_months=sorted(months))
+    layouts, months, ready = [], set(), 0
+    for source in sources:
+        raw = read_with_lineage(spark, source)
+        bitmaps = materialize(key_bitmaps(raw, "record_no", is_complete(raw, RAW_COLUMNS), [FILE_PATH, "file_month"]))
+        files = bitmaps.groupBy(FILE_PATH, "file_month").agg(F.sum("rows").alias("rows"))
+        rows, fewest, delivered = files.agg(F.sum("rows"), F.min("rows"), F.collect_set("file_month")).first()
+        # A file that lacks a column has no complete trip, so usually there is nothing to look for.
+        if fewest == 0:
+            require_columns_in_every_file(raw, source)
+        layouts.append(assign_trip_ids(clean_trips(raw, keep=["record_no"]), after=ready, bitmaps=bitmaps))
+        months.update(month.isoformat() for month in delivered)
+        ready += rows or 0
+    return replace_trips(reduce(DataFrame.unionByName, layouts), table, ready, loaded_months=sorted(months))
 
 
 def load_and_report(
@@ -89,7 +95,7 @@ def load_row_counts(raw: DataFrame, table: str) -> DataFrame:
         )
     )
     trips = assign_trip_ids(clean_trips(raw, keep=["record_no", "source_file"]), keep=["source_file"])
-    draft = target.draft(trips, offered.agg(F.sum("rows_ready")).first()[0] or 0)
+    draft = target.draft(trips)
     found = draft.read().groupBy("source_file").agg(
         F.count("*").alias("rows_loaded"), F.min("id").alias("first_id"), F.max("id").alias("last_id")
     )
@@ -110,9 +116,10 @@ def bulk_load_csv(spark: SparkSession, source: str, table: str) -> BulkLoad:
 def bulk_load_lines(lines: DataFrame, table: str) -> BulkLoad:
     """Replace the table's rows with those of the sound transfer files. One bad line rejects its whole file.
 
+    Infinite measures are accepted, so that every export loads.
     The rejected files, each with its first bad line, replace the rows of the table `<table>_rejected`.
     """
-    with screened_lines(lines) as (good, bad):
+    with screened_lines(lines, allow_infinite=True) as (good, bad):
         rejected = save_table(rejected_csv_files(bad), f"{table.rstrip('/')}_rejected")
         names = rejected.select("source_file")
         accepted = lookup_join(good, names, names.columns, spread_by="line_no", how="left_anti")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import logging
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame
@@ -9,13 +10,13 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import pickup_month
 from cabstand.operators.cleaning import clean_trips
-from cabstand.operators.numbering import assign_trip_ids
+from cabstand.operators.numbering import assign_trip_ids, key_bitmaps
 from cabstand.operators.running import running_totals_by_key
 from cabstand.schema import RAW_NAMES, VALUE_COLUMNS
 from cabstand.sources.raw_files import delivery_months
-from cabstand.sources.tables import open_table, rows_by_date
-from cabstand.sources.trips_table import LoadCounts, add_trips, create_trips_table, last_id
-from cabstand.workspace import staged
+from cabstand.sources.tables import Table, rows_by_date
+from cabstand.sources.trips_table import LoadCounts, add_trips, create_trips_table, last_id, with_trips
+from cabstand.workspace import materialize, staged
 
 log = logging.getLogger(__name__)
 
@@ -42,20 +43,41 @@ def append_new_months(
     """Append every delivery month that the table has no record of, oldest first, and return each one's counts.
 
     A month's rows and the record of it are published together, so a restart neither skips nor repeats a month.
-    Months up to `loaded_through` count as loaded without a record. `max_months` ends the run early.
+    Months up to `loaded_through` count as loaded, in this run and all later ones. `max_months` ends the run early.
     """
-    spark = raw.sparkSession
-    recorded = create_trips_table(spark, table).notes.get("loaded_months", [])
-    waiting = [month for month in delivery_months(raw, after=loaded_through) if month.isoformat() not in recorded]
+    target = counting_as_loaded(create_trips_table(raw.sparkSession, table), loaded_through)
     appended = {}
-    for month in waiting[:max_months]:
-        target = open_table(spark, table)
-        target = target.noting(loaded_months=[*target.notes.get("loaded_months", []), month.isoformat()])
-        cleaned = clean_trips(raw.where(F.col("file_month") == month), keep=["record_no"])
-        appended[month] = add_trips(target, assign_trip_ids(cleaned, after=last_id(target)), cleaned.count())
+    for month in waiting_months(raw, target)[:max_months]:
+        target, appended[month] = with_months(target, raw, [month])
+        target = target.publish()
+        log.info("%s: %s appended, %s", target.location, month, appended[month])
     return appended
 
 
+def counting_as_loaded(table: Table, loaded_through: dt.date | None) -> Table:
+    """Publish that the table holds all deliveries through that month, unless it says so already."""
+    if loaded_through is None or loaded_through.isoformat() <= table.notes.get("loaded_through", ""):
+        return table
+    return table.noting(loaded_through=loaded_through.isoformat()).publish()
+
+
+def waiting_months(raw: DataFrame, table: Table) -> list[dt.date]:
+    """The delivery months that the table has no record of, oldest first."""
+    through = table.notes.get("loaded_through")
+    delivered = delivery_months(raw, after=through and dt.date.fromisoformat(through))
+    return [month for month in delivered if month.isoformat() not in table.notes.get("loaded_months", [])]
+
+
+def with_months(table: Table, raw: DataFrame, months: Sequence[dt.date]) -> tuple[Table, LoadCounts]:
+    """The table, not yet published, with the cleaned deliveries of these months and the record of them."""
+    cleaned = clean_trips(raw.where(F.col("file_month").isin(list(months))), keep=["record_no"])
+    recorded = table.noting(loaded_months=[*table.notes.get("loaded_months", []), *map(dt.date.isoformat, months)])
+    bitmaps = materialize(key_bitmaps(cleaned, "record_no"))
+    ready = bitmaps.agg(F.sum("rows")).first()[0] or 0
+    trips = assign_trip_ids(cleaned, after=last_id(table), bitmaps=bitmaps)
+    return with_trips(recorded, trips, ready), LoadCounts(ready, ready)
+
+
 def replace_trip_month(raw: DataFrame, table: str, month: dt.date) -> Replacement:
     """Replace the trips picked up in `month` with that month's trips from `raw`, whichever delivery they came in.
 
@@ -73,7 +95,7 @@ def replace_trip_month(raw: DataFrame, table: str, month: dt.date) -> Replacemen
     if (latest.get("fingerprint"), latest.get("edition")) == (fingerprint, target.edition):
         return Replacement(**latest["outcome"])
 
-    old = {period for period in target.periods if period and period.startswith(f"{first_day:%Y-%m}")}
+    old = {date for date in target.dates if date and date.startswith(f"{first_day:%Y-%m}")}
     outcome = Replacement(target.only(old).read().count(), ready)
     note = {"fingerprint": fingerprint, "edition": target.edition + 1, "outcome": asdict(outcome)}
     add_trips(target.without(old).noting(replacement=note), assign_trip_ids(cleaned, after=last_id(target)), ready)
@@ -86,7 +108,7 @@ def insert_missing_trips(raw: DataFrame, table: str) -> Insertion:
     target = create_trips_table(raw.sparkSession, table)
     cleaned = clean_trips(raw, keep=["record_no"])
     offered = rows_by_date(cleaned)
-    with staged(missing_trips(cleaned, target.covering(offered).read())) as missing:
+    with staged(missing_trips(cleaned, target.only(offered).read())) as missing:
         inserted = add_trips(target, assign_trip_ids(missing, after=last_id(target)), missing.count()).rows_loaded
     outcome = Insertion(sum(offered.values()) - inserted, inserted)
     log.info("%s: %s", target.location, outcome)

@@ -1,17 +1,30 @@
 """Jobs that change how trips are laid out on disk, and nothing else."""
 
-from collections import Counter
+import logging
+import math
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.functions.clock import pickup_date
 from cabstand.schema import DATE_FOLDER, TRIP_COLUMNS
-from cabstand.sources.folders import arrange_for_folders, overwriting
-from cabstand.sources.tables import open_table
-from cabstand.sources.trips_table import LoadCounts, RowCountError, add_trips
+from cabstand.sources.folders import arrange_for_folders, deal_into_files, overwriting
+from cabstand.sources.tables import Table, open_table
+from cabstand.sources.trips_table import LoadCounts, RowCountError
 from cabstand.workspace import materialize
 
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """What a compaction rewrote, and the table's live files before and after."""
+
+    rows_rewritten: int
+    files_before: int
+    files_after: int
+
 
 def partition_trips_by_date(trips: DataFrame, folder: str) -> DataFrame:
     """Replace `folder` with a plain Parquet table of one folder per pickup date, and list what each folder holds.
@@ -22,7 +35,6 @@ def partition_trips_by_date(trips: DataFrame, folder: str) -> DataFrame:
     arranged = arrange_for_folders(trips, DATE_FOLDER, pickup_date())
     overwriting(arranged, folder).format("parquet").partitionBy(DATE_FOLDER).save()
 
-    checksum = F.bit_xor(F.xxhash64(*TRIP_COLUMNS))
     written = trips.sparkSession.read.schema(arranged.schema).parquet(folder)
     listing = materialize(
         written.groupBy(DATE_FOLDER).agg(
@@ -31,20 +43,47 @@ def partition_trips_by_date(trips: DataFrame, folder: str) -> DataFrame:
             F.max("id").alias("max_id"),
             F.min("pickup_datetime").alias("first_pickup"),
             F.max("pickup_datetime").alias("last_pickup"),
-            checksum.alias("checksum"),
+            _checksum().alias("checksum"),
         )
     )
-    rows_ready, expected = trips.agg(F.count("*"), checksum).first()
-    rows_written, found = listing.agg(F.sum("trip_count"), F.bit_xor("checksum")).first()
-    LoadCounts(rows_ready, rows_written or 0).check()
-    if found != expected:
-        raise RowCountError(f"the rows in {folder} differ from those that were to be written")
+    _require_same_rows(trips, *listing.agg(F.sum("trip_count"), F.bit_xor("checksum")).first(), folder)
     return listing.drop("checksum")
 
 
-def compact_trips(spark: SparkSession, table: str, max_folders: int = 1) -> LoadCounts:
-    """Rewrite every period that appends have scattered over more than `max_folders` folders into well-sized files."""
+def compact_trips(spark: SparkSession, table: str, min_rows_per_file: int = 500_000) -> Compaction:
+    """Rewrite every date that has more files than one for each `min_rows_per_file` rows begun. No other is touched.
+
+    The new files go live only if they match the old in number of rows and in a checksum. The table keeps its notes.
+    """
     target = open_table(spark, table)
-    scattered = {period for period, folders in Counter(target.periods).items() if folders > max_folders}
+    dates = files_by_date(target).withColumn(DATE_FOLDER, F.col(DATE_FOLDER).cast("string")).collect()
+    before = sum(files for _, _, files in dates)
+    scattered = {date: rows for date, rows, files in dates if files > math.ceil(rows / min_rows_per_file)}
+    if not scattered:
+        return Compaction(0, before, before)
     trips = target.only(scattered).read()
-    return add_trips(target.without(scattered), trips, trips.count())
+    draft = target.draft(deal_into_files(trips, scattered), arranged=True)
+    written = draft.read(with_file=True)
+    rewritten, checksum, new_files = written.agg(F.count("*"), _checksum(), F.count_distinct("file")).first()
+    _require_same_rows(trips, rewritten, checksum, draft.location)
+    target.without(scattered).publish(draft)
+    outcome = Compaction(rewritten, before, new_files + sum(files for date, _, files in dates if date not in scattered))
+    log.info("%s: %s", target.location, outcome)
+    return outcome
+
+
+def files_by_date(table: Table) -> DataFrame:
+    """Each pickup date's `rows` and the number of live files, `date_files`, that hold them. No column is read."""
+    files = table.read(with_file=True).groupBy(DATE_FOLDER, "file").count()
+    return files.groupBy(DATE_FOLDER).agg(F.sum("count").alias("rows"), F.count("*").cast("int").alias("date_files"))
+
+
+def _checksum() -> Column:
+    return F.bit_xor(F.xxhash64(*TRIP_COLUMNS))
+
+
+def _require_same_rows(trips: DataFrame, rows_written: int | None, checksum: int | None, folder: str) -> None:
+    rows_ready, expected = trips.agg(F.count("*"), _checksum()).first()
+    LoadCounts(rows_ready, rows_written or 0).check()
+    if checksum != expected:
+        raise RowCountError(f"the rows in {folder} differ from those that were to be written")

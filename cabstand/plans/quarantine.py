@@ -19,21 +19,23 @@ class Screening:
     quarantined: DataFrame
 
 
-def quarantine_incomplete_trips(raw: DataFrame, passed_folder: str, quarantine_folder: str) -> Screening:
-    """Split raw trips, with all their columns, into complete and incomplete ones, replacing both folders.
-
-    Quarantined rows gain `missing_columns`, the comma-separated raw names, and `missing_count`.
-    """
+def incomplete_trips(raw: DataFrame) -> DataFrame:
+    """The raw trips that cleaning drops, with `missing_columns`, the comma-separated raw names, and `missing_count`."""
     require_trip_columns(raw)
-    complete = is_complete(raw, RAW_COLUMNS)
     gaps = {name: is_missing(raw, name) for name in RAW_COLUMNS}
-    incomplete = raw.where(~complete).withColumns(
+    return raw.where(~is_complete(raw, RAW_COLUMNS)).withColumns(
         {
             "missing_columns": F.concat_ws(",", *(F.when(gap, name) for name, gap in gaps.items())),
             "missing_count": sum(gap.cast("int") for gap in gaps.values()),
         }
     )
-    return Screening(save_parquet(raw.where(complete), passed_folder), save_parquet(incomplete, quarantine_folder))
+
+
+def quarantine_incomplete_trips(raw: DataFrame, passed_folder: str, quarantine_folder: str) -> Screening:
+    """Split raw trips, with all their columns, into complete ones and `incomplete_trips`, replacing both folders."""
+    incomplete = incomplete_trips(raw)
+    passed = save_parquet(raw.where(is_complete(raw, RAW_COLUMNS)), passed_folder)
+    return Screening(passed, save_parquet(incomplete, quarantine_folder))
 
 
 def quarantine_csv_lines(lines: DataFrame, passed_folder: str, quarantine_folder: str) -> Screening:

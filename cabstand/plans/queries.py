@@ -3,10 +3,28 @@
 The datasets are never changed: each query works on a table of its own in the shared folder and reads it back.
 """
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabstand.plans import amendments, full_loads, incremental_loads, layout, quarantine, summaries
+from cabstand.functions.clock import pickup_date
+from cabstand.functions.totals import revenue_of
+from cabstand.operators.skew import lookup_join
+from cabstand.plans import (
+    amendments,
+    full_loads,
+    history,
+    incremental_loads,
+    layout,
+    quarantine,
+    retention,
+    roll_forward,
+    summaries,
+)
+from cabstand.plans.cube import refresh_cube
+from cabstand.schema import DATE_FOLDER, TRIP_COLUMNS
 from cabstand.sources.csv_files import screened_lines
 from cabstand.sources.datasets import (
     LAST_STORED_MONTH,
@@ -16,8 +34,12 @@ from cabstand.sources.datasets import (
     stored_trips,
     stored_trips_table,
 )
-from cabstand.sources.tables import read_table, save_table
-from cabstand.workspace import new_folder
+from cabstand.sources.raw_files import delivery_months
+from cabstand.sources.tables import open_table, read_table, save_table
+from cabstand.sources.trips_table import add_trips, create_trips_table, replace_trips, restarted
+from cabstand.workspace import materialize, new_folder
+
+_SCATTERING_APPENDS = 4
 
 
 def load_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +73,7 @@ def bulk_load_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV transfer files that a bulk load refuses, each with its number of bad lines and the first of them."""
-    with screened_lines(read_dataset(spark, data_dir, "trip_csv_lines")) as (_, bad):
+    with screened_lines(read_dataset(spark, data_dir, "trip_csv_lines"), allow_infinite=True) as (_, bad):
         return save_table(full_loads.rejected_csv_files(bad), new_folder(spark, "rejected"))
 
 
@@ -75,7 +97,7 @@ def append_new_months(spark: SparkSession, data_dir: str) -> DataFrame:
     table = stored_trips_table(spark, data_dir)
     raw = raw_trips(spark, data_dir)
     incremental_loads.append_new_months(raw, table, LAST_STORED_MONTH, max_months=1)
-    incremental_loads.append_new_months(raw, table, LAST_STORED_MONTH)
+    incremental_loads.append_new_months(raw, table)
     return read_table(spark, table)
 
 
@@ -100,6 +122,72 @@ def merge_trip_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, table)
 
 
+def roll_forward_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amend the stored trips, append the deliveries after January 2025, and reconcile every date's figures."""
+    table = stored_trips_table(spark, data_dir)
+    refresh_cube(open_table(spark, table))
+    feed, raw = read_dataset(spark, data_dir, "trip_amendments"), raw_trips(spark, data_dir)
+    return roll_forward.roll_forward_trips(feed, raw, table, new_folder(spark, "quarantine"), LAST_STORED_MONTH)
+
+
+def trip_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every stored or amended trip, with the span in which it held."""
+    feed = read_dataset(spark, data_dir, "trip_amendments")
+    return history.trip_version_history(stored_trips(spark, data_dir), feed, new_folder(spark, "history"))
+
+
+def compact_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the trips in four appends and compact them; each row tells how many files now hold its date."""
+    table, trips = new_folder(spark, "trips"), stored_trips(spark, data_dir)
+    for remainder in range(_SCATTERING_APPENDS):
+        part = trips.where(F.pmod("id", F.lit(_SCATTERING_APPENDS)) == remainder)
+        add_trips(create_trips_table(spark, table), part, part.count())
+    layout.compact_trips(spark, table)
+    compacted = open_table(spark, table)
+    day = F.coalesce(F.col(DATE_FOLDER).cast("string"), F.lit(""))
+    files = layout.files_by_date(compacted).select(day.alias("day"), "date_files")
+    rows = lookup_join(compacted.read().withColumn("day", day), files, ["day"], spread_by="id")
+    return rows.select(*TRIP_COLUMNS, "date_files")
+
+
+def purge_superseded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store, reload and amend the trips, free what that superseded, and list by date what is left in storage."""
+    table = stored_trips_table(spark, data_dir)
+    replace_trips(stored_trips(spark, data_dir), table)
+    amendments.merge_trip_amendments(read_dataset(spark, data_dir, "trip_amendments"), table)
+    retention.purge_superseded(spark, table)
+    return retention.storage_listing(spark, table)
+
+
+def query_trips_by_name(spark: SparkSession, data_dir: str, name: str | None = None) -> DataFrame:
+    """What plain SQL sees under a new table's name once it is created, filled, reloaded and appended to."""
+    name, raw, stages = name or f"trips_{uuid.uuid4().hex}", raw_trips(spark, data_dir), []
+    table = create_trips_table(spark, new_folder(spark, "trips"), name=name).location
+
+    def look(stage: str) -> None:
+        figures = spark.sql("SELECT * FROM IDENTIFIER(:name)", {"name": name}).agg(
+            F.lit(stage).alias("stage"),
+            F.count("*").alias("row_count"),
+            F.min("id").alias("min_id"),
+            F.max("id").alias("max_id"),
+            F.min(pickup_date()).alias("min_date"),
+            F.max(pickup_date()).alias("max_date"),
+            revenue_of("total_amount"),
+        )
+        stages.append(materialize(figures))
+
+    look("created")
+    replace_trips(stored_trips(spark, data_dir), table)
+    look("stored")
+    months = delivery_months(raw)
+    early = [month for month in months if month.replace(day=1) <= LAST_STORED_MONTH]
+    reloaded = incremental_loads.with_months(restarted(open_table(spark, table)), raw, early)[0].publish()
+    look("reloaded")
+    incremental_loads.with_months(reloaded, raw, months[len(early) :])[0].publish()
+    look("appended")
+    return reduce(DataFrame.union, stages)
+
+
 def quarantine_incomplete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside the raw trips that cleaning drops, and list what each one lacks."""
     screening = quarantine.quarantine_incomplete_trips(

@@ -9,6 +9,7 @@ WITH split AS (
         list_transform(bare, lambda field: CASE
             WHEN regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
                 AND isfinite(TRY_CAST(field AS DOUBLE))
+                OR regexp_full_match(lower(field), '[+-]?inf(inity)?')
             THEN TRY_CAST(field AS DOUBLE) END) AS numbers
     FROM trip_csv_lines
 ), parsed AS (

@@ -8,7 +8,7 @@ from cabstand.functions.bins import Bins, bin_range
 from cabstand.functions.clock import pickup_date, pickup_hour
 from cabstand.operators.filters import DEFAULT_FILTER, TripFilter, filter_not_null, filter_pickup_dates, scatter_trips
 from cabstand.operators.ordering import lowest_rows, order_by_key
-from cabstand.schema import TRIP_COLUMNS
+from cabstand.schema import DATE_FOLDER, TRIP_COLUMNS
 
 HISTOGRAM_BINS = 30
 SCATTER_POINTS = 5000
@@ -16,7 +16,9 @@ PREVIEW_ROWS = 20
 
 
 def pickup_date_bounds(trips: DataFrame) -> DataFrame:
-    """One row with the first and last pickup date, both null without pickups."""
+    """One row with the first and last pickup date, both null without pickups. Date folders need not be read for it."""
+    if DATE_FOLDER in trips.columns:
+        return trips.agg(F.min(DATE_FOLDER).alias("min_date"), F.max(DATE_FOLDER).alias("max_date"))
     return trips.agg(
         pickup_date(F.min("pickup_datetime")).alias("min_date"),
         pickup_date(F.max("pickup_datetime")).alias("max_date"),

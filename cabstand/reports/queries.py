@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabstand.reports import estimates, fares, panels, report, requests, traffic, trends, zones
 from cabstand.sources.datasets import WINTER_FILTER, raw_trips, read_dataset, stored_trips
+from cabstand.sources.tables import save_table
 from cabstand.workspace import new_folder
 
 
@@ -17,6 +18,18 @@ def trip_report_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.trip_report(stored_trips(spark, data_dir), WINTER_FILTER).as_one_table()
 
 
+def report_from_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the report cube, and answer four panels for 10 November 2024 through 24 January 2025 from it alone."""
+    cube = save_table(report.trip_cells(stored_trips(spark, data_dir)), new_folder(spark, "cube"))
+    return report.report_from_cube(cube, WINTER_FILTER).as_one_table()
+
+
+def report_date_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every report request, the dates that the table holds within and around its selection."""
+    asked = read_dataset(spark, data_dir, "filter_requests")
+    return requests.report_date_coverage(stored_trips(spark, data_dir), asked)
+
+
 def pickup_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last pickup date."""
     return panels.pickup_date_bounds(stored_trips(spark, data_dir))

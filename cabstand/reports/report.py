@@ -1,11 +1,11 @@
 """The whole trip report under one filter, with the panels sharing their scans."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.functions import totals
@@ -35,10 +35,13 @@ _ITEM_AND_FIGURE = {
 class TripReport:
     """A report's results.
 
-    `overview` is always one row: the first and last pickup date among the matching trips, and the headline figures.
-    `panels` holds kpi, hour, day, passengers, distance, scatter and preview, or nothing if no trip matches.
+    `dates` is one row: the first and last pickup date of all trips, unfiltered, and the two dates selected.
+    `overview` is one row: the first and last pickup date among the matching trips, and the headline figures.
+    `panels` holds kpi, hour, day and passengers, and in a full report distance, scatter and preview; it is empty if no
+    trip matches.
     """
 
+    dates: DataFrame
     overview: DataFrame
     panels: Mapping[str, DataFrame]
 
@@ -52,11 +55,11 @@ class TripReport:
         headline = [F.col(name).cast("double") for name in self.overview.drop("min_date", "max_date").columns]
         kpis = self.overview.select(*headline).unpivot([], None, "item", "figure")
         parts = [kpis.select(F.lit("kpi").alias("panel"), "*").where(F.lit(self.has_data))]
-        if self.has_data:
-            parts += [
-                self.panels[name].select(F.lit(name), F.col(item).cast("string"), F.col(figure).cast("double"))
-                for name, (item, figure) in _ITEM_AND_FIGURE.items()
-            ]
+        parts += [
+            self.panels[name].select(F.lit(name), F.col(item).cast("string"), F.col(figure).cast("double"))
+            for name, (item, figure) in _ITEM_AND_FIGURE.items()
+            if name in self.panels
+        ]
         return reduce(DataFrame.union, parts)
 
 
@@ -64,35 +67,59 @@ def trip_report(trips: DataFrame, chosen: TripFilter = DEFAULT_FILTER) -> TripRe
     """Build the report.
 
     One scan, made at once, summarises the trips by date, hour and passenger count. That summary answers four panels
-    and gives the histogram its range. The histogram, scatter and preview read the trips when they are used.
+    and gives the histogram its range. The histogram, scatter, preview and `dates` read the trips when they are used.
     """
     capped = F.when(chosen.in_histogram(), F.col("trip_distance"))
-    cells = materialize(
-        filter_pickup_dates(trips, chosen)
-        .groupBy(pickup_date().alias("trip_date"), pickup_hour().alias("pickup_hour"), "passenger_count")
-        .agg(*totals.parts(), F.min(capped).alias("shortest"), F.max(capped).alias("longest"))
-    )
-    bounds = [F.min("trip_date").alias("min_date"), F.max("trip_date").alias("max_date")]
-    overview = cells.agg(*bounds, *totals.merged_parts()).select("min_date", "max_date", *totals.headline_figures())
+    extremes = [F.min(capped).alias("shortest"), F.max(capped).alias("longest")]
+    cells = materialize(trip_cells(filter_pickup_dates(trips, chosen), *extremes))
+    dates, overview = _with_selection(panels.pickup_date_bounds(trips), chosen), _overview(cells)
 
     has_data, span = cells.agg(F.count("*") > 0, bin_range(F.min("shortest"), F.max("longest"))).first()
     if not has_data:
         log.warning(NO_DATA)
-        return TripReport(overview, {})
+        return TripReport(dates, overview, {})
     known_span = F.struct(F.lit(span.lo).alias("lo"), F.lit(span.hi).alias("hi"))
-    distances = panels.distance_values(trips, chosen)
-    return TripReport(
-        overview,
-        {
-            "kpi": overview.drop("min_date", "max_date"),
-            "hour": _trips_per(cells, "pickup_hour"),
-            "day": _trips_per(cells, "trip_date"),
-            "passengers": _trips_per(cells, "passenger_count"),
-            "distance": panels.count_into_bins(distances, known_span, panels.HISTOGRAM_BINS),
-            "scatter": panels.fare_distance_sample(trips, chosen),
-            "preview": panels.trip_preview(trips, chosen),
-        },
-    )
+    from_trips = {
+        "distance": panels.count_into_bins(panels.distance_values(trips, chosen), known_span, panels.HISTOGRAM_BINS),
+        "scatter": panels.fare_distance_sample(trips, chosen),
+        "preview": panels.trip_preview(trips, chosen),
+    }
+    return TripReport(dates, overview, _summary_panels(cells, overview) | from_trips)
+
+
+def trip_cells(trips: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The report cube: the parts of the headline figures per pickup date, pickup hour and passenger count."""
+    grain = [pickup_date().alias("trip_date"), pickup_hour().alias("pickup_hour"), "passenger_count"]
+    return trips.groupBy(*grain, *by).agg(*totals.parts(), *extra)
+
+
+def report_from_cube(cube: DataFrame, chosen: TripFilter = DEFAULT_FILTER) -> TripReport:
+    """The kpi, hour, day and passengers panels of `trip_report` from stored `trip_cells`, without reading a trip."""
+    day = F.col("trip_date")
+    cells = cube.where(day.between(chosen.start_date, chosen.end_date) if chosen.has_dates else day.isNotNull())
+    dates, overview = _with_selection(cube.agg(*_bounds()), chosen), _overview(cells)
+    if cells.isEmpty():
+        log.warning(NO_DATA)
+        return TripReport(dates, overview, {})
+    return TripReport(dates, overview, _summary_panels(cells, overview))
+
+
+def _bounds() -> list[Column]:
+    return [F.min("trip_date").alias("min_date"), F.max("trip_date").alias("max_date")]
+
+
+def _with_selection(bounds: DataFrame, chosen: TripFilter) -> DataFrame:
+    ends = map(F.lit, (chosen.start_date, chosen.end_date)) if chosen.has_dates else map(F.col, bounds.columns)
+    return bounds.withColumns(dict(zip(("selected_start", "selected_end"), ends)))
+
+
+def _overview(cells: DataFrame) -> DataFrame:
+    return cells.agg(*_bounds(), *totals.merged_parts()).select("min_date", "max_date", *totals.headline_figures())
+
+
+def _summary_panels(cells: DataFrame, overview: DataFrame) -> dict[str, DataFrame]:
+    charts = {name: _trips_per(cells, _ITEM_AND_FIGURE[name][0]) for name in ("hour", "day", "passengers")}
+    return {"kpi": overview.drop("min_date", "max_date"), **charts}
 
 
 def _trips_per(cells: DataFrame, key: str) -> DataFrame:

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from cabstand.functions import totals
 from cabstand.functions.bins import Bins, bin_range
-from cabstand.functions.clock import pickup_date, pickup_hour
+from cabstand.functions.clock import pickup_date, pickup_hour, trip_date
 from cabstand.functions.numbers import is_finite
 from cabstand.operators.date_ranges import RANGE, enclosing_periods, summarise_ranges, tiling_periods, with_range
 from cabstand.operators.filters import MAX_DISTANCE, filter_pickup_dates
 from cabstand.operators.ordering import first_per_group
 from cabstand.operators.quantiles import rank_values
 from cabstand.operators.sketches import in_lanes
-from cabstand.operators.skew import lookup_join, shuffle_partitions
+from cabstand.operators.skew import Lookup, lookup_join, shuffle_partitions
 from cabstand.reports.panels import HISTOGRAM_BINS, PREVIEW_ROWS
 from cabstand.reports.trends import daily_parts
 from cabstand.schema import TRIP_COLUMNS
@@ -41,6 +41,45 @@ def request_kpis(trips: DataFrame, requests: DataFrame) -> DataFrame:
     return answered.select("request_id", F.col("total_trips").isNotNull().alias("has_data"), *map(_or_zero, figures))
 
 
+def report_date_coverage(trips: DataFrame, requests: DataFrame) -> DataFrame:
+    """For each request: the table's first and last date, the dates selected, and where the trips are.
+
+    `days_with_trips` counts the selected dates that have any; `date_before` and `date_after` are the nearest such dates
+    outside the selection. Trip dates and selected dates are merged into one calendar, which a single window walks.
+    """
+    days = materialize(trips.select(trip_date(trips).alias("day")).dropna().distinct())
+    bounds = days.agg(F.min("day").cast("string"), F.max("day").cast("string")).first()
+    first, last = (F.lit(bound).cast("date") for bound in bounds)
+    is_open = F.col("start_date").isNull() | F.col("end_date").isNull()
+    selected = requests.select(
+        "request_id",
+        first.alias("min_date"),
+        last.alias("max_date"),
+        F.when(is_open, first).otherwise(F.col("start_date")).alias("selected_start"),
+        F.when(is_open, last).otherwise(F.col("end_date")).alias("selected_end"),
+    )
+    ends = selected.select(F.explode(F.array("selected_start", "selected_end")).alias("day"))
+    calendar = days.withColumn("trip_day", F.col("day")).unionByName(ends, allowMissingColumns=True)
+    calendar = calendar.groupBy("day").agg(F.max("trip_day").alias("trip_day"))
+    earlier, later = (Window.orderBy(way("day")).rowsBetween(Window.unboundedPreceding, -1) for way in (F.asc, F.desc))
+    neighbours = Lookup.of(
+        calendar.select(
+            "day",
+            F.count("trip_day").over(earlier).alias("days_before"),
+            F.max("trip_day").over(earlier).alias("date_before"),
+            F.count("trip_day").over(Window.orderBy("day")).alias("days_through"),
+            F.min("trip_day").over(later).alias("date_after"),
+        )
+    )
+    answered = selected
+    facts_by_end = {"selected_start": ["days_before", "date_before"], "selected_end": ["days_through", "date_after"]}
+    for end, facts in facts_by_end.items():
+        side = neighbours.select(F.col("day").alias(end), *facts)
+        answered = side.attach(answered, [end], spread_by="request_id", how="left")
+    days_with_trips = F.greatest(F.col("days_through") - F.col("days_before"), F.lit(0)).alias("days_with_trips")
+    return answered.select(*selected.columns, days_with_trips, "date_before", "date_after")
+
+
 def request_chart_counts(trips: DataFrame, requests: DataFrame) -> DataFrame:
     """Each request's 'hour', 'day' and 'passengers' charts, as rows of `panel`, `item` and `trip_count`."""
     cells = (

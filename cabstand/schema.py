@@ -29,6 +29,5 @@ RECORD_NO = T.StructField("record_no", T.LongType())
 LINE_NO = T.StructField("line_no", T.LongType())
 SOURCE_FILE = T.StructField("source_file", T.StringType())
 
-# Folder columns: a date in a plain table by date; in the trips table, a date or a month written as text.
+# The folder column of trips that are stored by pickup date.
 DATE_FOLDER = "pickup_date"
-PERIOD_FOLDER = "pickup_period"

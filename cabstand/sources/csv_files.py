@@ -56,7 +56,7 @@ def numbered_lines(spark: SparkSession, source: str) -> Iterator[DataFrame]:
         yield placed.select((F.col("position") + F.col("shift")).alias("line_no"), "source_file", "line_text")
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, allow_infinite: bool = False) -> DataFrame:
     """Read every line into `line_no`, `source_file`, the six typed values, `reason` and `line_text`.
 
     `reason` is null for a good line. Otherwise it is 'field_count' if the line does not hold exactly five commas, or
@@ -64,7 +64,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
     fields = lines.withColumn("fields", F.split("line_text", ",", len(TRIP_VALUES) + 1))
     texts = {name: F.get("fields", position) for position, name in enumerate(VALUE_COLUMNS)}
-    typed = fields.withColumns({field.name: read_field(texts[field.name], field.dataType) for field in TRIP_VALUES})
+    typed = fields.withColumns({f.name: read_field(texts[f.name], f.dataType, allow_infinite) for f in TRIP_VALUES})
     reason = F.when(F.size("fields") != len(TRIP_VALUES), WRONG_FIELD_COUNT)
     for name, text in texts.items():
         reason = reason.when(F.col(name).isNull() & (text != ""), name)
@@ -78,9 +78,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def screened_lines(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+def screened_lines(lines: DataFrame, allow_infinite: bool = False) -> Iterator[tuple[DataFrame, DataFrame]]:
     """Parse each line once, and give the good lines as typed rows and the bad ones unchanged with their reason."""
-    with staged(parse_lines(lines)) as parsed:
+    with staged(parse_lines(lines, allow_infinite)) as parsed:
         good = parsed.where(F.col("reason").isNull()).select("line_no", "source_file", *VALUE_COLUMNS)
         bad = parsed.where(F.col("reason").isNotNull()).select("line_no", "source_file", "line_text", "reason")
         yield good, bad

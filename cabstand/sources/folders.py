@@ -1,15 +1,23 @@
 """Writing plain folders of files."""
 
+import math
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstand.filesystem import list_names, locate
+from cabstand.functions.numbers import constant
 from cabstand.schema import DATE_FOLDER
 
 # How the entries that a finished or interrupted Spark write leaves in a folder begin.
 _OUTPUT_PREFIXES = ("part-", ".part-", "_SUCCESS", "._SUCCESS", "_temporary", f"{DATE_FOLDER}=")
 
+# About 100 MB of Parquet.
+ROWS_PER_FILE = 5_000_000
+FILE_KEY = (DATE_FOLDER, "_file")
+
 _RUN_BITS = 16
 _SALTS = 16
 
@@ -44,5 +52,16 @@ def arrange_for_folders(rows: DataFrame, name: str, folder: Column) -> DataFrame
     return salted.hint("rebalance", name, "_salt").drop("_salt").sortWithinPartitions(name, first.name)
 
 
+def deal_into_files(trips: DataFrame, rows_per_date: Mapping[str | None, int]) -> DataFrame:
+    """Shuffle trips by `FILE_KEY`, so that each date gets no more files than its number of rows needs.
+
+    Unlike after rebalancing, rows with equal date and id are certain to meet, so a window over them costs no shuffle.
+    """
+    files = {day or "": math.ceil(rows / ROWS_PER_FILE) for day, rows in rows_per_date.items() if rows > ROWS_PER_FILE}
+    date = F.coalesce(F.col(DATE_FOLDER).cast("string"), F.lit(""))
+    count = F.coalesce(F.try_element_at(constant(files, "map<string,int>"), date), F.lit(1))
+    return trips.withColumn("_file", F.pmod(F.hash(F.shiftright("id", _RUN_BITS)), count)).repartition(*FILE_KEY)
+
+
 def _without_scheme(uri: str) -> str:
     return "/" + uri.partition(":")[2].lstrip("/")

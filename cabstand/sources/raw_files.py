@@ -6,15 +6,26 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabstand.operators.cleaning import is_complete, require_trip_columns
+from cabstand.filesystem import is_file
+from cabstand.operators.cleaning import require_trip_columns
 from cabstand.operators.skew import lookup_join
 from cabstand.schema import RAW_COLUMNS
+from cabstand.sources.absent_columns import is_marked, with_markers
+
+FILE_PATH = "_file"
 
 _ROW_INDEX_BITS = 36
 
 
 def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
-    """Read a Parquet file, folder or glob with its own schema, and fail if a trip column is missing.
+    """Read a Parquet file, folder or glob as `read_with_lineage` does, and fail if any file lacks a trip column."""
+    raw = read_with_lineage(spark, source)
+    require_columns_in_every_file(raw, source)
+    return raw.drop(FILE_PATH)
+
+
+def read_with_lineage(spark: SparkSession, source: str) -> DataFrame:
+    """Read raw trips with the schema of one of their files, which must have the trip columns, plus `FILE_PATH`.
 
     Files that do not say where each row came from get that from the scan: `source_file` is the file's name,
     `file_month` the yyyy-MM in that name, and `record_no` the load order, by file path and then by row.
@@ -23,6 +34,7 @@ def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
     require_trip_columns(raw, source)
     file_name = F.col("_metadata.file_name")
     lineage = {
+        FILE_PATH: F.col("_metadata.file_path"),
         "source_file": file_name,
         "file_month": F.regexp_extract(file_name, r"(?<![0-9a-f])\d{4}-\d\d(?![0-9a-f])", 0).try_cast("date"),
     }
@@ -30,21 +42,15 @@ def read_raw_trips(spark: SparkSession, source: str) -> DataFrame:
     return raw if "record_no" in raw.columns else _with_record_no(raw)
 
 
-def count_ready_rows(spark: SparkSession, source: str) -> int:
-    """Count the complete trips in `source`, and fail if any single file lacks a trip column.
-
-    Spark takes a folder's schema from one file and reads a column that another lacks as nulls, which cleaning would
-    drop without a word. So the schema of every file without a complete trip is checked on its own.
-    """
-    raw = spark.read.parquet(source)
-    require_trip_columns(raw, source)
-    files = raw.groupBy(F.col("_metadata.file_path").alias("file")).agg(
-        F.count_if(is_complete(raw, RAW_COLUMNS)).alias("ready")
-    )
-    ready, barren = files.agg(F.sum("ready"), F.collect_list(F.when(F.col("ready") == 0, F.col("file")))).first()
-    for file in map(unquote, barren):
-        require_trip_columns(spark.read.parquet(file), file)
-    return ready or 0
+def require_columns_in_every_file(raw: DataFrame, source: str) -> None:
+    """Fail if any file of `source` lacks a trip column. The executors search; only a file that they name is opened."""
+    spark = raw.sparkSession
+    if is_file(spark, source):
+        return
+    marked = spark.read.schema(with_markers(raw.schema, RAW_COLUMNS)).parquet(source)
+    suspects = marked.where(is_marked(raw.schema, RAW_COLUMNS)).select("_metadata.file_path").distinct()
+    for (file,) in suspects.toLocalIterator():
+        require_trip_columns(spark.read.parquet(unquote(file)), unquote(file))
 
 
 def delivery_months(deliveries: DataFrame, after: dt.date | None = None) -> list[dt.date]:
@@ -59,8 +65,8 @@ def delivery_months(deliveries: DataFrame, after: dt.date | None = None) -> list
 
 
 def _with_record_no(raw: DataFrame) -> DataFrame:
-    placed = raw.withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    file_no = F.row_number().over(Window.orderBy("_file")).cast("long") - 1
-    files = placed.select("_file").distinct().withColumn("_file_no", file_no)
+    placed = raw.withColumn("_row", F.col("_metadata.row_index"))
+    file_no = F.row_number().over(Window.orderBy(FILE_PATH)).cast("long") - 1
+    files = placed.select(FILE_PATH).distinct().withColumn("_file_no", file_no)
     record_no = F.shiftleft("_file_no", _ROW_INDEX_BITS) + F.col("_row") + 1
-    return lookup_join(placed, files, ["_file"], spread_by="_row").select(record_no.alias("record_no"), *raw.columns)
+    return lookup_join(placed, files, [FILE_PATH], spread_by="_row").select(record_no.alias("record_no"), *raw.columns)

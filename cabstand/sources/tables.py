@@ -2,14 +2,13 @@
 
 Spark's overwrite deletes the old rows before the new ones exist, and its append can stop half-way. So a change is
 first written to a folder of its own, where nobody reads it. Publishing then adds one small JSON file that lists the
-live folders, together with the job's notes, such as which months are loaded. Readers follow the newest such file.
+live folders, together with the job's notes, such as which months are loaded. Readers follow the newest such file, and
+a table that has a name also gets a view of that name in Spark's catalog.
 
     <table>/_published/0000000007.json
-    <table>/write=<random>/pickup_period=2025-01-31/part-*.parquet
+    <table>/write=<random>/pickup_date=2025-01-31/part-*.parquet
 
-A large write of trips gets a folder per pickup date. A small one, such as a stream's batch, gets a folder per month,
-since folders per date would hold only crumbs. A table takes one writer at a time; a writer that finds it was
-overtaken fails without changing anything.
+A table takes one writer at a time; a writer that finds it was overtaken fails without changing anything.
 """
 
 from __future__ import annotations
@@ -25,18 +24,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cabstand.filesystem import create_file, list_names, read_text
-from cabstand.functions.clock import pickup_date
-from cabstand.schema import PERIOD_FOLDER
+from cabstand.functions.clock import pickup_date, trip_date
+from cabstand.schema import DATE_FOLDER
+from cabstand.sources import views
 from cabstand.sources.folders import arrange_for_folders
+from cabstand.workspace import runs_on_one_machine
 
-# About a gigabyte of Parquet.
-MIN_ROWS_FOR_DATE_FOLDERS = 50_000_000
+WRITE_PREFIX = "write="
 
 _PUBLISHED = "_published"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
-# A pickup date as yyyy-MM-dd, a month as yyyy-MM, or None for trips without a pickup.
-Period = str | None
+# A pickup date as yyyy-MM-dd, or None for trips without a pickup.
+Date = str | None
+
+_own_writes: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -47,84 +49,108 @@ class Table:
     location: str
     schema: T.StructType
     by_pickup: bool
+    name: str | None = None
     edition: int = 0
     folders: tuple[str, ...] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
-    def periods(self) -> list[Period]:
-        """The period of every folder, repeated where it has several."""
-        return [_period_of(folder) for folder in self.folders]
-
-    def read(self) -> DataFrame:
-        """All rows. A table stored by pickup adds the folder column, on which filters skip whole folders."""
-        extra = [T.StructField(PERIOD_FOLDER, T.StringType())] if self.by_pickup else []
-        schema = T.StructType([*self.schema, *extra])
-        if not self.folders:
-            return self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-        reader = self.spark.read.schema(schema).option("basePath", self.location)
-        return reader.parquet(*(f"{self.location}/{folder}" for folder in self.folders)).select(*schema.names)
-
-    def only(self, periods: Collection[Period]) -> Table:
-        """The folders of exactly these periods."""
-        return replace(self, folders=tuple(folder for folder in self.folders if _period_of(folder) in periods))
-
-    def without(self, periods: Collection[Period]) -> Table:
-        """The folders of all other periods."""
-        return self.only(set(self.periods).difference(periods))
-
-    def covering(self, dates: Collection[str]) -> Table:
-        """The folders that can hold a trip picked up on one of these dates."""
-        return self.only({*dates, *(date.rpartition("-")[0] for date in dates)})
+    def dates(self) -> list[Date]:
+        """The date of every folder, repeated where it has several."""
+        return [_date_of(folder) for folder in self.folders]
+
+    def read(self, with_file: bool = False) -> DataFrame:
+        """All rows, and if asked the `file` that holds each.
+
+        A table stored by pickup adds the folder column, on which filters skip whole folders.
+        """
+        schema = T.StructType([*self.schema, *[T.StructField(DATE_FOLDER, T.DateType())] * self.by_pickup])
+        if self.folders:
+            reader = self.spark.read.schema(schema).option("basePath", self.location)
+            rows = reader.parquet(*(f"{self.location}/{folder}" for folder in self.folders))
+            file = F.col("_metadata.file_path")
+        else:
+            rows = self.spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+            file = F.lit("")
+        return rows.select(*schema.names, *[file.alias("file")] * with_file)
+
+    def only(self, dates: Collection[Date]) -> Table:
+        """The folders of exactly these dates."""
+        return replace(self, folders=tuple(folder for folder in self.folders if _date_of(folder) in dates))
+
+    def without(self, dates: Collection[Date]) -> Table:
+        """The folders of all other dates."""
+        return self.only(set(self.dates).difference(dates))
+
+    def apart_from(self, folders: Collection[str]) -> Table:
+        """The folders that are not among these."""
+        return replace(self, folders=tuple(sorted(set(self.folders).difference(folders))))
 
     def emptied(self) -> Table:
         """The table without its rows."""
         return replace(self, folders=())
 
+    def including(self, *drafts: Table) -> Table:
+        """The table with the rows of `drafts` added."""
+        return replace(self, folders=self.folders + tuple(folder for draft in drafts for folder in draft.folders))
+
     def noting(self, **notes: Any) -> Table:
         """The table with further notes, which must be JSON values."""
         return replace(self, notes={**self.notes, **notes})
 
-    def draft(self, rows: DataFrame, expected_rows: int = 0) -> Table:
-        """Write `rows` in the table's columns and types to a new folder, and return a table of only those rows."""
-        name = f"write=w{uuid.uuid4().hex}"
+    def draft(self, rows: DataFrame, arranged: bool = False) -> Table:
+        """Write `rows` in the table's columns and types to a new folder, and return a table of only those rows.
+
+        Rows that are already `arranged` by `deal_into_files` are not shuffled again.
+        """
+        name = f"{WRITE_PREFIX}w{uuid.uuid4().hex}"
         path = f"{self.location}/{name}"
+        _own_writes.add(path)
         rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
         if not self.by_pickup:
             rows.write.parquet(path)
             return replace(self, folders=(name,))
-        date = pickup_date().cast("string")
-        period = date if expected_rows >= MIN_ROWS_FOR_DATE_FOLDERS else F.left(date, F.length(date) - 3)
-        arrange_for_folders(rows, PERIOD_FOLDER, period).write.partitionBy(PERIOD_FOLDER).parquet(path)
-        written = [entry for entry in list_names(self.spark, path) if entry.startswith(PERIOD_FOLDER)]
+        if arranged:
+            rows = rows.withColumn(DATE_FOLDER, pickup_date()).sortWithinPartitions(DATE_FOLDER, rows.columns[0])
+        else:
+            rows = arrange_for_folders(rows, DATE_FOLDER, pickup_date())
+        rows.write.partitionBy(DATE_FOLDER).parquet(path)
+        written = [entry for entry in list_names(self.spark, path) if entry.startswith(DATE_FOLDER)]
         return replace(self, folders=tuple(f"{name}/{entry}" for entry in written))
 
     def publish(self, *drafts: Table) -> Table:
         """Make this copy's rows and notes, and the rows of `drafts`, the table that everyone reads."""
-        folders = self.folders + tuple(folder for draft in drafts for folder in draft.folders)
-        record = dict(schema=self.schema.jsonValue(), by_pickup=self.by_pickup, folders=folders, notes=self.notes)
-        file = f"{self.location}/{_PUBLISHED}/{self.edition + 1:010d}.json"
-        create_file(self.spark, file, json.dumps(record).encode())
-        return replace(self, edition=self.edition + 1, folders=folders)
+        new = replace(self.including(*drafts), edition=self.edition + 1)
+        record = {part: getattr(new, part) for part in ("by_pickup", "name", "folders", "notes")}
+        content = json.dumps({"schema": new.schema.jsonValue(), **record}).encode()
+        create_file(self.spark, f"{self.location}/{_PUBLISHED}/{new.edition:010d}.json", content)
+        return new.shown_by_name()
 
     def overwrite(self, rows: DataFrame) -> Table:
         """Publish `rows`, which may be computed from this very table, as its only rows."""
         return self.emptied().publish(self.draft(rows))
 
+    def shown_by_name(self) -> Table:
+        """Point the table's name, if it has one, at these rows."""
+        if self.name:
+            views.point_view(self.spark, self.name, self.location, self.schema, self.folders)
+        return self
+
 
 def find_table(spark: SparkSession, table: str) -> Table | None:
     """The newest edition of a table, if there is one. `table` is a path, or a name in the session's warehouse."""
     location = _location(spark, table)
-    editions = _editions(spark, location)
+    editions = edition_files(spark, location)
     if not editions:
         return None
-    record = json.loads(read_text(spark, f"{location}/{_PUBLISHED}/{editions[-1]}"))
+    record = json.loads(read_text(spark, editions[-1]))
     return Table(
         spark,
         location,
         T.StructType.fromJson(record["schema"]),
         record["by_pickup"],
-        int(editions[-1].removesuffix(".json")),
+        record["name"],
+        int(editions[-1].rpartition("/")[2].removesuffix(".json")),
         tuple(record["folders"]),
         record["notes"],
     )
@@ -138,15 +164,25 @@ def open_table(spark: SparkSession, table: str) -> Table:
     return found
 
 
-def create_table(spark: SparkSession, table: str, schema: T.StructType, by_pickup: bool = False) -> Table:
-    """Create an empty table. An existing one keeps its definition and its rows."""
+def create_table(
+    spark: SparkSession, table: str, schema: T.StructType, by_pickup: bool = False, name: str | None = None
+) -> Table:
+    """Create an empty table. An existing one keeps its definition and its rows, and its name is brought up to date.
+
+    A table that is given by its path enters the catalog only if it is given a `name` too.
+    """
     found = find_table(spark, table)
     if found:
-        return found
+        return found.shown_by_name()
     location = _location(spark, table)
+    if "/" not in table:
+        name = table
+        if location.startswith("file:") and not runs_on_one_machine(spark):
+            raise RuntimeError("set spark.sql.warehouse.dir to a folder that all executors share, or give a path")
     if set(list_names(spark, location)) - {_PUBLISHED}:
         raise FileExistsError(f"{location} already holds something other than a table")
-    return Table(spark, location, schema.toNullable(), by_pickup).publish()
+    name = name and views.free_name(spark, name, location)
+    return Table(spark, location, schema.toNullable(), by_pickup, name).publish()
 
 
 def save_table(rows: DataFrame, table: str) -> DataFrame:
@@ -160,28 +196,26 @@ def read_table(spark: SparkSession, table: str) -> DataFrame:
     return found.read().select(*found.schema.names)
 
 
-def obsolete_paths(spark: SparkSession, table: str) -> list[str]:
-    """Earlier editions, and writes that were superseded or never published. Safe to delete while no job is running."""
-    newest = open_table(spark, table)
-    live = {folder.partition("/")[0] for folder in newest.folders}
-    writes = [name for name in list_names(spark, newest.location) if name.startswith("write=") and name not in live]
-    editions = [f"{_PUBLISHED}/{name}" for name in _editions(spark, newest.location)[:-1]]
-    return [f"{newest.location}/{name}" for name in writes + editions]
+def rows_by_date(trips: DataFrame) -> dict[Date, int]:
+    """The number of trips on each pickup date."""
+    counts = trips.groupBy(trip_date(trips).alias("day")).count()
+    return dict(counts.select(F.col("day").cast("string"), "count").collect())
 
 
-def rows_by_date(trips: DataFrame) -> dict[str, int]:
-    """The number of cleaned trips on each pickup date, written as yyyy-MM-dd."""
-    counts = trips.groupBy(pickup_date().alias("day")).count()
-    return dict(counts.select(F.col("day").cast("string"), "count").collect())
+def edition_files(spark: SparkSession, location: str) -> list[str]:
+    """The paths of a table's published records, oldest first."""
+    folder = f"{location}/{_PUBLISHED}"
+    return [f"{folder}/{name}" for name in list_names(spark, folder) if name.endswith(".json")]
 
 
-def _editions(spark: SparkSession, location: str) -> list[str]:
-    return [name for name in list_names(spark, f"{location}/{_PUBLISHED}") if name.endswith(".json")]
+def written_by_this_process(write: str) -> bool:
+    """Whether `Table.draft` made this folder since the library was imported."""
+    return write in _own_writes
 
 
-def _period_of(folder: str) -> Period:
-    period = folder.rpartition("=")[2]
-    return None if period == _NULL_FOLDER else period
+def _date_of(folder: str) -> Date:
+    date = folder.rpartition("=")[2]
+    return None if date == _NULL_FOLDER else date
 
 
 def _location(spark: SparkSession, table: str) -> str:

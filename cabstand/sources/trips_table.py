@@ -32,9 +32,11 @@ class LoadCounts:
             raise RowCountError(f"{self.rows_ready:,} rows were ready but {self.rows_loaded:,} were written")
 
 
-def create_trips_table(spark: SparkSession, table: str, lineage: Sequence[T.StructField] = ()) -> Table:
+def create_trips_table(
+    spark: SparkSession, table: str, lineage: Sequence[T.StructField] = (), name: str | None = None
+) -> Table:
     """Create the trips table, with any `lineage` columns after the usual seven. An existing table is left alone."""
-    return create_table(spark, table, T.StructType([*TRIPS, *lineage]), by_pickup=True)
+    return create_table(spark, table, T.StructType([*TRIPS, *lineage]), by_pickup=True, name=name)
 
 
 def scan_trips(spark: SparkSession, table: str) -> DataFrame:
@@ -55,19 +57,24 @@ def restarted(table: Table) -> Table:
     return replace(table.emptied(), notes={})
 
 
-def add_trips(table: Table, trips: DataFrame, rows_ready: int) -> LoadCounts:
-    """Publish `table` together with numbered `trips`, provided that the written files hold `rows_ready` rows.
+def with_trips(table: Table, trips: DataFrame, rows_ready: int, arranged: bool = False) -> Table:
+    """The table, not yet published, with numbered `trips` added. It fails unless their files hold `rows_ready` rows.
 
     A lineage column that the table has and the trips lack is left null.
     """
     untraced = set(table.schema.names) - {*TRIP_COLUMNS, *trips.columns}
-    draft = table.draft(trips.withColumns(dict.fromkeys(untraced, F.lit(None))), rows_ready)
+    draft = table.draft(trips.withColumns(dict.fromkeys(untraced, F.lit(None))), arranged)
     rows_loaded, greatest = draft.read().agg(F.count("*"), F.max("id")).first()
-    counts = LoadCounts(rows_ready, rows_loaded)
-    counts.check()
+    LoadCounts(rows_ready, rows_loaded).check()
     if greatest is not None:
         table = table.noting(last_id=max(greatest, table.notes.get("last_id", greatest)))
-    table.publish(draft)
+    return table.including(draft)
+
+
+def add_trips(table: Table, trips: DataFrame, rows_ready: int) -> LoadCounts:
+    """Publish `with_trips`, which has found all `rows_ready` rows in the written files."""
+    with_trips(table, trips, rows_ready).publish()
+    counts = LoadCounts(rows_ready, rows_ready)
     log.info("%s: %s", table.location, counts)
     return counts
 

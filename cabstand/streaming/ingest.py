@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from cabstand.functions.numbers import round_numeric, zero_if_null
-from cabstand.functions.totals import steady_sum
+from cabstand.functions.totals import revenue_of
 from cabstand.operators.cleaning import clean_trips, is_complete, select_trip_columns
 from cabstand.operators.numbering import assign_trip_ids
-from cabstand.operators.skew import fits_broadcast
-from cabstand.plans.amendments import apply_amendments, deciding_amendments
+from cabstand.operators.skew import fits_broadcast, lookup_join
+from cabstand.plans.amendments import deciding_amendments, with_amendments
 from cabstand.schema import LINE_NO, RAW_COLUMNS, RECORD_NO, SOURCE_FILE, TRIP_VALUES, VALUE_COLUMNS
 from cabstand.sources.csv_files import screened_lines
 from cabstand.sources.tables import Table, create_table, open_table, rows_by_date
@@ -69,13 +68,12 @@ def stream_dedupe_trips(raw: DataFrame, table: str, run: StreamRun) -> Streaming
 
     def publish(batch: Batch, target: Table) -> None:
         offered = rows_by_date(batch.rows)
-        size = sum(offered.values())
-        seen = target.covering(offered).read().select(*VALUE_COLUMNS, F.lit(True).alias("seen"))
-        if fits_broadcast(size, len(VALUE_COLUMNS)):
+        seen = target.only(offered).read().select(*VALUE_COLUMNS, F.lit(True).alias("seen"))
+        if fits_broadcast(sum(offered.values()), len(VALUE_COLUMNS)):
             # A small batch picks out its own earlier copies, so the rest of the table is not shuffled.
             seen = seen.join(F.broadcast(batch.rows), list(VALUE_COLUMNS), "left_semi")
         trips = batch.rows.withColumn("seen", F.lit(False)).unionByName(seen).groupBy(*VALUE_COLUMNS)
-        target.publish(target.draft(trips.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen")), size))
+        target.publish(target.draft(trips.agg(F.bool_or("seen").alias("seen")).where(~F.col("seen"))))
 
     target = create_table(raw.sparkSession, table, TRIP_VALUES, by_pickup=True)
     return start_into_table(clean_trips(raw), target, run, publish)
@@ -85,17 +83,20 @@ def stream_apply_amendments(feed: DataFrame, table: str, run: StreamRun, ledger:
     """Merge amendments into the trips table as they arrive, repeated and out of order.
 
     The table `ledger` records which trip was amended when, withdrawals included. An older amendment that arrives
-    later loses to that record, so it can neither overwrite a newer one nor bring a withdrawn trip back.
+    later loses to that record, so it can neither overwrite a newer one nor bring a withdrawn trip back. A batch
+    looks up only its own trips there, and only the amendments that win are applied and recorded.
     """
     entry = feed.select("trip_id", "amended_at", "amendment_id").schema
 
     def publish(batch: Batch, recorded: Table) -> None:
-        # The trips go first, since a batch counts as done once the ledger has it.
-        trips = batch.claim(table)
-        if trips:
-            winners = deciding_amendments(batch.rows.unionByName(recorded.read(), allowMissingColumns=True))
-            apply_amendments(winners.where(F.col("withdrawn").isNotNull()), trips)
-        recorded.publish(recorded.draft(batch.rows))
+        ids = batch.rows.select("trip_id").distinct()
+        earlier = lookup_join(recorded.read(), ids, ["trip_id"], spread_by="amendment_id", how="left_semi")
+        latest = deciding_amendments(batch.rows.unionByName(earlier, allowMissingColumns=True))
+        with staged(latest.where(F.col("withdrawn").isNotNull())) as winners:
+            # The trips go first, since a batch counts as done once the ledger has it.
+            if trips := batch.claim(table):
+                with_amendments(trips, winners)[0].publish()
+            recorded.publish(recorded.draft(winners.withColumnRenamed("id", "trip_id")))
 
     create_trips_table(feed.sparkSession, table)
     return start_into_table(feed, create_table(feed.sparkSession, ledger, entry), run, publish)
@@ -110,7 +111,7 @@ def stream_csv_ingest(lines: DataFrame, table: str, run: StreamRun, quarantine:
             set_aside = batch.claim(quarantine)
             if set_aside:
                 set_aside.publish(set_aside.draft(bad))
-            target.publish(target.draft(good, good.count()))
+            target.publish(target.draft(good))
 
     create_table(lines.sparkSession, quarantine, _BAD_LINES)
     return start_into_table(lines, create_table(lines.sparkSession, table, _TYPED_LINES, by_pickup=True), run, publish)
@@ -122,6 +123,6 @@ def csv_ingest_summary(spark: SparkSession, table: str, quarantine: str) -> Data
     return lines.groupBy("source_file").agg(
         F.count_if(F.col("reason").isNull()).alias("loaded_rows"),
         F.count("reason").alias("rejected_rows"),
-        zero_if_null(round_numeric(steady_sum(F.col("total_amount")))).alias("total_revenue"),
+        revenue_of("total_amount"),
         F.max("pickup_datetime").alias("last_pickup"),
     )

@@ -12,6 +12,8 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from cabstand.filesystem import read_text
+from cabstand.schema import RAW_COLUMNS, VALUE_COLUMNS
+from cabstand.sources.absent_columns import is_marked, with_markers
 from cabstand.sources.tables import Table, open_table
 
 _STARTING = threading.Lock()
@@ -50,8 +52,15 @@ class Batch:
 
 
 def arriving_files(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 10_000) -> DataFrame:
-    """The Parquet files that land in `folder`, oldest first, as a stream with a declared schema."""
-    return _file_reader(spark, files_per_batch).schema(schema).parquet(folder)
+    """The Parquet files that land in `folder`, oldest first, as a stream with a declared schema.
+
+    A file that lacks one of the schema's trip columns fails its batch. Once the file is repaired, a restart takes it.
+    """
+    required = [name for name in schema.names if name in (*RAW_COLUMNS, *VALUE_COLUMNS)]
+    rows = _file_reader(spark, files_per_batch).schema(with_markers(schema, required)).parquet(folder)
+    complaint = F.concat(F.lit("a trip column is missing from "), F.col("_metadata.file_path"))
+    checked = rows.where(F.assert_true(~is_marked(schema, required), complaint).isNull())
+    return checked.select(*(F.col(field.name).alias(field.name, metadata=field.metadata) for field in schema))
 
 
 def arriving_csv_lines(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:

@@ -1,13 +1,21 @@
+import json
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from cabstand.operators import ordering, skew
 from cabstand.session import build_session
-from cabstand.sources import tables
+from cabstand.sources import folders
 from cabstand.sources.tables import Table
 from tests.awkward import AWKWARD
-from tests.support import Crash, dataset_folder, write_datasets
+from tests.support import Crash, Stage, dataset_folder, write_datasets
+
+UNLOGGED_EVENTS = [
+    *(f"SparkListener{event}" for event in ("TaskStart", "TaskEnd", "JobStart", "StageSubmitted")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLExecutionStart",
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+]
 
 
 @pytest.fixture(scope="session")
@@ -22,6 +30,11 @@ def spark(tmp_path_factory):
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(UNLOGGED_EVENTS),
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -61,7 +74,7 @@ def as_if_huge(monkeypatch):
     """Make a handful of rows take the paths meant for hot keys and for very large lookups, writes and scans."""
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
     monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(tables, "MIN_ROWS_FOR_DATE_FOLDERS", 3)
+    monkeypatch.setattr(folders, "ROWS_PER_FILE", 3)
     monkeypatch.setattr(ordering, "MAX_MERGED_ROWS", 0)
 
 
@@ -84,3 +97,21 @@ def crash_on_publish(monkeypatch):
             yield
 
     return crashing
+
+
+@pytest.fixture
+def stages_of(spark):
+    """Run a job, and give from Spark's event log how many rows each of its stages read from files and shuffled."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    flush = spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty
+
+    def run(job):
+        flush()
+        with log.open() as lines:
+            lines.seek(log.stat().st_size)
+            job()
+            flush()
+            ended = [event for event in map(json.loads, lines) if event["Event"] == "SparkListenerStageCompleted"]
+        return [Stage.of(event["Stage Info"]) for event in ended]
+
+    return run

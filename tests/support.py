@@ -6,6 +6,7 @@ import io
 import math
 import os
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -77,8 +78,26 @@ class Crash(Exception):
     """Stands for the process being killed."""
 
 
+class Stage(NamedTuple):
+    """What one Spark stage moved."""
+
+    rows_scanned: int
+    rows_shuffled: int
+    bytes_shuffled: int
+
+    @classmethod
+    def of(cls, info: dict) -> "Stage":
+        metrics = {entry["Name"].removeprefix("internal.metrics."): entry["Value"] for entry in info["Accumulables"]}
+        scans = any(rdd["Name"] == "FileScanRDD" for rdd in info["RDD Info"])
+        names = ("input.recordsRead", "shuffle.write.recordsWritten", "shuffle.write.bytesWritten")
+        read, *shuffled = (metrics.get(name, 0) for name in names)
+        return cls(read * scans, *shuffled)
+
+
 def dataset_folder(scale: str) -> str:
     """One of the generated datasets, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

@@ -1,10 +1,13 @@
 """The command line, from raw files to a report."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabstand.catalog import all_queries
 from cabstand.cli import main
-from tests.support import amendment, raw, tuples, write_datasets
+from cabstand.operators.cleaning import MissingColumnsError
+from cabstand.sources.tables import open_table
+from tests.support import amendment, arrow_table, raw, tuples, write_datasets
 
 
 @pytest.fixture
@@ -26,7 +29,8 @@ def source(tmp_path):
 def test_load_then_report(spark, run, source, table, tmp_path):
     assert "2 rows ready, 2 rows in the table" in run("load", source, "--table", table)
     assert "total_revenue" in run("report", "--table", table)
-    assert "no data" in run("report", "--table", table, "--start", "2020-01-01", "--end", "2020-01-02")
+    nothing = run("report", "--table", table, "--start", "2020-01-01", "--end", "2020-01-02")
+    assert nothing.startswith("trips from 2025-01-10 to 2025-02-01; selected 2020-01-01 to 2020-01-02\nno data")
     run("report", "--table", table, "--start", "2025-01-01", "--end", "2025-01-31", "--to", tmp_path / "report")
     assert tuples(spark.read.parquet(str(tmp_path / "report/kpi"))) == [(1, 12.0, 2.0, 15.0)]
     assert "30.0" in run("sql", "--table", table, "SELECT sum(total_amount) FROM trips")
@@ -40,6 +44,38 @@ def test_maintain_a_table(run, source, table, tmp_path):
     assert "0 rows rewritten" in run("compact", "--table", table)
 
 
+def test_keep_a_table_its_cube_and_its_history_current(run, source, table, tmp_path):
+    feed, versions = tmp_path / "trip_amendments.parquet", tmp_path / "versions"
+    assert run("append", source, "--table", table, "--loaded-through", "2025-01") == "2025-02: 1 rows appended\n"
+    assert run("append", source, "--table", table) == ""
+    assert "1 versions" in run("history", feed, versions, "--table", table)
+    assert "no data" in run("report", "--table", versions, "--as-of", "2025-02-09")
+    assert "1 cells" in run("refresh-cube", "--table", table)
+    assert "15.0" in run("report", "--table", table, "--from-cube")
+    assert "closing_trips" in run("roll-forward", feed, source, "--table", table, "--quarantine", tmp_path / "aside")
+    assert "no data" in run("report", "--table", table, "--from-cube")
+    assert "/write=" in run("obsolete", "--table", table)
+
+
+def test_no_job_takes_a_folder_in_which_one_file_lacks_a_column(spark, run, source, table, tmp_path):
+    run("load", source, "--table", table)
+    before, data_dir = open_table(spark, table), tmp_path / "datasets"
+    folder = data_dir / "raw_trips.parquet"
+    folder.mkdir(parents=True)
+    pq.write_table(arrow_table("stored_trips", []), data_dir / "stored_trips.parquet")
+    pq.write_table(arrow_table("raw_trips", [raw(1)]), folder / "a.parquet")
+    february = arrow_table("raw_trips", [raw(2, month="2025-02")])
+    pq.write_table(february.drop_columns("fare_amount"), folder / "b.parquet")
+    loads = [["load"], ["append"], ["replace-month", "2025-02"], ["insert-missing"]]
+    commands = [[*load, folder, "--table", table] for load in loads] + [["export-csv", folder, tmp_path / "csv"]]
+    commands += [["run", query, data_dir] for query in ("reload_trips", "load_row_counts", "refresh_daily_summary")]
+    for command in commands:
+        with pytest.raises(MissingColumnsError, match="b.parquet: fare_amount"):
+            run(*command)
+    assert open_table(spark, table) == before
+    assert not (tmp_path / "csv").exists()
+
+
 def test_export_then_bulk_load(run, source, table, tmp_path):
     assert "2 rows written" in run("export-csv", source, tmp_path / "csv")
     assert "2 rows in the table" in run("load-csv", tmp_path / "csv", "--table", table)

@@ -1,16 +1,22 @@
 """Physical plans have the shape that keeps them cheap on large tables."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from cabstand.catalog import all_queries
+from cabstand.operators import skew
 from cabstand.operators.filters import TripFilter
+from cabstand.plans.amendments import merge_trip_amendments
+from cabstand.plans.incremental_loads import append_new_months
 from cabstand.reports import panels
-from cabstand.sources.datasets import stored_trips_table
+from cabstand.sources.datasets import read_dataset, stored_trips_table
 from cabstand.sources.trips_table import scan_trips
-from tests.support import day, executed_plan
+from cabstand.streaming import ingest
+from cabstand.streaming.backfill import backfill
+from tests.support import amendment, day, executed_plan, frame, raw
 
 QUERIES = all_queries()
 
@@ -41,15 +47,65 @@ def test_filters_and_column_choice_reach_the_scan(spark, generated):
     assert "ReadSchema: struct<pickup_datetime:timestamp_ntz,trip_distance:double>" in plan
 
 
-def test_a_date_filter_opens_no_file_of_another_date(spark, awkward, as_if_huge):
+def test_a_date_filter_opens_no_file_of_another_date(spark, awkward):
     table = stored_trips_table(spark, awkward)
+    days = [f"2025-01-{date} 08:00" for date in (11, 12)]
+    delivery = frame(spark, "raw_trips", [raw(n, pickup) for n, pickup in enumerate(days)])
+    append_new_months(delivery, table)
+    changes = [amendment(n, -900 - n, "2025-02-01", pickup=pickup) for n, pickup in enumerate(days)]
+    merge_trip_amendments(frame(spark, "trip_amendments", changes), table)
+    backfill(ingest.stream_load_trips, delivery, "record_no", table, deliveries=1)
     others = [file for file in Path(table).rglob("*.parquet") if "=2025-01-11" not in str(file)]
     assert others
     for file in others:
         # Deliberately corrupted, so that reading it would fail the query.
         file.write_text("not Parquet")
     one_day = TripFilter(day("2025-01-11"), day("2025-01-11"))
-    assert panels.trip_kpis(scan_trips(spark, table), one_day).first().total_trips == 3
+    assert panels.trip_kpis(scan_trips(spark, table), one_day).first().total_trips == 6
+
+
+@pytest.mark.parametrize(
+    ("name", "dataset", "most"),
+    [
+        ("load_trips", "raw_trips", 2),
+        ("fare_model", "stored_trips", 3),
+        ("duration_model", "raw_trips", 3),
+        ("impute_passenger_count", "raw_trips", 3),
+        ("trip_clusters", "stored_trips", 3),
+        ("fare_tariff_discovery", "stored_trips", 2),
+    ],
+)
+def test_jobs_of_many_steps_read_their_source_only_a_few_times(spark, generated, stages_of, name, dataset, most):
+    size = read_dataset(spark, generated, dataset).count()
+    stages = stages_of(lambda: QUERIES[name](spark, generated).write.format("noop").mode("append").save())
+    assert 1 <= sum(stage.rows_scanned == size for stage in stages) <= most
+
+
+def test_a_merge_without_broadcasts_shuffles_ids_once_and_whole_rows_once(spark, generated, stages_of, monkeypatch):
+    table, feed = stored_trips_table(spark, generated), read_dataset(spark, generated, "trip_amendments")
+    size = scan_trips(spark, table).count()
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", -1)
+    stages = stages_of(lambda: merge_trip_amendments(feed, table))
+    ids, rows = (stage for stage in stages if stage.rows_shuffled > size / 2)
+    assert ids.bytes_shuffled < rows.bytes_shuffled / 2
+
+
+def test_a_batch_of_amendments_shuffles_only_its_own_part_of_the_ledger(spark, table, tmp_path, stages_of):
+    job = partial(ingest.stream_apply_amendments, ledger=str(tmp_path / "ledger"))
+    history = [amendment(n, n, "2025-02-01", withdrawn=True) for n in range(1000)]
+    backfill(job, frame(spark, "trip_amendments", history), "amendment_id", table, deliveries=1)
+    batch = frame(spark, "trip_amendments", [amendment(1000, 7, "2025-02-02")])
+    stages = stages_of(lambda: backfill(job, batch, "amendment_id", table, deliveries=1))
+    assert max(stage.rows_shuffled for stage in stages) < 10
+    assert scan_trips(spark, table).count() == 1
+
+
+def test_a_late_trip_is_compared_only_with_its_own_date(spark, table, stages_of):
+    month = [raw(n, f"2025-01-{1 + n % 30:02} 08:00", fare=float(n)) for n in range(600)]
+    backfill(ingest.stream_dedupe_trips, frame(spark, "raw_trips", month), "record_no", table, deliveries=1)
+    late = frame(spark, "raw_trips", month[:1])
+    stages = stages_of(lambda: backfill(ingest.stream_dedupe_trips, late, "record_no", table, deliveries=1))
+    assert 20 <= max(stage.rows_scanned for stage in stages) <= 21
 
 
 def test_numbering_shuffles_no_trips_while_its_bitmaps_fit_a_broadcast(spark, generated):

@@ -6,11 +6,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabstand.operators.filters import TripFilter, filter_pickup_dates
-from cabstand.plans import amendments, full_loads, incremental_loads, layout, quarantine, summaries
-from cabstand.sources import tables
+from cabstand.plans import amendments, full_loads, incremental_loads, layout, quarantine, queries, summaries
+from cabstand.sources import folders
 from cabstand.sources.csv_files import export_trips_csv
+from cabstand.sources.datasets import stored_trips
 from cabstand.sources.tables import open_table, read_table
-from cabstand.sources.trips_table import LoadCounts, replace_trips, scan_trips
+from cabstand.sources.trips_table import (
+    LoadCounts,
+    RowCountError,
+    add_trips,
+    create_trips_table,
+    replace_trips,
+    scan_trips,
+)
 from tests.support import INF, NAN, Crash, amendment, arrow_table, assert_same_rows, day, frame, raw, stored, tuples
 
 JANUARY, FEBRUARY, MARCH = day("2025-01-01"), day("2025-02-01"), day("2025-03-01")
@@ -54,9 +62,7 @@ def ids(spark, table):
 
 
 @pytest.fixture
-def filled(spark, table, monkeypatch):
-    """A table whose first write has folders per date, while the smaller writes that follow get them per month."""
-    monkeypatch.setattr(tables, "MIN_ROWS_FOR_DATE_FOLDERS", len(STORED))
+def filled(spark, table):
     replace_trips(frame(spark, "stored_trips", STORED), table)
     return table
 
@@ -76,9 +82,9 @@ def test_a_stop_changes_nothing_and_reruns_end_with_the_same_table(spark, filled
     assert open_table(spark, filled).only(["2024-12-31"]).folders == (() if name == "reload" else december)
 
 
-def test_jobs_and_filters_find_trips_in_date_and_month_folders_alike(spark, filled):
+def test_jobs_and_filters_find_trips_in_all_folders_of_a_date(spark, filled):
     incremental_loads.append_new_months(deliveries(spark), filled)
-    assert {"2025-01", "2025-01-10"} <= set(open_table(spark, filled).periods)
+    assert open_table(spark, filled).dates.count("2025-01-10") == 2
     in_range = filter_pickup_dates(scan_trips(spark, filled), TripFilter(day("2025-01-10"), FEBRUARY))
     assert sorted(row.id for row in in_range.collect()) == [9, 10, 11, 12, 13]
     assert incremental_loads.insert_missing_trips(deliveries(spark), filled).rows_inserted == 0
@@ -86,9 +92,9 @@ def test_jobs_and_filters_find_trips_in_date_and_month_folders_alike(spark, fill
     assert ids(spark, filled) == [3, 5, 12, 14]
 
 
-def test_an_append_resumes_after_its_first_month(spark, filled):
+def test_an_append_resumes_and_remembers_which_months_count_as_loaded(spark, filled):
     assert list(incremental_loads.append_new_months(deliveries(spark), filled, JANUARY, max_months=1)) == [FEBRUARY]
-    assert list(incremental_loads.append_new_months(deliveries(spark), filled, JANUARY)) == [MARCH]
+    assert list(incremental_loads.append_new_months(deliveries(spark), filled)) == [MARCH]
 
 
 def test_an_append_skips_the_months_of_the_last_full_load(spark, table):
@@ -119,7 +125,7 @@ def test_the_report_after_a_load_has_fresh_bounds_and_all_panels(spark, filled,
 
 
 def test_exported_files_load_back_while_a_damaged_file_is_refused_whole(spark, filled, tmp_path):
-    trips = frame(spark, "stored_trips", STORED).drop("id")
+    trips = frame(spark, "stored_trips", [*STORED[:3], stored(9, miles=INF, fare=-INF)]).drop("id")
     export_trips_csv(trips, str(tmp_path / "csv"))
     # A made-up file whose second and third lines are deliberately damaged.
     (tmp_path / "csv/damaged.csv").write_text(",,1,1,1,1\n,,1.0,1,1,1\n\n")
@@ -130,10 +136,17 @@ def test_exported_files_load_back_while_a_damaged_file_is_refused_whole(spark, f
     assert_same_rows(read_table(spark, filled).drop("id"), trips)
 
 
+def test_a_bulk_load_takes_infinity_by_name_but_not_by_overflow(spark, table):
+    texts = [',,1,inf,"-INFINITY",+Inf', ",,1,1e999,1,1", ",,inf,1,1,1", ",,1,infinit,1,1", ",,1,NaN,1,1"]
+    lines = frame(spark, "trip_csv_lines", [(n, f"{n}.csv", text) for n, text in enumerate(texts)])
+    assert full_loads.bulk_load_lines(lines, table).rejected_files.count() == 4
+    assert tuples(read_table(spark, table)) == [(1, None, None, 1, INF, -INF, INF)]
+
+
 def test_every_raw_row_is_either_passed_or_quarantined_with_all_its_columns(spark, tmp_path):
-    folders = str(tmp_path / "passed"), str(tmp_path / "quarantine")
-    quarantine.quarantine_incomplete_trips(deliveries(spark, [raw(1), raw(2, None)]), *folders)
-    screening = quarantine.quarantine_incomplete_trips(deliveries(spark), *folders)
+    outputs = str(tmp_path / "passed"), str(tmp_path / "quarantine")
+    quarantine.quarantine_incomplete_trips(deliveries(spark, [raw(1), raw(2, None)]), *outputs)
+    screening = quarantine.quarantine_incomplete_trips(deliveries(spark), *outputs)
     assert tuples(screening.quarantined.select("record_no", "missing_columns")) == [(32, "fare_amount")]
     together = screening.passed.union(screening.quarantined.drop("missing_columns", "missing_count"))
     assert_same_rows(together, deliveries(spark))
@@ -144,18 +157,65 @@ def test_a_rewrite_by_date_leaves_no_earlier_folder(spark, tmp_path):
     session.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     for rows in (STORED, STORED[1:3]):
         layout.partition_trips_by_date(frame(session, "stored_trips", rows), str(tmp_path))
-    folders = {path.name for path in tmp_path.iterdir() if path.is_dir()}
-    assert folders == {"pickup_date=2025-01-02", "pickup_date=__HIVE_DEFAULT_PARTITION__"}
+    written = {path.name for path in tmp_path.iterdir() if path.is_dir()}
+    assert written == {"pickup_date=2025-01-02", "pickup_date=__HIVE_DEFAULT_PARTITION__"}
 
 
-def test_compaction_keeps_rows_and_records_but_leaves_one_folder_per_period(spark, filled):
+def test_compaction_rewrites_only_scattered_dates_and_keeps_rows_and_records(spark, filled, crash_on_publish):
     incremental_loads.append_new_months(deliveries(spark), filled, max_months=2)
     before = open_table(spark, filled)
-    assert layout.compact_trips(spark, filled) == LoadCounts(3, 3)
+    with crash_on_publish(filled), pytest.raises(Crash):
+        layout.compact_trips(spark, filled)
+    assert open_table(spark, filled) == before
+
+    assert layout.compact_trips(spark, filled) == layout.Compaction(3, 7, 6)
     after = open_table(spark, filled)
-    assert Counter(after.periods) == Counter(set(before.periods))
+    assert Counter(after.dates) == Counter(set(before.dates))
+    assert after.apart_from(before.folders).dates == ["2025-01-10"]
     assert after.notes == before.notes
     assert_same_rows(after.read(), before.read())
+    assert (layout.compact_trips(spark, filled), open_table(spark, filled)) == (layout.Compaction(0, 6, 6), after)
+
+
+def test_a_busy_date_is_compacted_into_several_files(spark, table, monkeypatch):
+    monkeypatch.setattr(folders, "ROWS_PER_FILE", 20)
+    for part in range(5):
+        trips = frame(spark, "stored_trips", [stored(n << 20 | part) for n in range(12)])
+        add_trips(create_trips_table(spark, table), trips, 12)
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert layout.compact_trips(session, table, min_rows_per_file=20) == layout.Compaction(60, 5, 3)
+
+
+def test_compacted_trips_are_unchanged_and_lie_in_one_file_per_date(spark, data_dir):
+    expected = stored_trips(spark, data_dir).selectExpr("*", "1")
+    assert_same_rows(queries.compact_trips(spark, data_dir), expected)
+
+
+@pytest.mark.parametrize("fault", ["loses a row", "changes a value"])
+def test_a_faulty_rewrite_is_caught(spark, filled, tmp_path, monkeypatch, fault):
+    def spoilt(arrange):
+        if fault == "loses a row":
+            return lambda *given: arrange(*given).where("id != 9")
+        return lambda *given: arrange(*given).replace(12.0, 0.0, "fare_amount")
+
+    incremental_loads.append_new_months(deliveries(spark), filled, max_months=1)
+    before = open_table(spark, filled)
+    for name in ("arrange_for_folders", "deal_into_files"):
+        monkeypatch.setattr(layout, name, spoilt(getattr(layout, name)))
+    with pytest.raises(RowCountError):
+        layout.partition_trips_by_date(frame(spark, "stored_trips", STORED), str(tmp_path / "by date"))
+    with pytest.raises(RowCountError):
+        layout.compact_trips(spark, filled)
+    assert open_table(spark, filled) == before
+
+
+def test_an_audited_load_is_refused_if_rows_end_up_under_another_file(spark, table, monkeypatch):
+    number = full_loads.assign_trip_ids
+    monkeypatch.setattr(full_loads, "assign_trip_ids", lambda *rows, **kept: number(*rows, **kept).replace("a", "b"))
+    with pytest.raises(RowCountError, match="for 2 files"):
+        full_loads.load_row_counts(deliveries(spark, [raw(1, file="a"), raw(2, file="b")]), table)
+    assert ids(spark, table) == []
 
 
 def test_a_delivery_offered_twice_enters_the_daily_summary_once(spark, table):

@@ -13,11 +13,14 @@ SIZE_DEPENDENT = [
     "merge_trip_amendments",
     "refund_pairs",
     "replace_trip_month",
+    "report_date_coverage",
     "request_distance_histograms",
     "request_kpis",
     "request_previews",
+    "roll_forward_trips",
     "top_routes",
     "trip_report",
+    "trip_version_history",
 ]
 
 

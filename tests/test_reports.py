@@ -76,6 +76,7 @@ def test_a_range_without_trips_gives_no_panels(trips):
     assert not report.has_data
     assert tuples(report.overview) == [(None, None, 0, 0.0, 0.0, 0.0)]
     assert report.as_one_table().isEmpty()
+    assert tuples(report.dates) == [tuple(map(day, ("2024-12-31", "2025-01-03", "2025-01-02", "2025-01-01")))]
 
 
 def test_an_unknown_key_sorts_last(spark, awkward):

@@ -1,6 +1,7 @@
 """Raw files, CSV files, tables and the shared folder."""
 
 import shutil
+from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -9,13 +10,14 @@ import pytest
 
 from cabstand import workspace
 from cabstand.operators.cleaning import MissingColumnsError
+from cabstand.plans.retention import obsolete_paths
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE, TRIPS, VALUE_COLUMNS
 from cabstand.sources.csv_files import export_trips_csv, numbered_lines, read_trips_csv
 from cabstand.sources.folders import save_parquet
-from cabstand.sources.raw_files import count_ready_rows, delivery_months, read_raw_trips
-from cabstand.sources.tables import obsolete_paths, read_table
+from cabstand.sources.raw_files import delivery_months, read_raw_trips
+from cabstand.sources.tables import read_table
 from cabstand.sources.trips_table import RowCountError, create_trips_table, replace_trips, scan_trips
-from tests.support import INF, Crash, arrow_table, assert_same_rows, day, frame, raw, stored, tuples
+from tests.support import INF, Crash, arrow_table, assert_same_rows, day, frame, moment, raw, stored, tuples
 
 
 def write_plain_file(path: Path, rows, without=()):
@@ -45,10 +47,21 @@ def test_a_file_without_a_month_in_its_name_cannot_be_appended_by_month(spark, t
 def test_one_file_that_lacks_a_column_fails_the_whole_folder(spark, tmp_path, name):
     write_plain_file(tmp_path / "middle.parquet", [raw(0)])
     write_plain_file(tmp_path / "nothing complete.parquet", [raw(0, fare=None)])
-    assert count_ready_rows(spark, str(tmp_path)) == 1
+    assert read_raw_trips(spark, str(tmp_path)).count() == 2
     write_plain_file(tmp_path / name, [raw(0)], without=["fare_amount"])
     with pytest.raises(MissingColumnsError, match="fare_amount"):
-        count_ready_rows(spark, str(tmp_path))
+        read_raw_trips(spark, str(tmp_path))
+
+
+@pytest.mark.parametrize("absent", RAW_COLUMNS)
+def test_a_missing_column_of_any_type_is_found_and_an_odd_value_is_not_mistaken_for_it(spark, tmp_path, absent):
+    marker = Decimal("-99999999.77")
+    rows = arrow_table("archive_trips", [(1, "old", marker, marker, 1.0, 1, *[moment("2024-09-01")] * 2)])
+    pq.write_table(rows, tmp_path / "a.parquet")
+    assert read_raw_trips(spark, str(tmp_path)).count() == 1
+    pq.write_table(rows.drop_columns(absent), tmp_path / "b.parquet")
+    with pytest.raises(MissingColumnsError, match=f"b.parquet: {absent}"):
+        read_raw_trips(spark, f"{tmp_path}/*.parquet")
 
 
 def test_an_export_loses_no_value_and_replaces_the_one_before(spark, tmp_path):
