@@ -59,7 +59,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class VocabularyFile:
-    """The content of a `.tiktoken` rank file or a `tokenizers` `.json` file. It travels to the tasks with their code."""
+    """The content of a `.tiktoken` rank file or a `tokenizers` `.json` file. It travels with the tasks."""
 
     content: bytes
     is_json: bool

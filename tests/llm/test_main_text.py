@@ -12,6 +12,7 @@ from tests.support import tuples
 PARAGRAPHS = [" ".join(prose(seed, length).split()) for seed, length in enumerate((70, 4, 90, 50))]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">Read the story, number {n}.</a>' for n in range(40)) + "</ul>"
+SOUP = "<p> </p> <li> <td> <tr> <h1> <a> </a> </html> <html> <nav> <main> < > <!-- x , &".split()
 ARTICLE = "\n".join(["Title", *PARAGRAPHS])
 
 
@@ -86,7 +87,7 @@ def test_endless_nesting_and_unfinished_tags_take_linear_time(unit):
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from("<p> </p> <li> <td> <tr> <h1> <a> </a> </html> <html> <nav> <main> < > <!-- x , &".split())))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_trimmed_lines(parts):
     text = main_text(" ".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))

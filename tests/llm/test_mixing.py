@@ -56,7 +56,8 @@ def test_the_mix_meets_its_weights_and_is_the_same_on_every_run(spark):
     mixed = mix_sources(docs, mix, size=F.col("copies"))
     assert mixed.schema.names == docs.schema.names
     taken = tuples(mixed)
-    assert Counter(source for _, source, _ in taken) == pytest.approx({"books": 13_500, "web": 8100, "code": 5400}, 0.03)
+    by_source = Counter(source for _, source, _ in taken)
+    assert by_source == pytest.approx({"books": 13_500, "web": 8100, "code": 5400}, 0.03)
     assert {(source, times) for (_, source, _), times in Counter(taken).items()} == {
         *(("books", times) for times in (2, 3)),
         *(("code", times) for times in (1, 2)),

@@ -72,7 +72,8 @@ def test_tokens_do_not_depend_on_where_chunks_are_cut(name, texts, chunk_bytes):
 
 
 def test_characters_of_all_scripts_are_split_as_the_library_splits_them():
-    assigned = [chr(code) for code in range(sys.maxunicode) if unicodedata.category(chr(code)) not in ("Cn", "Cs", "Co")]
+    everything = map(chr, range(sys.maxunicode))
+    assigned = [char for char in everything if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
     texts = [f"a{char}'s 1{char}'s {char}" for char in assigned[:700] + assigned[700::97]]
     machine, library = machine_and_library(RANK_FILE)
     assert encoded(machine, texts) == [library.encode_ordinary(text) for text in texts]

@@ -87,12 +87,13 @@ def test_a_conversation_becomes_one_line_of_canonical_json(spark):
     ]
     lines = serialise_conversations(linked(spark, turns, calls, [(1, "a", "dry"), (1, "b", None)]))
     arguments = {"city": "Köln", "stops": [{"lat": 2.5, "z": 1}]}
+    forecast = {"id": "a", "name": "forecast", "arguments": arguments, "depends_on": ["b"]}
     messages = [
         {"role": "user", "content": 'Rain in "Köln"?\n'},
         {"role": "assistant", "content": "Let me look."},
         {"role": "assistant", "tool_call": {"id": "b", "name": "any", "arguments": {}, "depends_on": []}},
         {"role": "tool", "tool_call_id": "b", "name": "any", "content": None},
-        {"role": "assistant", "tool_call": {"id": "a", "name": "forecast", "arguments": arguments, "depends_on": ["b"]}},
+        {"role": "assistant", "tool_call": forecast},
         {"role": "tool", "tool_call_id": "a", "name": "forecast", "content": "dry"},
         {"role": "assistant", "content": "No."},
     ]
@@ -135,10 +136,11 @@ def test_every_fault_is_named_and_no_row_is_dropped(spark):
     }
     results = [(1, "a", ""), (1, "c", ""), (1, "later", ""), (3, "a", "x"), (3, "a", "x"), (None, "a", ""), (None,) * 3]
     turns = [(None,) * 4, (4, 0, "user", ""), (4, 0, "user", ""), (4, 1, "user", "long " * 300_000)]
-    rows = tuples(linked(spark, turns, calls, results).select("order.kind", "conv_id", "turn", "order.call_id", "problems"))
+    messages = linked(spark, turns, calls, results)
+    rows = tuples(messages.select("order.kind", "conv_id", "turn", "order.call_id", "problems"))
     assert len(rows) == len(turns) + len(calls) + len(results)
     assert {row[1:4]: row[4] for row in rows if row[0] == 1} == {call[:3]: faults for call, faults in calls.items()}
-    assert [row[1:] for row in rows if row[0] == 2 and "orphan_result" in row[4]] == [(None, None, None, ["orphan_result"])]
+    assert [row[1:] for row in rows if "orphan_result" in row[4]] == [(None, None, None, ["orphan_result"])]
     assert [row[1:] for row in rows if row[:2] == (2, 3)] == [(3, 0, "a", ["repeated_id"])] * 2
 
 
@@ -146,7 +148,8 @@ def test_a_huge_conversation_is_continued_in_bounded_lines(spark):
     messages = linked(spark, [(1, turn, "user", str(turn)) for turn in reversed(range(-3, 25))])
     lines = tuples(serialise_conversations(messages, max_turns=10, max_messages=4).orderBy("first_turn", "part"))
     assert max(size for _, _, _, size, _, _ in lines) == 4
-    assert [int(message["content"]) for line in lines for message in json.loads(line[-1])["messages"]] == [*range(-3, 25)]
+    contents = [message["content"] for line in lines for message in json.loads(line[-1])["messages"]]
+    assert contents == [str(turn) for turn in range(-3, 25)]
 
 
 def test_no_rows_give_no_rows(spark):
