@@ -12,6 +12,12 @@ def locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether the location is one file, rather than a folder or a pattern."""
+    system, path = locate(spark, location)
+    return system.isFile(path)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     system, path = locate(spark, folder)
