@@ -24,10 +24,12 @@ from cabstand.workspace import materialize
 
 THRESHOLD = 0.3
 
-_SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 6
+_SHORTEST_NGRAM, _LONGEST_NGRAM = 3, 7
 _BUCKET_BITS = 22
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _WORD_EDGE = ord(" ")
+# One n-gram is a tiny share of a text, so the softmax starts large enough to feel it.
+_INITIAL_WEIGHT = 30.0
 
 
 @dataclass(frozen=True)
@@ -43,11 +45,11 @@ class Training:
     max_ngrams: int = 30_000
     max_entries: int = 4_000_000
     min_ratio: float = 3.0
-    min_evidence: float = 15.0
+    min_evidence: float = 10.8
     dimensions: int = 8
     steps: int = 200
     learning_rate: float = 0.5
-    sparsity: float = 0.1
+    ridge: float = 2e-4
     seed: int = 0
 
 
@@ -222,20 +224,21 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _descend(bags: _Bags, toxic: np.ndarray, row_count: int, training: Training) -> list[np.ndarray]:
     """Embeddings, weights and bias that minimise the cross-entropy, by Adam on the whole sample.
 
-    A penalty on the length of each embedding lets the few n-grams that explain the labels crowd out the accidental.
+    Each n-gram's effect on the logits pays a ridge penalty that grows with how much the n-gram occurs, so the weight of
+    a word is spread over its n-grams and lies most on those that other words lack.
     """
-    weights = np.random.default_rng(training.seed).normal(size=(training.dimensions, 2))
+    weights = np.random.default_rng(training.seed).normal(0, _INITIAL_WEIGHT, (training.dimensions, 2))
+    ridge = training.ridge * np.sqrt(np.bincount(bags.row, bags.share**2, row_count))[:, None]
     prior = np.clip(toxic.sum() / max(len(toxic), 1), 1e-6, 1 - 1e-6)
     embeddings, bias = np.zeros((row_count, training.dimensions)), np.log([1 - prior, prior])
     parameters = [embeddings, weights, bias]
     moments = [np.zeros((2, *parameter.shape)) for parameter in parameters]
     wanted = np.column_stack([1 - toxic, toxic])
     for step in range(1, training.steps + 1 if row_count else 0):
-        errors = (_softmax(bags.means(embeddings @ weights) + bias) - wanted) / len(toxic)
-        blame = bags.spread(errors, row_count)
-        lengths = np.linalg.norm(embeddings, axis=1, keepdims=True)
-        shrinking = training.sparsity / len(toxic) * embeddings / np.maximum(lengths, 1e-3)
-        gradients = [blame @ weights.T + shrinking, embeddings.T @ blame, errors.sum(axis=0)]
+        effects = embeddings @ weights
+        errors = _softmax(bags.means(effects) + bias) - wanted
+        blame = bags.spread(errors, row_count) + ridge * effects
+        gradients = [blame @ weights.T, embeddings.T @ blame, errors.sum(axis=0)]
         rate = training.learning_rate * min(1.0, 2 * (1 - step / (training.steps + 1)))
         for parameter, gradient, (mean, square) in zip(parameters, gradients, moments):
             mean += 0.1 * (gradient - mean)
