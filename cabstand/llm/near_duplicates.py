@@ -1,21 +1,21 @@
 """Find near duplicates by banded DartMinHash signatures, and confirm every link on the whole texts.
 
-Equal texts are collapsed first. Texts that share a band fall into a bucket. The classes are exactly those that
-comparing all pairs within all buckets would give, but few pairs are ever formed:
-
-1. Every text is compared with one partner, the first of its buckets. That unites most groups of copies.
-2. A bucket whose texts all lie in one class is settled.
-3. In the other buckets, shingles that no other class has cannot help a text to a link. That bounds the size of its
-   possible partners, and rules out the texts that share only boilerplate.
-4. The smallest texts left in a bucket are compared with its possible partners in other classes, and leave it. Steps 2
-   and 4 repeat, with ever more texts leaving at once, until no bucket is left.
+Equal texts are collapsed first. Texts that share a band fall into a bucket. No link within a bucket is lost, however
+large it is, yet few of its pairs are ever formed:
+
+1. Every text is compared with one partner, the most central text of its buckets. That unites most groups of copies,
+   and settles every bucket whose texts now lie in one class.
+2. The texts of the other buckets are regrouped by their rarest shingles, since two near texts must share one of those
+   (prefix filtering; Xiao and others, 2008). That rules out texts that have only boilerplate in common.
+3. In each such group, the texts outside its largest class meet the rest, a batch at a time. Sizes and bitmaps, which
+   never rule out a near pair, leave few to be compared in full.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import or_empty, packed, row_hash, unpacked
@@ -26,9 +26,9 @@ from cabstand.operators.ordering import first_per_group
 from cabstand.operators.skew import Lookup, lookup_join
 from cabstand.workspace import materialize
 
-_PIVOT_GROWTH = 8
-_MAX_PIVOTS_PER_ROUND = 512
-_ROUNDING = 1e-9
+_FIRST_BATCH, _LATER_BATCHES = 64, 512
+_BITMAP = [f"bits{part}" for part in range(16)]
+_ROUNDING = 1e-6
 
 
 @dataclass(frozen=True)
@@ -80,11 +80,15 @@ def _digest() -> Column:
     return F.unhex(F.md5(or_empty("text")))
 
 
+def _as_lists(matrix: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(0, matrix.size + 1, matrix.shape[1], dtype=np.int32), matrix.ravel())
+
+
 def _signed(docs: DataFrame, nearness: Nearness) -> DataFrame:
     def buckets(texts: pa.Array) -> pa.Array:
         sets = shingle_counts(texts, nearness.shingle_words)
-        keys = band_keys(signatures(sets, nearness.bands * nearness.band_size, nearness.seed), nearness.bands)
-        return pa.ListArray.from_arrays(np.arange(0, keys.size + 1, nearness.bands, dtype=np.int32), keys.ravel())
+        signed = signatures(sets, nearness.bands * nearness.band_size, nearness.seed)
+        return _as_lists(band_keys(signed, nearness.bands))
 
     keys = map_texts(docs.sparkSession, "text", buckets, "array<long>")
     return materialize(docs.select("doc_id", _digest().alias("digest"), keys.alias("buckets")))
@@ -98,11 +102,14 @@ def _shared_classes(docs: DataFrame, signed: DataFrame, nearness: Nearness) -> L
     # Node numbers are arbitrary and affect no result. They are fixed by being stored before anything reads them.
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     members = _shared_buckets(texts)
-    partners = Lookup.of(members.groupBy("node").agg(F.min("first_node").alias("pivot")))
-    shingles = _shingles(docs, partners.attach(texts, ["node"], spread_by="digest", how="left_semi"), nearness)
+    candidates = Lookup.of(members.groupBy("node").agg(F.sum("texts").alias("centrality")))
+    shingles = _shingles(docs, candidates.attach(texts, ["node"], spread_by="digest", how="left_semi"), nearness)
 
-    components = Components().joined(_confirmed(partners.rows.where("node != pivot"), shingles, nearness))
-    components = _settle_buckets(members, components, shingles, nearness)
+    components = Components().joined(_confirmed(_partners(members, candidates), shingles, nearness))
+    contested = _contested(members, components)
+    if contested.row_count:
+        sets = contested.attach(shingles, ["node"], spread_by="node")
+        components = _with_remaining_links(components, sets, nearness)
 
     grouped = components.resolve(texts.select("digest", "first_id", "copies", "node"), "node", "digest")
     leader = F.struct(F.isnull("first_id"), F.col("first_id").alias("class_id"), F.col("digest").alias("leader"))
@@ -113,27 +120,42 @@ def _shared_classes(docs: DataFrame, signed: DataFrame, nearness: Nearness) -> L
 
 
 def _shared_buckets(texts: DataFrame) -> DataFrame:
-    """`bucket`, `node` and the bucket's `first_node`, for the buckets that hold more than one text."""
+    """`bucket`, `node` and the bucket's number of `texts`, for the buckets that hold more than one."""
     members = texts.select(F.explode("buckets").alias("bucket"), "node")
-    buckets = members.groupBy("bucket").agg(F.min("node").alias("first_node"), F.count("*").alias("texts"))
-    return materialize(lookup_join(members, buckets.where("texts > 1").drop("texts"), ["bucket"], spread_by="node"))
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("texts"))
+    return materialize(lookup_join(members, buckets.where("texts > 1"), ["bucket"], spread_by="node"))
+
+
+def _partners(members: DataFrame, candidates: Lookup) -> DataFrame:
+    """For every `node`, the `pivot` that is most often the centre of its buckets: the text with the most neighbours."""
+    ranked = candidates.attach(members, ["node"], spread_by="bucket")
+    centres = ranked.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).node.alias("pivot"))
+    offered = lookup_join(members, centres, ["bucket"], spread_by="node").where("node != pivot")
+    return materialize(offered.groupBy("node").agg(F.mode("pivot").alias("pivot")))
 
 
 def _shingles(docs: DataFrame, texts: DataFrame, nearness: Nearness) -> DataFrame:
-    """The `shingles` of each `node` of `texts`, read from one of its copies; a repeated shingle counts as another."""
+    """The `shingles` of each `node` of `texts`, read from one of its copies, a repeat counting as another shingle.
 
-    def unit_hashes(portion: pa.Array) -> pa.Array:
-        return shingle_counts(portion, nearness.shingle_words).unit_hashes()
+    Every shingle flips one bit of the `bitmap`, so two bitmaps differ in no more bits than their sets in shingles.
+    """
+
+    def described(portion: pa.Array) -> pa.Array:
+        sets, bits = shingle_counts(portion, nearness.shingle_words).unit_hashes(), 64 * len(_BITMAP)
+        flipped = sets.value_parent_indices().to_numpy() * bits + sets.flatten().to_numpy() % bits
+        bitmaps = np.packbits(np.bincount(flipped, minlength=len(sets) * bits) % 2).view(np.int64)
+        return pa.StructArray.from_arrays([sets, _as_lists(bitmaps.reshape(len(sets), -1))], ["shingles", "bitmap"])
 
     rows = docs.select("doc_id", "text", _digest().alias("digest"))
     rows = lookup_join(rows, texts.select("digest", "first_id", "node"), ["digest"], spread_by="doc_id")
     rows = first_per_group(rows.where("doc_id <=> first_id"), ["node"], ["doc_id"], 1)
-    shingles = map_texts(docs.sparkSession, "text", unit_hashes, "array<long>")
-    return materialize(rows.select("node", shingles.alias("shingles")))
+    sets = map_texts(docs.sparkSession, "text", described, "struct<shingles:array<long>,bitmap:array<long>>")
+    return materialize(rows.withColumn("set", sets).select("node", "set.*"))
 
 
 def _confirmed(pairs: DataFrame, shingles: DataFrame, nearness: Nearness) -> DataFrame:
     """The pairs of `node` and `pivot` that are near. A pivot that has many partners is copied to all tasks."""
+    shingles = shingles.select("node", "shingles")
     pairs = Lookup(shingles, "merge").renamed("pivot", "pivot_shingles").attach(pairs, ["pivot"], spread_by="node")
     pairs = pairs.join(shingles.hint("merge"), "node")
     both = F.size(F.array_intersect("shingles", "pivot_shingles"))
@@ -146,46 +168,79 @@ def _overlap_share(nearness: Nearness) -> float:
     return nearness.threshold / (1 + nearness.threshold)
 
 
-def _settle_buckets(members: DataFrame, components: Components, shingles: DataFrame, nearness: Nearness) -> Components:
-    """Add every link between different classes that the buckets still hold.
+def _contested(members: DataFrame, components: Components) -> Lookup:
+    """Every `node`, with its `group`, of the buckets that hold several groups."""
+    members = _with_groups(members, components)
+    buckets = members.groupBy("bucket").agg(F.expr("min(group) != max(group) AS mixed")).where("mixed")
+    contested = lookup_join(members, buckets, ["bucket"], spread_by="node", how="left_semi")
+    return Lookup.of(contested.select("node", "group").distinct())
+
 
-    Of two near texts each lies within the other's reach, so the smaller lies within its own. Only such texts need to
-    be pivots. They take their turns from small to large, so a text that cannot reach one pivot can reach no later one.
+def _with_groups(members: DataFrame, components: Components) -> DataFrame:
+    return components.resolve(members.withColumn("group", F.col("node")), "group", "bucket")
+
+
+def _with_remaining_links(components: Components, sets: DataFrame, nearness: Nearness) -> Components:
+    """Add every link between different groups among `sets`.
+
+    Pivots leave a bucket once they have met its members, and a bucket is done when only one group is left in it.
     """
-    members = _contested(members.select("bucket", "node", F.lit(True).alias("may_pivot")), components)
-    if members.isEmpty():
-        return components
-    members = lookup_join(members, _reaches(members, shingles, nearness), ["node"], spread_by="bucket")
-    members = members.withColumn("may_pivot", F.col("size") <= F.col("reach"))
-    per_bucket = _PIVOT_GROWTH
-    while True:
-        pivots = first_per_group(members.where("may_pivot"), ["bucket"], ["size", "node"], per_bucket)
-        renamed = (F.col(name).alias(f"pivot_{name}") for name in ("group", "size", "reach"))
-        pivots = Lookup.of(pivots.select("bucket", "rank", F.col("node").alias("pivot"), *renamed))
-        if not pivots.row_count:
-            return components
-        meetings = pivots.attach(members, ["bucket"], spread_by="node").where(
-            "(pivot_size < size or pivot_size = size and pivot < node) and pivot_size <= reach"
-        )
-        pairs = meetings.where("pivot_group != group and size <= pivot_reach").select("node", "pivot")
-        components = components.joined(_confirmed(materialize(pairs.distinct()), shingles, nearness))
-        members = _contested(meetings.where(F.col("rank") == per_bucket).select(*members.columns), components)
-        per_bucket = min(per_bucket * _PIVOT_GROWTH, _MAX_PIVOTS_PER_ROUND)
-
-
-def _contested(members: DataFrame, components: Components) -> DataFrame:
-    """The members, with their current `group`, of the buckets that hold several groups and a possible pivot."""
-    members = components.resolve(members.withColumn("group", F.col("node")), "group", "bucket")
-    buckets = members.groupBy("bucket").agg(F.expr("min(group) != max(group) and bool_or(may_pivot)").alias("open"))
-    return materialize(lookup_join(members, buckets.where("open"), ["bucket"], spread_by="node", how="left_semi"))
-
-
-def _reaches(members: DataFrame, shingles: DataFrame, nearness: Nearness) -> DataFrame:
-    """Each member's `size`, and its `reach`: the size of the largest text of another group that could be near it."""
-    sets = lookup_join(shingles, members.select("node", "group").distinct(), ["node"], spread_by="node")
-    uses = sets.select("node", "group", F.size("shingles").alias("size"), "shingles")
-    uses = uses.select("node", "group", "size", F.explode("shingles").alias("shingle"))
-    common = uses.groupBy("shingle").agg(F.expr("min(group) != max(group)").alias("common")).where("common")
-    shared = lookup_join(uses, common.select("shingle"), ["shingle"], spread_by="node", how="left_semi")
-    reach = (F.count("*") + 2 * _ROUNDING) / _overlap_share(nearness) - F.col("size")
-    return shared.groupBy("node", "size").agg(reach.alias("reach"))
+    members = _prefix_buckets(sets, nearness)
+    bitmaps = Lookup.of(sets.select("node", *(F.col("bitmap")[part].alias(name) for part, name in enumerate(_BITMAP))))
+    differing = sum(F.bit_count(F.col(name).bitwiseXOR(F.col(f"pivot_{name}"))) for name in _BITMAP)
+    tolerated = (1 - 2 * _overlap_share(nearness)) * (F.col("size") + F.col("pivot_size")) + _ROUNDING
+    possible = F.expr("group != pivot_group and size <= pivot_reach and pivot_size <= reach") & (differing <= tolerated)
+    batch = _FIRST_BATCH
+    while not members.isEmpty():
+        members = _viable(_with_groups(members, components))
+        outsiders = first_per_group(members.where("outside"), ["bucket"], [F.expr("size - reach"), "node"], batch)
+        pivots = bitmaps.attach(outsiders, ["node"], spread_by="bucket")
+        described = (F.col(name).alias(f"pivot_{name}") for name in ("group", "size", "reach", *_BITMAP))
+        pivots = Lookup.of(pivots.select("bucket", "rank", F.col("node").alias("pivot"), *described))
+
+        meetings = pivots.attach(bitmaps.attach(members, ["node"], spread_by="bucket"), ["bucket"], spread_by="node")
+        pairs = meetings.where(possible).selectExpr("greatest(node, pivot) AS node", "least(node, pivot) AS pivot")
+        pairs = materialize(pairs.distinct())
+        paired = Lookup.of(pairs.select(F.explode(F.array("node", "pivot")).alias("node")).distinct())
+        if paired.row_count:
+            shingles = paired.attach(sets, ["node"], spread_by="node", how="left_semi")
+            components = components.joined(_confirmed(pairs, shingles, nearness))
+
+        unfinished = pivots.where(F.col("rank") == batch).attach(members, ["bucket"], spread_by="node", how="left_semi")
+        done = pivots.select("bucket", F.col("pivot").alias("node"))
+        members = done.attach(unfinished, ["bucket", "node"], spread_by="node", how="left_anti")
+        batch = _LATER_BATCHES
+    return components
+
+
+def _prefix_buckets(sets: DataFrame, nearness: Nearness) -> DataFrame:
+    """A `bucket` for each shingle that could be the rarest that a `node` shares with a near text of another group.
+
+    The two would then overlap in at most this shingle and the commoner ones. That gives the node's `reach` in the
+    bucket: the greatest `size` that the other text could have.
+    """
+    sized = sets.withColumn("size", F.size("shingles"))
+    uses = sized.select("node", "group", "size", F.explode("shingles").alias("bucket"))
+    spread = uses.groupBy("bucket").agg(F.count("*").alias("uses"), F.expr("min(group) != max(group) AS shared"))
+    spread = Lookup(materialize(spread.where("shared").drop("shared")), "merge")
+    shared = spread.attach(uses.drop("group"), ["bucket"], spread_by="node")
+    overlap = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("uses"), "bucket"))
+    reach = overlap / _overlap_share(nearness) - F.col("size") + _ROUNDING
+    members = shared.select("bucket", "node", "size", reach.alias("reach"))
+    return materialize(members.where(F.col("reach") >= nearness.threshold * F.col("size")))
+
+
+def _viable(members: DataFrame) -> DataFrame:
+    """The members that may have a link in their bucket, and whether they lie `outside` its largest group.
+
+    Of two near texts each lies within the other's reach, so the smaller lies within its own. A member that cannot
+    reach the smallest such text of a bucket has no link there.
+    """
+    smallest = F.min(F.when(F.col("size") <= F.col("reach"), F.col("size")))
+    groups = members.groupBy("bucket", "group").agg(F.count("*").alias("texts"), smallest.alias("smallest"))
+    buckets = groups.groupBy("bucket").agg(
+        F.count("*").alias("groups"), F.max_by("group", "texts").alias("largest"), F.min("smallest").alias("smallest")
+    )
+    members = lookup_join(members, buckets.where("groups > 1 and smallest is not null"), ["bucket"], spread_by="node")
+    viable = members.where("reach >= smallest")
+    return materialize(viable.selectExpr("bucket", "node", "group", "size", "reach", "group != largest AS outside"))
