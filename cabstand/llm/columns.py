@@ -11,7 +11,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 def or_empty(text: Column | str) -> Column:
     """The text, with null as the empty string."""
-    return F.coalesce(text, F.lit(""))
+    return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("string"), F.lit(""))
 
 
 def words_of(text: Column | str) -> Column:

@@ -68,12 +68,13 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
 
     Ties, repeated rows and classes without any id are settled by hashes of the text and of the row.
     """
-    classes = _shared_classes(docs, _signed(docs, nearness), nearness)
+    signed = _signed(docs, nearness)
     rows = packed(docs, doc_id=F.col("doc_id"), digest=_digest(), tie=row_hash(docs))
-    rows = classes.attach(rows, ["digest"], spread_by="doc_id", how="left")
-    leaders = rows.where(F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id")))
-    alone = rows.where(F.col("leads").isNull())
-    return unpacked(alone).union(unpacked(first_per_group(leaders, ["digest"], ["tie"], 1)))
+    rows = _shared_classes(docs, signed, nearness).attach(rows, ["digest"], spread_by="doc_id", how="left")
+    alone, leads = F.col("leads").isNull(), F.col("leads") & F.col("doc_id").eqNullSafe(F.col("class_id"))
+    if signed.groupBy("digest", "doc_id").count().where("count > 1").isEmpty():
+        return unpacked(rows.where(alone | leads))
+    return unpacked(rows.where(alone)).union(unpacked(first_per_group(rows.where(leads), ["digest"], ["tie"], 1)))
 
 
 def _digest() -> Column:
@@ -99,7 +100,7 @@ def _shared_classes(docs: DataFrame, signed: DataFrame, nearness: Nearness) -> L
     texts = signed.groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.first("buckets").alias("buckets")
     )
-    # Node numbers are arbitrary and affect no result. They are fixed by being stored before anything reads them.
+    # Node numbers are arbitrary, so they are stored before anything reads them.
     texts = materialize(texts.withColumn("node", F.monotonically_increasing_id()))
     members = _shared_buckets(texts)
     candidates = Lookup.of(members.groupBy("node").agg(F.sum("texts").alias("centrality")))

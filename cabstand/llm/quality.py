@@ -122,7 +122,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
 
 def _words_in_repeats(windows: Column) -> Column:
-    """How many words the windows that occur more than once cover. Sorting brings equal windows together."""
+    """How many words the windows that occur more than once cover. Sorting their 64-bit hashes pairs them up."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
