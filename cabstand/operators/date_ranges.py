@@ -10,6 +10,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.operators.skew import lookup_join
+
 RANGE = ("first_leaf", "last_leaf")
 
 # Periods are numbered as in a binary heap: the root is 1, and the halves of period p are 2p and 2p + 1.
@@ -50,13 +52,13 @@ def tiling_periods(ranges: DataFrame) -> DataFrame:
 def summarise_ranges(daily: DataFrame, ranges: DataFrame, merge: Merge) -> DataFrame:
     """The summary of every distinct `RANGE` in `ranges` that contains one of the `trip_date`s in `daily`.
 
-    `merge(rows, keys)` must combine summaries that agree on `keys` into a summary of the same shape.
+    `merge(rows, keys)` must combine summaries that agree on `keys` into a flat summary of the same shape.
     """
     periods = merge(enclosing_periods(daily), ["period"])
     # Ranges are tiny but each joins many summaries, so they are spread over the cores rather than by their size.
     cores = ranges.sparkSession.sparkContext.defaultParallelism
     tiles = tiling_periods(ranges.select(*RANGE).distinct().repartition(cores, *RANGE))
-    return merge(tiles.join(periods, "period").drop("period"), RANGE)
+    return merge(lookup_join(tiles, periods, ["period"], spread_by="first_leaf").drop("period"), RANGE)
 
 
 def _leaf(day: str) -> Column:

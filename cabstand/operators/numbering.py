@@ -53,6 +53,12 @@ def assign_trip_ids(
     return numbered.withColumn("id", F.col("rows_so_far") - from_here_on + (after + 1)).select(*TRIP_COLUMNS, *keep)
 
 
+def number_and_count(trips: DataFrame, order_by: str = "record_no", after: int = 0) -> tuple[DataFrame, int]:
+    """`assign_trip_ids` and the number of trips, both from the same scan."""
+    bitmaps = materialize(key_bitmaps(trips, order_by))
+    return assign_trip_ids(trips, order_by, after, bitmaps=bitmaps), bitmaps.agg(F.sum("rows")).first()[0] or 0
+
+
 def _word(key: str) -> Column:
     return F.shiftright(F.col(key).cast("long"), 6)
 

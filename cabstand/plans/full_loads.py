@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.cleaning import clean_trips, is_complete
 from cabstand.operators.filters import DEFAULT_FILTER, TripFilter
-from cabstand.operators.numbering import assign_trip_ids, key_bitmaps
+from cabstand.operators.numbering import assign_trip_ids, key_bitmaps, number_and_count
 from cabstand.operators.skew import lookup_join
 from cabstand.reports.report import TripReport, trip_report
 from cabstand.schema import RAW_COLUMNS, SOURCE_FILE
@@ -44,8 +44,8 @@ def load_trips(spark: SparkSession, source: str, table: str) -> LoadCounts:
 def reload_trips(raw: DataFrame, table: str, month: dt.date) -> LoadCounts:
     """Replace the table's rows with the cleaned trips delivered for one month, whatever their pickup dates."""
     delivery = raw.where(F.col("file_month") == month.replace(day=1))
-    cleaned = clean_trips(delivery, keep=["record_no"])
-    return replace_trips(assign_trip_ids(cleaned), table, cleaned.count(), loaded_months=_known_months(delivery))
+    trips, ready = number_and_count(clean_trips(delivery, keep=["record_no"]))
+    return replace_trips(trips, table, ready, loaded_months=_known_months(delivery))
 
 
 def load_mixed_layouts(spark: SparkSession, sources: Sequence[str], table: str) -> LoadCounts:
@@ -123,7 +123,8 @@ def bulk_load_lines(lines: DataFrame, table: str) -> BulkLoad:
         rejected = save_table(rejected_csv_files(bad), f"{table.rstrip('/')}_rejected")
         names = rejected.select("source_file")
         accepted = lookup_join(good, names, names.columns, spread_by="line_no", how="left_anti")
-        return BulkLoad(replace_trips(assign_trip_ids(accepted, "line_no"), table, accepted.count()), rejected)
+        trips, ready = number_and_count(accepted, "line_no")
+        return BulkLoad(replace_trips(trips, table, ready), rejected)
 
 
 def rejected_csv_files(bad_lines: DataFrame) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from cabstand.functions.clock import pickup_month
 from cabstand.operators.cleaning import clean_trips
-from cabstand.operators.numbering import assign_trip_ids, key_bitmaps
+from cabstand.operators.numbering import assign_trip_ids, number_and_count
 from cabstand.operators.running import running_totals_by_key
 from cabstand.schema import RAW_NAMES, VALUE_COLUMNS
 from cabstand.sources.raw_files import delivery_months
 from cabstand.sources.tables import Table, rows_by_date
 from cabstand.sources.trips_table import LoadCounts, add_trips, create_trips_table, last_id, with_trips
-from cabstand.workspace import materialize, staged
+from cabstand.workspace import staged
 
 log = logging.getLogger(__name__)
 
@@ -72,9 +72,7 @@ def with_months(table: Table, raw: DataFrame, months: Sequence[dt.date]) -> tupl
     """The table, not yet published, with the cleaned deliveries of these months and the record of them."""
     cleaned = clean_trips(raw.where(F.col("file_month").isin(list(months))), keep=["record_no"])
     recorded = table.noting(loaded_months=[*table.notes.get("loaded_months", []), *map(dt.date.isoformat, months)])
-    bitmaps = materialize(key_bitmaps(cleaned, "record_no"))
-    ready = bitmaps.agg(F.sum("rows")).first()[0] or 0
-    trips = assign_trip_ids(cleaned, after=last_id(table), bitmaps=bitmaps)
+    trips, ready = number_and_count(cleaned, after=last_id(table))
     return with_trips(recorded, trips, ready), LoadCounts(ready, ready)
 
 
@@ -109,7 +107,7 @@ def insert_missing_trips(raw: DataFrame, table: str) -> Insertion:
     cleaned = clean_trips(raw, keep=["record_no"])
     offered = rows_by_date(cleaned)
     with staged(missing_trips(cleaned, target.only(offered).read())) as missing:
-        inserted = add_trips(target, assign_trip_ids(missing, after=last_id(target)), missing.count()).rows_loaded
+        inserted = add_trips(target, *number_and_count(missing, after=last_id(target))).rows_loaded
     outcome = Insertion(sum(offered.values()) - inserted, inserted)
     log.info("%s: %s", target.location, outcome)
     return outcome

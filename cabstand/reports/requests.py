@@ -128,7 +128,8 @@ def request_distance_histograms(trips: DataFrame, requests: DataFrame, bins: int
     next_rank = F.lead("rank").over(Window.partitionBy("period", "span").orderBy("edge"))
     period_bins = ranks.select("period", "span", edge.alias("bin"), (next_rank - F.col("rank")).alias("trip_count"))
     histograms = (
-        spanned.join(period_bins.where(F.col("bin") < bins), ["period", "span"])
+        Lookup(materialize(period_bins.where(F.col("bin") < bins)), "merge")
+        .attach(spanned, ["period", "span"], spread_by="first_leaf")
         .groupBy(*_SETTING, "span", "bin")
         .agg(F.sum("trip_count").alias("trip_count"))
     )
@@ -171,7 +172,7 @@ def _distance_spans(values: DataFrame, tiles: DataFrame) -> DataFrame:
     under_cap = F.col("mile") <= F.col("max_distance")
     shortest, longest = F.min(F.when(under_cap, F.col("shortest"))), F.max(F.when(under_cap, F.col("longest")))
     span = bin_range(shortest, longest).withField("longest", F.coalesce(longest, F.lit(-1.0)))
-    return tiles.join(miles, "period").groupBy(*_SETTING).agg(span.alias("span"))
+    return lookup_join(tiles, miles, ["period"], spread_by="first_leaf").groupBy(*_SETTING).agg(span.alias("span"))
 
 
 def _rank_edges(values: DataFrame, scales: DataFrame, bins: int) -> DataFrame:
