@@ -41,7 +41,7 @@ _FURNITURE_WORDS = frozenset(
     "social sponsor sponsored subscribe widget".split()
 )
 # Words that make a class name describe something else, as in "has-sidebar" or "category-social".
-_DESCRIBING_WORDS = frozenset("category has no tag with without".split())
+_DESCRIBING_WORDS = frozenset("allowed category closed enabled has layout no tag with without".split())
 
 _MARKUP = re.compile(
     r"""<(?:!(?=--).*?(?:--!?>|\Z)"""

@@ -12,7 +12,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 
 from cabstand.llm.workers import code_points, joined_bytes, offsets_of
 
@@ -23,6 +22,9 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 MAX_FILE_BYTES = 64 << 20
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
+_SURROGATES = slice(0xD800, 0xE000)
+# The code points with Unicode's White_Space property.
+_WHITE_SPACE = np.r_[0x09:0x0E, 0x20, 0x85, 0xA0, 0x1680, 0x2000:0x200B, 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 
 
 @dataclass(frozen=True)
@@ -121,11 +123,13 @@ def piece_ends(texts: pa.Array) -> np.ndarray:
 
 @cache
 def _character_kinds() -> np.ndarray:
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(everything), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_WHITE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, everything):
-            kinds[run.start() : run.end()] = kind
+    """The kind of every code point, by Arrow's Unicode tables."""
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for codes in np.array_split(np.delete(np.arange(len(kinds), dtype=np.int32), _SURROGATES), 64):
+        chars = pa.array(list(codes.astype("<u4").tobytes().decode("utf-32-le")))
+        for kind, belongs in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric)):
+            kinds[codes[belongs(chars).to_numpy(zero_copy_only=False)]] = kind
+    kinds[_WHITE_SPACE] = _WHITE
     return kinds
 
 

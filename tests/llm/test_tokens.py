@@ -73,8 +73,8 @@ def test_tokens_do_not_depend_on_where_chunks_are_cut(name, texts, chunk_bytes):
 
 def test_characters_of_all_scripts_are_split_as_the_library_splits_them():
     everything = map(chr, range(sys.maxunicode))
-    assigned = [char for char in everything if unicodedata.category(char) not in ("Cn", "Cs", "Co")]
-    texts = [f"a{char}'s 1{char}'s {char}" for char in assigned[:700] + assigned[700::97]]
+    chars = [char for char in everything if unicodedata.category(char) != "Cs"]
+    texts = [f"a{char}'s 1{char}'s {char}" for char in chars[:700] + chars[0x2000:0x2070] + chars[700::97]]
     machine, library = machine_and_library(RANK_FILE)
     assert encoded(machine, texts) == [library.encode_ordinary(text) for text in texts]
 
@@ -144,6 +144,12 @@ def test_counts_equal_those_of_the_library_added_tokens_included(spark):
     assert_passed_through(found.drop("n_tokens"))
 
 
+def test_a_table_of_only_nulls_without_a_text_type_has_no_tokens(spark):
+    vocabulary, nulls = VocabularyFile.read(RANK_FILE), spark.range(2).select(F.lit(None).cast("int").alias("text"))
+    found = count_tokens(bpe.decode(bpe.encode(nulls, vocabulary), vocabulary), vocabulary)
+    assert tuples(found) == [(None, [], "", 0)] * 2
+
+
 def test_a_rank_file_has_no_added_tokens_to_count(spark):
     found = count_tokens(documents(spark, [(1, "<|endoftext|>")]), VocabularyFile.read(RANK_FILE))
     assert found.first().n_tokens == 7
