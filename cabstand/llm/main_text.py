@@ -63,7 +63,7 @@ def extract_main_text(
 
 def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The text of one page's nodes whose paths score at least `threshold` times the best path."""
-    page = read_page(markup.removeprefix("﻿"))
+    page = read_page(markup.removeprefix("\ufeff"))
     chosen = _chosen_blocks(page, threshold)
     lines = []
     for nodes in page.blocks:

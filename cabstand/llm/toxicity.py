@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.workers import code_points, map_texts, offsets_of, portions, prepare_workers, valid_text
+from cabstand.operators.ordering import first_per_group
 from cabstand.operators.skew import lookup_join
 from cabstand.workspace import materialize
 
@@ -75,8 +76,9 @@ class SubwordClassifier:
 def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> SubwordClassifier:
     """Fit on `docs` (doc_id, text) and `labels` (doc_id, toxic as 0 or 1); other columns are ignored.
 
-    Null labels and null ids teach nothing. A document with several labels gets their mean, and equal texts count once,
-    with the mean of theirs. Without labels of both kinds, every text scores about the share of toxic ones, or 0.
+    Null labels and null ids teach nothing. An id with several labels gets their mean, and one with several texts stands
+    for that with the least digest. Equal texts count once, with the mean of their labels. Without labels of both kinds,
+    every text scores about the share of toxic ones, or 0.
     """
     sample = _sample(docs, labels, training)
     buckets = _telling_buckets(sample, training)
@@ -179,8 +181,8 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     drawn = present.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.max_documents)
     texts = docs.select("doc_id", valid_text("text").alias("text"))
     rows = lookup_join(texts, drawn, ["doc_id"], spread_by="text").withColumn("digest", F.md5("text"))
-    distinct = rows.groupBy("digest").agg(F.first("text").alias("text"), F.avg("toxic").alias("toxic"))
-    return materialize(distinct)
+    rows = first_per_group(rows, ["doc_id"], ["digest"], 1)
+    return materialize(rows.groupBy("digest").agg(F.first("text").alias("text"), F.avg("toxic").alias("toxic")))
 
 
 def _telling_buckets(sample: DataFrame, training: Training) -> np.ndarray:

@@ -72,8 +72,8 @@ def test_a_declared_article_keeps_its_short_lists_tables_and_quotes():
         ("<form><main><p>wrapped</main></form>", "wrapped"),
         ("<p>cut off<a href='", "cut off"),
         ("<p>text<script>never ends", "text"),
-        ("<p>&#" + "9" * 5000 + ";", "�"),
-        ("﻿no markup", "no markup"),
+        ("<p>&#" + "9" * 5000 + ";", "\ufffd"),
+        ("\ufeffno markup", "no markup"),
         ("<nav>menu</nav><article><h1></h1></article><footer>end</footer>", ""),
     ],
 )

@@ -53,7 +53,7 @@ def test_counts_equal_those_of_plain_python_on_odd_texts(spark):
         None,
         "",
         " \t\n\x0b\x0c\r",
-        "a\xa0b c 🙂#<é>\n\n \n \nline\nline\nline \nline\r\n",
+        "a\xa0b\u2003c 🙂#<é>\n\n \n \nline\nline\nline \nline\r\n",
         " ".join(unique[:19]),
         " ".join(unique[:20]),
         " ".join(unique[:51] + unique[:9]),

@@ -24,7 +24,7 @@ from cabstand.llm.vocabulary import SPLIT_PATTERN, Vocabulary, VocabularyFile, p
 from tests.llm.support import assert_passed_through, documents, prose, with_clashes
 from tests.support import executed_plan, tuples
 
-FRAGMENTS = [*"'stmd a1é.-\n\t\r\x00\x1c\x85\xa0 漢🙂", "'re", "'ve", "'ll", "'S", "  ", " the", "ing", "<|endoftext|>"]
+FRAGMENTS = [*"'stmd a1é.-\n\t\r\x00\x1c\x85\xa0\u2003漢🙂", "'re", "'ve", "'ll", "'S", "  ", " the", "ing", "<|endoftext|>"]
 TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join), min_size=1, max_size=6)
 EXAMPLES = settings(max_examples=150, deadline=None, database=None, derandomize=True)
 ODD_TEXTS = [
@@ -129,9 +129,9 @@ def test_damaged_input_gives_replacement_characters(spark):
     vocabulary = VocabularyFile.read(RANK_FILE)
     half = vocabulary.parse().ids[b"\xc3"]
     rows = spark.createDataFrame(pa.table({"token_ids": [[64, 99_999, None, half], None, []]}))
-    assert tuples(bpe.decode(rows, vocabulary).select("decoded")) == [("a" + "�" * 3,), ("",), ("",)]
+    assert tuples(bpe.decode(rows, vocabulary).select("decoded")) == [("a" + "\ufffd" * 3,), ("",), ("",)]
     broken = spark.range(1).select(F.unhex(F.lit("61ff")).cast("string").alias("text"))
-    assert tuples(bpe.decode(bpe.encode(broken, vocabulary), vocabulary).select("decoded")) == [("a�",)]
+    assert tuples(bpe.decode(bpe.encode(broken, vocabulary), vocabulary).select("decoded")) == [("a\ufffd",)]
 
 
 def test_counts_equal_those_of_the_library_added_tokens_included(spark):
