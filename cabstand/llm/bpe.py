@@ -1,6 +1,6 @@
 """Byte-level BPE encoding through the merge transducer, and streaming decoding."""
 
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 
 import pyarrow as pa
@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabstand.llm.columns import packed, unpacked
 from cabstand.llm.transducer import run_chunked, transducer_for
 from cabstand.llm.vocabulary import VocabularyFile
 from cabstand.llm.workers import joined_bytes, map_texts, offsets_of, prepare_workers
@@ -58,13 +59,7 @@ def encode(docs: DataFrame, vocabulary: VocabularyFile, text: str = "text", into
     a text, even one that is a single word. Rows are independent, so repeated rows all stay. Other columns pass through,
     nulls included, except that `into` is replaced. No rows give no rows.
     """
-
-    def token_ids(texts: pa.Array) -> pa.Array:
-        machine = transducer_for(vocabulary)
-        run = run_chunked(machine, texts)
-        return pa.ListArray.from_arrays(pa.array(run.token_offsets, pa.int32()), machine.tokens(run.transitions))
-
-    return docs.withColumn(into, map_texts(docs.sparkSession, text, token_ids, "array<int>"))
+    return docs.withColumn(into, map_texts(docs.sparkSession, text, partial(_encoded, vocabulary), "array<int>"))
 
 
 def decode(rows: DataFrame, vocabulary: VocabularyFile, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
@@ -76,19 +71,44 @@ def decode(rows: DataFrame, vocabulary: VocabularyFile, ids: str = "token_ids",
     prepare_workers(rows.sparkSession)
 
     def texts(sequences: pa.Array) -> pa.Array:
-        numbers, spellings = _spellings(vocabulary)
-        tokens = spellings.take(pc.index_in(sequences.flatten(), numbers)).fill_null("�".encode())
-        content, byte_offsets = joined_bytes(tokens)
-        stream, decoded = Utf8Stream(), []
-        for first, last in pairwise(offsets_of(pc.list_value_length(sequences).fill_null(0).to_numpy())):
-            cuts = [*byte_offsets[first:last:DECODE_BLOCK_TOKENS], byte_offsets[last]]
-            parts = [stream.feed(content[start:end].tobytes()) for start, end in pairwise(cuts)]
-            decoded.append("".join(parts) + stream.finish())
-        return pa.array(decoded, pa.string())
+        return _decoded(vocabulary, sequences)
 
     return rows.withColumn(into, F.arrow_udf(texts, "string")(ids))
 
 
+def encode_verified(docs: DataFrame, vocabulary: VocabularyFile) -> DataFrame:
+    """`encode`, also adding or replacing `round_trips`: whether `decode` restores the text from the ids.
+
+    Both run in one Python worker, so neither the ids nor the decoded text make a further trip to it.
+    """
+
+    def verified(texts: pa.Array) -> pa.Array:
+        sequences = _encoded(vocabulary, texts)
+        restored = pc.equal(_decoded(vocabulary, sequences), texts)
+        return pa.StructArray.from_arrays([sequences, restored], ["token_ids", "round_trips"])
+
+    tokens = map_texts(docs.sparkSession, "text", verified, "struct<token_ids:array<int>,round_trips:boolean>")
+    return unpacked(packed(docs, tokens=tokens).select("row", "tokens.*"), "token_ids", "round_trips")
+
+
+def _encoded(vocabulary: VocabularyFile, texts: pa.Array) -> pa.Array:
+    machine = transducer_for(vocabulary)
+    run = run_chunked(machine, texts)
+    return pa.ListArray.from_arrays(pa.array(run.token_offsets, pa.int32()), machine.tokens(run.transitions))
+
+
+def _decoded(vocabulary: VocabularyFile, sequences: pa.Array) -> pa.Array:
+    numbers, spellings = _spellings(vocabulary)
+    tokens = spellings.take(pc.index_in(sequences.flatten(), numbers)).fill_null("\ufffd".encode())
+    content, byte_offsets = joined_bytes(tokens)
+    stream, decoded = Utf8Stream(), []
+    for first, last in pairwise(offsets_of(pc.list_value_length(sequences).fill_null(0).to_numpy())):
+        cuts = [*byte_offsets[first:last:DECODE_BLOCK_TOKENS], byte_offsets[last]]
+        parts = [stream.feed(content[start:end].tobytes()) for start, end in pairwise(cuts)]
+        decoded.append("".join(parts) + stream.finish())
+    return pa.array(decoded, pa.string())
+
+
 @lru_cache(maxsize=1)
 def _spellings(vocabulary: VocabularyFile) -> tuple[pa.Array, pa.Array]:
     ids = vocabulary.parse().ids

@@ -82,10 +82,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     """
     sample = _sample(docs, labels, training)
     buckets = _telling_buckets(sample, training)
-    column = map_texts(docs.sparkSession, "text", lambda texts: _Bags.of(texts, buckets).to_arrow(), _Bags.SPARK_TYPE)
-    collected = sample.select("digest", "toxic", column.alias("bag")).toArrow().sort_by("digest")
-    bags = _Bags.from_arrow(collected["bag"].combine_chunks())
-    return SubwordClassifier(buckets, *_descend(bags, collected["toxic"].to_numpy(), len(buckets), training))
+    parameters = _descend(*_collected(sample, buckets), len(buckets), training)
+    pa.default_memory_pool().release_unused()
+    return SubwordClassifier(buckets, *parameters)
 
 
 def score_toxicity(docs: DataFrame, classifier: SubwordClassifier, threshold: float = THRESHOLD) -> DataFrame:
@@ -223,6 +222,13 @@ def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield pa.record_batch([buckets, holders[buckets], toxic[buckets]], ["bucket", "texts", "toxic"])
 
 
+def _collected(sample: DataFrame, buckets: np.ndarray) -> tuple[_Bags, np.ndarray]:
+    """The sample's bags and labels, in an order that does not depend on the partitions."""
+    bag = map_texts(sample.sparkSession, "text", lambda texts: _Bags.of(texts, buckets).to_arrow(), _Bags.SPARK_TYPE)
+    rows = sample.select("digest", "toxic", bag.alias("bag")).toArrow().sort_by("digest")
+    return _Bags.from_arrow(rows["bag"].combine_chunks()), rows["toxic"].to_numpy()
+
+
 def _descend(bags: _Bags, toxic: np.ndarray, row_count: int, training: Training) -> list[np.ndarray]:
     """Embeddings, weights and bias that minimise the cross-entropy, by Adam on the whole sample.
 

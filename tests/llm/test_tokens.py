@@ -122,6 +122,9 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark):
     expected = [(library.encode_ordinary(text or ""), text or "") for text in ODD_TEXTS]
     assert tuples(found.select("token_ids", "decoded")) == expected
     assert_passed_through(found.drop("token_ids", "decoded"))
+    verified = bpe.encode_verified(docs, vocabulary)
+    assert tuples(verified.select("token_ids", "round_trips")) == [(ids, True) for ids, _ in expected]
+    assert verified.columns == [*docs.columns, "round_trips"]
 
 
 def test_damaged_input_gives_replacement_characters(spark):
@@ -155,9 +158,10 @@ def test_a_rank_file_has_no_added_tokens_to_count(spark):
     assert found.first().n_tokens == 7
 
 
-def test_texts_are_encoded_once_and_never_shuffled(spark):
-    ids = bpe.encode(documents(spark, [(1, "some words")]), VocabularyFile.read(RANK_FILE))
-    plan = executed_plan(ids.where(F.size("token_ids") > 0).select(F.size("token_ids"), "token_ids"))
+@pytest.mark.parametrize("encode", [bpe.encode, bpe.encode_verified])
+def test_texts_are_encoded_once_and_never_shuffled(spark, encode):
+    ids = encode(documents(spark, [(1, "some words")]), VocabularyFile.read(RANK_FILE))
+    plan = executed_plan(ids.where(F.size("token_ids") > 0).select(F.size("token_ids"), "*"))
     assert plan.count("ArrowEvalPython") == 1
     assert "Exchange" not in plan
 
