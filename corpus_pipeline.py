@@ -16,7 +16,7 @@ from cabstand.llm.quality import drop_low_quality
 from cabstand.llm.queries import RANK_FILE, TRAINING_MIX, toxicity_classifier
 from cabstand.llm.toxicity import drop_toxic
 from cabstand.llm.vocabulary import VocabularyFile
-from cabstand.llm.workers import on_all_cores, valid_text
+from cabstand.llm.workers import on_all_cores
 from cabstand.session import build_session
 from cabstand.sources.datasets import read_dataset
 from cabstand.workspace import new_folder
@@ -44,15 +44,9 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its `token_ids`, none for a null text, and say whether decoding them restores the text."""
-    vocabulary = VocabularyFile.read(RANK_FILE)
-    return bpe.decode(bpe.encode(on_all_cores(docs), vocabulary), vocabulary).select(
-        "doc_id",
-        "lang",
-        "source",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (F.col("decoded") == valid_text("text")).alias("round_trips"),
-    )
+    encoded = bpe.encode_verified(on_all_cores(docs), VocabularyFile.read(RANK_FILE))
+    n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", n_tokens, "token_ids", "round_trips")
 
 
 STAGES = [
