@@ -31,8 +31,6 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def _single_machine_settings(cores: int) -> dict[str, str]:
     return {
         "spark.sql.shuffle.partitions": str(cores),
-        # Even a small write fills a hundred date folders, which idle cores may as well share.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A local disk opens files and lists folders far faster than Spark's defaults assume.
         "spark.sql.files.openCostInBytes": "1m",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
