@@ -5,12 +5,13 @@ probability. Embeddings and softmax are trained jointly. A misspelling that was
 n-grams, and so most of its vectors, with the word that it imitates.
 
 Spark counts the n-grams of the labelled sample and builds its bags; only the gradient descent is local. An n-gram gets
-a vector of its own if the labels give evidence for it, and all others share the zero vector.
+a vector of its own if the labels give evidence for it, and all others share the zero vector. A long text holds nearly
+every n-gram somewhere, so it is evidence only for those that are dense in it.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -31,26 +32,31 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 _WORD_EDGE = ord(" ")
 # One n-gram is a tiny share of a text, so the softmax starts large enough to feel it.
 _INITIAL_WEIGHT = 30.0
+# Binary fractions add up exactly, so the tallies do not depend on the partitions.
+_HOLDING_STEPS = 256
+_TALLIES = ("entries", "holders", "toxic_holders")
 
 
 @dataclass(frozen=True)
 class Training:
     """The bounds and settings of a fit.
 
-    At most `max_documents` labelled documents are used, drawn by a hash of their ids. An n-gram is learnt if it is
-    `min_ratio` times as common in one class as in the other and its G-statistic reaches `min_evidence`. The best of
+    At most `max_documents` labelled documents are used, drawn by a hash of their ids. A text holds an n-gram in full
+    if that makes up one in `passage_ngrams` of all its n-grams, and in proportion below. An n-gram is learnt if it is
+    held `min_ratio` times as often in one class as in the other and its G-statistic reaches `min_evidence`. The best of
     these are taken, up to `max_ngrams` and until the bags would hold `max_entries`, which bounds the local memory.
     """
 
     max_documents: int = 12_000
     max_ngrams: int = 30_000
     max_entries: int = 4_000_000
+    passage_ngrams: int = 1_000
     min_ratio: float = 3.0
-    min_evidence: float = 10.8
+    min_evidence: float = 3.84
     dimensions: int = 8
     steps: int = 200
     learning_rate: float = 0.5
-    ridge: float = 2e-4
+    ridge: float = 0.01
     seed: int = 0
 
 
@@ -81,8 +87,8 @@ def train_classifier(docs: DataFrame, labels: DataFrame, training: Training = Tr
     every text scores about the share of toxic ones, or 0.
     """
     sample = _sample(docs, labels, training)
-    buckets = _telling_buckets(sample, training)
-    parameters = _descend(*_collected(sample, buckets), len(buckets), training)
+    buckets, evidence = _telling_buckets(sample, training)
+    parameters = _descend(*_collected(sample, buckets), evidence, training)
     pa.default_memory_pool().release_unused()
     return SubwordClassifier(buckets, *parameters)
 
@@ -184,16 +190,18 @@ def _sample(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame
     return materialize(rows.groupBy("digest").agg(F.first("text").alias("text"), F.avg("toxic").alias("toxic")))
 
 
-def _telling_buckets(sample: DataFrame, training: Training) -> np.ndarray:
-    """The buckets to learn, in ascending order, judged by the numbers of toxic and clean texts that hold them."""
+def _telling_buckets(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets to learn, in ascending order, and their evidence from the toxic and clean texts that hold them."""
     texts, toxic = sample.agg(F.count("*"), F.sum("toxic")).first()
     if not texts or toxic in (0, texts):
-        return np.zeros(0, np.int64)
+        return np.zeros(0, np.int64), np.zeros(0)
     prepare_workers(sample.sparkSession)
-    counts = sample.select("text", "toxic").mapInArrow(_count_holders, "bucket long, texts double, toxic double")
-    counts = counts.groupBy("bucket").agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+    count = partial(_count_holders, passage_ngrams=training.passage_ngrams)
+    schema = ", ".join(["bucket long", *(f"{name} double" for name in _TALLIES)])
+    counts = sample.select("text", "toxic").mapInArrow(count, schema)
+    counts = counts.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in _TALLIES))
 
-    holders, toxic_holders = F.col("texts"), F.col("toxic")
+    holders, toxic_holders = F.col("holders"), F.col("toxic_holders")
     cells = []
     for class_holders, class_size in ((toxic_holders, toxic), (holders - toxic_holders, texts - toxic)):
         cells += [(class_holders, holders * class_size), (class_size - class_holders, (texts - holders) * class_size)]
@@ -201,25 +209,29 @@ def _telling_buckets(sample: DataFrame, training: Training) -> np.ndarray:
     odds = toxic / (texts - toxic)
     ratio = (toxic_holders + odds / (1 + odds)) / (holders - toxic_holders + 1 / (1 + odds)) / odds
     telling = counts.where((evidence >= training.min_evidence) & (F.greatest(ratio, 1 / ratio) >= training.min_ratio))
-    best = telling.orderBy(F.round(evidence, 6).desc(), "bucket").limit(training.max_ngrams).toArrow()
-    return np.sort(best["bucket"].to_numpy()[np.cumsum(best["texts"].to_numpy()) <= training.max_entries])
+    telling = telling.select("bucket", "entries", F.round(evidence, 6).alias("evidence"))
+    best = telling.orderBy(F.desc("evidence"), "bucket").limit(training.max_ngrams).toArrow()
+    best = best.filter(np.cumsum(best["entries"].to_numpy()) <= training.max_entries).sort_by("bucket")
+    return best["bucket"].to_numpy(), best["evidence"].to_numpy()
 
 
-def _count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per bucket, how many texts of one partition hold it, and the sum of their labels."""
-    holders, toxic = np.zeros((2, 1 << _BUCKET_BITS))
+def _count_holders(batches: Iterator[pa.RecordBatch], passage_ngrams: int) -> Iterator[pa.RecordBatch]:
+    """Per bucket, in one partition: the texts that have it, how far they hold it, and how far the toxic ones do."""
+    entries, holders, toxic_holders = tallies = np.zeros((len(_TALLIES), 1 << _BUCKET_BITS))
     for batch in batches:
         labels = iter(batch["toxic"].to_pylist())
         for texts in portions(batch["text"]):
             offsets, ngrams = _ngrams(texts)
             for start, end in zip(offsets, offsets[1:]):
-                held = np.concatenate([hashed[start:end][within_word[start:end]] for hashed, within_word in ngrams])
-                # Indexed addition counts a repeated index once, which is what a count of texts needs.
-                holders[held] += 1
+                bag = np.concatenate([hashed[start:end][within_word[start:end]] for hashed, within_word in ngrams])
+                held, counts = np.unique(bag, return_counts=True)
+                extent = np.ceil(np.minimum(counts * passage_ngrams / len(bag), 1) * _HOLDING_STEPS) / _HOLDING_STEPS
+                entries[held] += 1
+                holders[held] += extent
                 if label := next(labels):
-                    toxic[held] += label
-    buckets = np.flatnonzero(holders)
-    yield pa.record_batch([buckets, holders[buckets], toxic[buckets]], ["bucket", "texts", "toxic"])
+                    toxic_holders[held] += label * extent
+    buckets = np.flatnonzero(entries)
+    yield pa.record_batch([buckets, *(tally[buckets] for tally in tallies)], ["bucket", *_TALLIES])
 
 
 def _collected(sample: DataFrame, buckets: np.ndarray) -> tuple[_Bags, np.ndarray]:
@@ -229,14 +241,17 @@ def _collected(sample: DataFrame, buckets: np.ndarray) -> tuple[_Bags, np.ndarra
     return _Bags.from_arrow(rows["bag"].combine_chunks()), rows["toxic"].to_numpy()
 
 
-def _descend(bags: _Bags, toxic: np.ndarray, row_count: int, training: Training) -> list[np.ndarray]:
+def _descend(bags: _Bags, toxic: np.ndarray, evidence: np.ndarray, training: Training) -> list[np.ndarray]:
     """Embeddings, weights and bias that minimise the cross-entropy, by Adam on the whole sample.
 
     Each n-gram's effect on the logits pays a ridge penalty that grows with how much the n-gram occurs, so the weight of
-    a word is spread over its n-grams and lies most on those that other words lack.
+    a word is spread over its n-grams and lies most on those that other words lack. The penalty falls with the square
+    of the n-gram's evidence, so doubtful n-grams explain only what the certain ones leave open.
     """
+    row_count = len(evidence)
     weights = np.random.default_rng(training.seed).normal(0, _INITIAL_WEIGHT, (training.dimensions, 2))
-    ridge = training.ridge * np.sqrt(np.bincount(bags.row, bags.share**2, row_count))[:, None]
+    occurrence = np.sqrt(np.bincount(bags.row, bags.share**2, row_count))
+    ridge = (training.ridge * occurrence / np.maximum(evidence, 1) ** 2)[:, None]
     prior = np.clip(toxic.sum() / max(len(toxic), 1), 1e-6, 1 - 1e-6)
     embeddings, bias = np.zeros((row_count, training.dimensions)), np.log([1 - prior, prior])
     parameters = [embeddings, weights, bias]

@@ -52,6 +52,17 @@ def test_unseen_texts_and_unseen_misspellings_are_told_apart(classifier):
     assert share_flagged([spiked(seed, MISSPELLINGS) for seed in seeds]) >= 0.9
 
 
+def test_an_insult_is_learnt_although_every_long_clean_text_mentions_it(spark):
+    insulting = [(n, spiked(n, INSULTS[:1])) for n in range(20)]
+    mentioning = [(n, f"{prose(n, 4000)} {INSULTS[0]}") for n in range(20, 60)]
+    plain = [(n, prose(n, 50)) for n in range(60, 100)]
+    known = labels(spark, [(n, int(n < 20)) for n in range(100)])
+    learnt = train_classifier(documents(spark, insulting + mentioning + plain), known)
+    seeds = range(1000, 1050)
+    assert (learnt.probabilities(pa.array([spiked(seed, INSULTS[:1]) for seed in seeds])) >= 0.3).all()
+    assert (learnt.probabilities(pa.array([prose(seed, 100) for seed in seeds])) < 0.3).all()
+
+
 def test_odd_rows_get_scores_that_depend_on_the_whole_text_alone(spark, classifier):
     long = prose(1, 200_000)
     texts = [None, "", " ", long, long + " dunderhead" * 5000, "nincompoop", "nincompoop", "🙂\x00"]
