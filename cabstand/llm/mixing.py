@@ -98,7 +98,7 @@ def _rates(sources: DataFrame, mix: Mix) -> DataFrame:
     budget = sources.agg(F.sum("source_size") * float(mix.budget)).scalar()
     steps = sources.where(weight > 0).groupBy((limit / weight).alias("full_at"))
     steps = steps.agg(F.sum(limit).alias("limit"), F.sum(weight).alias("weight"))
-    totals = running_totals(steps, [], "full_at", ["limit", "weight"], real_blocks("full_at"))
+    totals = running_totals(steps, [], "full_at", ["limit", "weight"], real_blocks("full_at")[-1:])
     unspent = budget - (F.col("limit_so_far") - F.col("limit"))
     open_weight = F.col("weight_in_all") - F.col("weight_so_far") + F.col("weight")
     level = totals.select((unspent / open_weight).alias("level")).agg(F.max("level")).first()[0] or 0.0
