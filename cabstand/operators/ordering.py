@@ -37,7 +37,7 @@ def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 
 def _upper_bound(rows: DataFrame, key: str, limit: int) -> Column:
-    """Blocks of 64-bit keys number at most 130,000, so one window can accumulate them."""
-    blocks = rows.groupBy(*real_blocks(key)).agg(F.count("*").alias("rows"), F.max(key).alias("last_key"))
+    """The coarse blocks of 64-bit keys number at most 130,000, so one window can accumulate them."""
+    blocks = rows.groupBy(real_blocks(key)[-1]).agg(F.count("*").alias("rows"), F.max(key).alias("last_key"))
     before = F.sum("rows").over(Window.orderBy("last_key")) - F.col("rows")
     return blocks.withColumn("before", before).where(F.col("before") < limit).agg(F.max("last_key")).scalar()

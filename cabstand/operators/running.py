@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cabstand.operators.skew import hot_keys, shuffle_partitions
 
-_BLOCKS_PER_DOUBLING = 1024
+_BLOCKS_PER_DOUBLING = (1 << 32, 1 << 10)
 
 
 def integer_blocks(name: str) -> list[Column]:
@@ -21,10 +21,11 @@ def integer_blocks(name: str) -> list[Column]:
 
 
 def real_blocks(name: str) -> list[Column]:
-    """Blocks for distinct numbers of any magnitude: each spans 0.07% of its values' size."""
+    """Blocks for distinct doubles: at most 1.5 million in each, gathered into spans of 0.07% of their size."""
     value = F.col(name).cast("double")
     doublings = F.log2(F.abs(value)) + 1100
-    return [F.when(value == 0, 0.0).otherwise(F.signum(value) * F.rint(doublings * _BLOCKS_PER_DOUBLING))]
+    place = F.when(value == 0, 0.0).otherwise(F.signum(value) * doublings)
+    return [F.rint(place * blocks) for blocks in _BLOCKS_PER_DOUBLING]
 
 
 def running_totals(

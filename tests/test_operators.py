@@ -15,7 +15,7 @@ from cabstand.operators.date_ranges import RANGE, summarise_ranges, tiling_perio
 from cabstand.operators.numbering import assign_trip_ids
 from cabstand.operators.ordering import lowest_rows
 from cabstand.operators.quantiles import count_values, quantile, rank_values
-from cabstand.operators.running import running_totals_by_key
+from cabstand.operators.running import real_blocks, running_totals_by_key
 from tests.support import INF, assert_same_rows, executed_plan, frame, raw, tuples
 
 
@@ -112,6 +112,13 @@ def test_quantiles_equal_numpy_across_signs_and_magnitudes(spark):
     assert_same_rows(found, [(name, *np.quantile(members, shares)) for name, members in groups.items()], 1e-13)
 
 
+def test_dense_doubles_are_ranked_in_many_small_blocks(spark):
+    rows = spark.range(20_000).select("id", (1 + F.col("id") * 1e-11).alias("value"), F.lit(1).alias("rows"))
+    assert rows.groupBy(*real_blocks("value")).count().agg(F.max("count")).first()[0] < 20
+    ranked = rank_values(rows, []).select("id", "rows_so_far", "rows_in_all")
+    assert_same_rows(ranked, [(n, n + 1, 20_000) for n in range(20_000)])
+
+
 def test_an_infinite_neighbour_does_not_spoil_an_exact_median(spark):
     ranked = rank_values(count_values(columns(spark, x=[-INF, 2.0, INF]), [], "x"), [])
     assert tuples(ranked.agg(quantile(0.5), quantile(0.75))) == [(2.0, INF)]
