@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cabstand.filesystem import create_file, list_names, read_text
+from cabstand.filesystem import create_file, is_file, list_names, read_text
 from cabstand.functions.clock import pickup_date, trip_date
 from cabstand.schema import DATE_FOLDER
 from cabstand.sources import views
@@ -123,7 +123,7 @@ class Table:
         new = replace(self.including(*drafts), edition=self.edition + 1)
         record = {part: getattr(new, part) for part in ("by_pickup", "name", "folders", "notes")}
         content = json.dumps({"schema": new.schema.jsonValue(), **record}).encode()
-        create_file(self.spark, f"{self.location}/{_PUBLISHED}/{new.edition:010d}.json", content)
+        create_file(self.spark, _edition_file(self.location, new.edition), content)
         return new.shown_by_name()
 
     def overwrite(self, rows: DataFrame) -> Table:
@@ -137,28 +137,31 @@ class Table:
         return self
 
 
-def find_table(spark: SparkSession, table: str) -> Table | None:
-    """The newest edition of a table, if there is one. `table` is a path, or a name in the session's warehouse."""
+def find_table(spark: SparkSession, table: str, last_seen: int = 0) -> Table | None:
+    """The newest edition of a table, if there is one. `table` is a path, or a name in the session's warehouse.
+
+    A job that opens a table again and again names the edition that it has `last_seen`, so earlier ones are not listed.
+    """
     location = _location(spark, table)
-    editions = edition_files(spark, location)
-    if not editions:
+    edition = _newest_edition(spark, location, last_seen)
+    if not edition:
         return None
-    record = json.loads(read_text(spark, editions[-1]))
+    record = json.loads(read_text(spark, _edition_file(location, edition)))
     return Table(
         spark,
         location,
         T.StructType.fromJson(record["schema"]),
         record["by_pickup"],
         record["name"],
-        int(editions[-1].rpartition("/")[2].removesuffix(".json")),
+        edition,
         tuple(record["folders"]),
         record["notes"],
     )
 
 
-def open_table(spark: SparkSession, table: str) -> Table:
+def open_table(spark: SparkSession, table: str, last_seen: int = 0) -> Table:
     """The newest edition of a table that must exist."""
-    found = find_table(spark, table)
+    found = find_table(spark, table, last_seen)
     if found is None:
         raise FileNotFoundError(f"no table at {_location(spark, table)}")
     return found
@@ -213,6 +216,20 @@ def written_by_this_process(write: str) -> bool:
     return write in _own_writes
 
 
+def _edition_file(location: str, edition: int) -> str:
+    return f"{location}/{_PUBLISHED}/{edition:010d}.json"
+
+
+def _newest_edition(spark: SparkSession, location: str, edition: int) -> int:
+    """Editions are numbered from 1 without gaps, so from one that is still there the newest is found by counting on."""
+    if not edition or not is_file(spark, _edition_file(location, edition)):
+        files = edition_files(spark, location)
+        return int(files[-1].rpartition("/")[2].removesuffix(".json")) if files else 0
+    while is_file(spark, _edition_file(location, edition + 1)):
+        edition += 1
+    return edition
+
+
 def _date_of(folder: str) -> Date:
     date = folder.rpartition("=")[2]
     return None if date == _NULL_FOLDER else date

@@ -32,11 +32,15 @@ class StreamRun:
 
 @dataclass(frozen=True)
 class Batch:
-    """One batch of a stream. A new checkpoint counts its batches from zero again, under a new `stream_id`."""
+    """One batch of a stream. A new checkpoint counts its batches from zero again, under a new `stream_id`.
+
+    The batches of one run share `editions_seen`, so opening a table costs the same however long its history.
+    """
 
     rows: DataFrame
     stream_id: str
     number: int
+    editions_seen: dict[str, int]
 
     def claim(self, table: str) -> Table | None:
         """The table with this batch noted, or None if the batch is already in it.
@@ -44,7 +48,8 @@ class Batch:
         The note is published together with the batch's rows. So when Spark offers a batch again after a crash,
         the table itself tells whether the first attempt got through.
         """
-        current = open_table(self.rows.sparkSession, table)
+        current = open_table(self.rows.sparkSession, table, self.editions_seen.get(table, 0))
+        self.editions_seen[table] = current.edition
         batches = current.notes.get("batches", {})
         if self.number <= batches.get(self.stream_id, -1):
             return None
@@ -84,9 +89,11 @@ def start_into_table(
 
     `settings` apply to this stream only.
     """
+    editions_seen = {table.location: table.edition}
 
     def handle(rows: DataFrame, number: int) -> None:
-        batch = Batch(rows, json.loads(read_text(rows.sparkSession, f"{run.checkpoint}/metadata"))["id"], number)
+        stream_id = json.loads(read_text(rows.sparkSession, f"{run.checkpoint}/metadata"))["id"]
+        batch = Batch(rows, stream_id, number, editions_seen)
         target = batch.claim(table.location)
         if target:
             publish(batch, target)
