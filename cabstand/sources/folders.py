@@ -26,9 +26,10 @@ def overwriting(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`. It refuses a folder with other files, or with its input."""
     system, path = locate(rows.sparkSession, folder)
     target = _without_scheme(system.makeQualified(path).toUri().toString()).rstrip("/")
-    if any(f"{_without_scheme(file)}/".startswith(f"{target}/") for file in rows.inputFiles()):
+    names = list_names(rows.sparkSession, folder)
+    if names and any(f"{_without_scheme(file)}/".startswith(f"{target}/") for file in rows.inputFiles()):
         raise FileExistsError(f"refusing to overwrite {folder}: the rows are read from it")
-    for name in list_names(rows.sparkSession, folder):
+    for name in names:
         if not name.startswith(_OUTPUT_PREFIXES):
             raise FileExistsError(f"refusing to overwrite {folder}: {name} is not part of an earlier output")
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", folder)
