@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cabstand.llm.tag_paths import CONTAINERS, HEADINGS, Page, TagPath, read_page
+from cabstand.llm.tag_paths import CONTAINERS, HEADINGS, Page, TagPath, read_page, unwrap_article
 from cabstand.llm.workers import map_texts
 
 THRESHOLD = 0.1
@@ -65,6 +65,8 @@ def main_text(markup: str, threshold: float = THRESHOLD) -> str:
     """The text of one page's nodes whose paths score at least `threshold` times the best path."""
     page = read_page(markup.removeprefix("\ufeff"))
     chosen = _chosen_blocks(page, threshold)
+    if not chosen and unwrap_article(page):
+        chosen = _chosen_blocks(page, threshold)
     lines = []
     for nodes in page.blocks:
         if words := "".join(text for path, text in nodes if path.block in chosen and not path.furniture).split():

@@ -40,6 +40,8 @@ _FURNITURE_WORDS = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice pagination popup promo related replies share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# Words that also name the boxes which hold the article beside such a part.
+_LAYOUT_WORDS = frozenset("footer header menu nav navbar navigation sidebar widget".split())
 # Words that make a class name describe something else, as in "has-sidebar" or "category-social".
 _DESCRIBING_WORDS = frozenset("allowed category closed enabled has layout no tag with without".split())
 
@@ -55,6 +57,8 @@ _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
+_Marks = tuple[frozenset[str], str, bool]
+
 
 @dataclass(slots=True, eq=False)
 class TagPath:
@@ -65,6 +69,7 @@ class TagPath:
     furniture: bool = False
     in_article: bool = False
     in_link: bool = False
+    marks: _Marks = (frozenset(), "", False)
     block: "TagPath" = field(init=False)
 
     def __post_init__(self) -> None:
@@ -111,6 +116,24 @@ def read_page(markup: str) -> Page:
     return Page([root, *paths.values()], blocks)
 
 
+def unwrap_article(page: Page) -> bool:
+    """Take the form and the class names around the first <h1> of an article for layout. Say whether there is one.
+
+    Some sites put the whole page into one form, or into a box with a name such as "content-sidebar".
+    """
+    path = next((path for path in page.paths if path.tag == "h1" and path.in_article), None)
+    wrappers = set()
+    while path:
+        wrappers.add(path)
+        path = path.parent
+    for path in page.paths[1:] if wrappers else ():
+        tag, (words, role, hidden) = path.tag, path.marks
+        if path in wrappers:
+            tag, words = "div" if tag == "form" else tag, words - _LAYOUT_WORDS
+        path.furniture = _extended(path.parent, tag, words, role, hidden).furniture
+    return bool(wrappers)
+
+
 def _tokens(markup: str) -> Iterator[tuple[str, str, str, str]]:
     """Each tag, with the text before it. Comments have an empty tag, and scripts and the like are skipped whole."""
     place = 0
@@ -125,7 +148,7 @@ def _tokens(markup: str) -> Iterator[tuple[str, str, str, str]]:
 
 
 @lru_cache(maxsize=1024)
-def _marks(attributes: str) -> tuple[frozenset[str], str, bool]:
+def _marks(attributes: str) -> _Marks:
     """The words of an element's class names and id, its role, and whether it is hidden."""
     values = {name.lower(): "".join(spellings) for name, *spellings in _ATTRIBUTE.findall(attributes)}
     words = set()
@@ -150,4 +173,4 @@ def _extended(parent: TagPath, tag: str, words: frozenset[str], role: str, hidde
         or (not in_article and (tag == "header" or "header" in words))
         or (parent.furniture and not is_main)
     )
-    return TagPath(tag, parent, furniture, in_article, parent.in_link or tag == "a")
+    return TagPath(tag, parent, furniture, in_article, parent.in_link or tag == "a", (words, role, hidden))

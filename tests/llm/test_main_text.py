@@ -54,6 +54,22 @@ def test_furniture_goes_however_long_it_is_and_wherever_it_stands(furniture):
     assert main_text(page) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    ("wrapper", "text"),
+    [
+        ("<form id=page>", ARTICLE),
+        ("<div class=sticky-footer><div class=content-sidebar-wrap>", ARTICLE),
+        ("<aside>", ""),
+        ("<div class=sponsored>", ""),
+        ("<div id=comments>", ""),
+        ("<form hidden>", ""),
+    ],
+)
+def test_an_article_is_found_inside_a_layout_wrapper_but_not_inside_furniture(wrapper, text):
+    sidebar = f"<div class=sidebar><p>{prose(9, 900)}</div><form>Search</form>"
+    assert main_text(f"<a href=#top>Skip</a>{wrapper}{sidebar}<article><h1>Title</h1>{BODY}</article>") == text
+
+
 def test_a_declared_article_keeps_its_short_lists_tables_and_quotes():
     page = f"""<main><h1>Title</h1><div><div>{BODY}</div></div><ul><li>one<li>two</ul>
         <table><tr><td>1<td>2</table><blockquote>Said.</blockquote></main><div>{prose(5, 40)}</div>"""
