@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import let, packed, row_hash, uniform_draw, unpacked
+from cabstand.llm.crowds import numbered_in_ranges
 from cabstand.operators.running import integer_blocks, running_totals
+from cabstand.operators.skew import hot_keys
 
 _FAMILIES = "array<array<struct<salt:bigint,weight:double,target:int,delay:int>>>"
 _NO_DELAY, _NEVER, _FIRST_COMPUTED_DELAY = 0, 1, 2
@@ -93,6 +95,8 @@ def assign_shards(
     """Add `shard`, decided by `key`, and `slot`, the row's place in its shard from 0 by the integer `order_by`.
 
     Slots are counted in blocks of neighbouring `order_by` values, so no task sorts a whole shard, however hot a key.
+    If repeated or null values overfill a block, the same slots are counted in ranges of equal size instead.
+
     A null key is a key like any other, and a null `order_by` comes first. Ties and repeated rows all stay and take
     consecutive slots, in the order of a hash of the row. Other columns, texts of any length among them, pass through,
     except that `shard` and `slot` are replaced. No rows give no rows.
@@ -104,7 +108,10 @@ def assign_shards(
         order=F.struct(F.col(order_by).alias("place"), row_hash(rows).alias("tie")),
         rows=F.lit(1),
     )
-    counted = running_totals(placed, ["shard"], "order", ["rows"], integer_blocks("place"))
+    blocks = integer_blocks("place")
+    if hot_keys(placed.select(blocks[0].alias("block")), ["block"]) is not None:
+        return unpacked(numbered_in_ranges(placed, ["shard"], "order", "slot"), "shard", "slot")
+    counted = running_totals(placed, ["shard"], "order", ["rows"], blocks)
     return unpacked(counted.withColumn("slot", F.col("rows_so_far") - 1), "shard", "slot")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cabstand.llm.sharding import Shard, assign_shards, even_layout, shard_of, write_shards
 from tests.llm.support import assert_passed_through, assert_stays_in_the_jvm, documents, with_clashes
-from tests.support import executed_plan, tuples
+from tests.support import assert_same_rows, executed_plan, tuples
 
 KEYS = 20_000
 UNEVEN = [Shard(number, f"region {number // 6}", f"rack {number // 2}", 1 + number % 5) for number in range(18)]
@@ -86,6 +86,17 @@ def test_a_hot_key_is_numbered_in_order_by_several_tasks(spark):
     assert_stays_in_the_jvm(plan)
 
 
+def test_a_crowded_id_gives_the_same_slots_when_counted_in_ranges(spark, request):
+    rows = [(None, f"text {n % 7}") for n in range(60)] + [(5, "again")] * 40 + [(n << 13, "") for n in range(30)]
+    docs = with_clashes(documents(spark, rows), "_serial", "_range", "_rows")
+    expected = tuples(assign_shards(docs, even_layout(3)).select("doc_id", "text", "shard", "slot"))
+    request.getfixturevalue("as_if_huge")
+    placed = assign_shards(docs, even_layout(3))
+    assert placed.columns == [*docs.columns, "shard", "slot"]
+    assert_same_rows(placed.select("doc_id", "text", "shard", "slot"), expected)
+    assert_passed_through(placed)
+
+
 def test_shards_are_written_as_parts_in_slot_order(spark, tmp_path):
     placed = assign_shards(documents(spark, [(n, "text") for n in range(50)]), even_layout(2))
     write_shards(placed, str(tmp_path / "shards"), rows_per_file=10)
