@@ -10,11 +10,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import group_key
+from cabstand.llm.crowds import numbered_in_ranges
 from cabstand.llm.json_schema import violations
-from cabstand.operators.skew import Lookup
+from cabstand.operators.skew import Lookup, hot_keys
 from cabstand.workspace import materialize
 
 _TEXT, _CALL, _RESULT = range(3)
+_SPAN = ("conv_id", "first_turn")
 
 
 def link_tool_calls(turns: DataFrame, calls: DataFrame, results: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
@@ -81,12 +83,22 @@ def serialise_conversations(messages: DataFrame, max_turns: int = 1024, max_mess
     Gives `conv_id`, `first_turn`, `part`, `n_messages`, the distinct `problems` and the `json`. A conversation is
     normally one line. A huge one is spread over tasks in spans of `max_turns`, and a span goes on in further parts
     after `max_messages`; read its lines by `first_turn`, then `part`. Messages without a turn form a span of their own.
+    A span that null ids or repeated turns overfill is numbered by many tasks, with the same result.
     """
-    spans = messages.withColumn("first_turn", F.col("turn") - F.pmod("turn", F.lit(max_turns)))
-    place = F.row_number().over(Window.partitionBy("conv_id", "first_turn").orderBy("turn", "order")) - 1
-    placed = spans.withColumn("place", place).withColumn("part", F.floor(F.col("place") / max_messages))
+    first_turn = F.col("turn") - F.pmod("turn", F.lit(max_turns))
+    spans = messages.withColumns({"first_turn": first_turn, "order": F.struct("turn", "order")})
+    spans = spans.select(*_SPAN, "order", "message", "problems")
+    place = F.row_number().over(Window.partitionBy(*_SPAN).orderBy("order")) - 1
+    crowded = hot_keys(spans, _SPAN)
+    if crowded is None:
+        return _lines(spans.withColumn("place", place), max_messages)
+    ordinary = _lines(spans.where(~crowded).withColumn("place", place), max_messages)
+    return ordinary.union(_lines(numbered_in_ranges(spans.where(crowded), _SPAN, "order", "place"), max_messages))
+
+
+def _lines(placed: DataFrame, max_messages: int) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("place", "message"))).message
-    return placed.groupBy("conv_id", "first_turn", "part").agg(
+    return placed.groupBy(*_SPAN, F.floor(F.col("place") / max_messages).alias("part")).agg(
         F.count("*").alias("n_messages"),
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("problems")))).alias("problems"),
         F.concat(F.lit('{"messages":['), F.array_join(in_order, ","), F.lit("]}")).alias("json"),

@@ -152,5 +152,13 @@ def test_a_huge_conversation_is_continued_in_bounded_lines(spark):
     assert contents == [str(turn) for turn in range(-3, 25)]
 
 
+def test_crowded_turns_give_the_same_lines_when_numbered_in_ranges(spark, request):
+    turns = [(None, n % 3, "user", str(n % 11)) for n in range(90)] + [(1, 0, "user", "alone")]
+    messages = linked(spark, turns, results=[(2, f"orphan {n % 20}", "") for n in range(50)])
+    expected = tuples(serialise_conversations(messages, max_messages=8))
+    request.getfixturevalue("as_if_huge")
+    assert sorted(tuples(serialise_conversations(messages, max_messages=8)), key=repr) == sorted(expected, key=repr)
+
+
 def test_no_rows_give_no_rows(spark):
     assert tuples(serialise_conversations(linked(spark))) == []
