@@ -5,7 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabstand.llm.columns import packed, unpacked
@@ -91,6 +91,20 @@ def encode_verified(docs: DataFrame, vocabulary: VocabularyFile) -> DataFrame:
     return unpacked(packed(docs, tokens=tokens).select("row", "tokens.*"), "token_ids", "round_trips")
 
 
+def round_trip(spark: SparkSession, vocabulary: VocabularyFile, text: str = "text") -> Column:
+    """A struct of the `token_ids` that `encode` gives a text, and of the text `decoded` from them as by `decode`.
+
+    An Arrow UDF applied directly to this column runs in the same Python worker. Separate steps need a worker each, and
+    as workers change roles between tasks, every one of them comes to hold a transducer.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        sequences = _encoded(vocabulary, texts)
+        return pa.StructArray.from_arrays([sequences, _decoded(vocabulary, sequences)], ["token_ids", "decoded"])
+
+    return map_texts(spark, text, there_and_back, "struct<token_ids:array<int>,decoded:string>")
+
+
 def _encoded(vocabulary: VocabularyFile, texts: pa.Array) -> pa.Array:
     machine = transducer_for(vocabulary)
     run = run_chunked(machine, texts)

@@ -3,6 +3,7 @@
 import hashlib
 from itertools import pairwise
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from cabstand.llm.near_duplicates import near_duplicate_classes
 from cabstand.llm.quality import judge_quality
 from cabstand.llm.token_counts import count_tokens
 from cabstand.llm.vocabulary import VocabularyFile
-from cabstand.llm.workers import offsets_of, on_all_cores
+from cabstand.llm.workers import joined_bytes, offsets_of, on_all_cores
 from cabstand.sources.datasets import read_dataset
 from cabstand.workspace import materialize
 
@@ -73,13 +74,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the decoded text."""
-    vocabulary = VocabularyFile.read(RANK_FILE)
-    return bpe.decode(bpe.encode(_documents(spark, data_dir), vocabulary), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digested = F.arrow_udf(_round_trip_digests, "struct<n_tokens:long,ids_sha256:string,decoded_sha256:string>")
+    digests = digested(bpe.round_trip(spark, VocabularyFile.read(RANK_FILE)))
+    return _documents(spark, data_dir).select("doc_id", digests.alias("digests")).select("doc_id", "digests.*")
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +103,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return on_all_cores(read_dataset(spark, data_dir, "documents"))
 
 
-def _id_digests(sequences: pa.Array) -> pa.Array:
-    """SHA-256 of each sequence as little-endian unsigned 32-bit integers."""
+def _round_trip_digests(trips: pa.Array) -> pa.Array:
+    """The number of ids, their SHA-256 as little-endian unsigned 32-bit integers, and that of the decoded bytes."""
+    sequences, decoded = trips.flatten()
+    counts = pc.list_value_length(sequences).to_numpy().astype(np.int64)
     ids = sequences.flatten().to_numpy().astype("<u4")
-    bounds = offsets_of(pc.list_value_length(sequences).to_numpy())
-    return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in pairwise(bounds)], pa.string())
+    fields = [counts, _digests(ids, offsets_of(counts)), _digests(*joined_bytes(decoded))]
+    return pa.StructArray.from_arrays(fields, ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def _digests(content: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.array([hashlib.sha256(content[start:end]).hexdigest() for start, end in pairwise(offsets)], pa.string())

@@ -16,7 +16,7 @@ from tests.llm.test_near_duplicates import classes_by_all_pairs
 from tests.llm.test_quality import COUNTS, counted
 from tests.llm.test_sharding import assert_gapless
 from tests.llm.test_tokens import machine_and_library
-from tests.support import assert_same_rows, dataset_folder, load, tuples
+from tests.support import assert_same_rows, dataset_folder, executed_plan, load, tuples
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +88,7 @@ def test_tokens_and_their_counts_equal_those_of_the_library(spark, generated, do
         counts.append((doc_id, len(text.encode()), len(ids), len(ids) > 512))
     assert_same_rows(queries.token_round_trip(spark, generated), round_trips)
     assert_same_rows(queries.token_counts(spark, generated), counts)
+
+
+def test_a_round_trip_and_its_digests_need_one_python_worker_per_task(spark, generated):
+    assert executed_plan(queries.token_round_trip(spark, generated)).count("ArrowEvalPython") == 1

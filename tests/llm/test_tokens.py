@@ -125,6 +125,7 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark):
     verified = bpe.encode_verified(docs, vocabulary)
     assert tuples(verified.select("token_ids", "round_trips")) == [(ids, True) for ids, _ in expected]
     assert verified.columns == [*docs.columns, "round_trips"]
+    assert tuples(docs.select(bpe.round_trip(spark, vocabulary).alias("trip")).select("trip.*")) == expected
 
 
 def test_damaged_input_gives_replacement_characters(spark):
