@@ -33,9 +33,8 @@ def window_hashes(words: Column, width: int) -> Column:
     """A 64-bit hash of every run of `width` words, in order. Fewer words, or none, make one short run."""
 
     def runs(hashes: Column) -> Column:
-        shifted = (F.slice(hashes, offset + 1, F.size(hashes) - (width - 1)) for offset in range(width))
-        whole = F.transform(F.arrays_zip(*shifted), lambda run: F.xxhash64(run))
-        return F.when(F.size(hashes) >= width, whole).otherwise(F.array(F.xxhash64(hashes)))
+        starts = F.sequence(F.lit(0), F.greatest(F.size(hashes) - width, F.lit(0)))
+        return F.transform(starts, lambda start: F.xxhash64(*(F.get(hashes, start + step) for step in range(width))))
 
     return let(F.transform(words, lambda word: F.xxhash64(word)), runs)
 
