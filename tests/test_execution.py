@@ -1,12 +1,14 @@
 """Physical plans have the shape that keeps them cheap on large tables."""
 
 import re
+from collections import Counter
 from functools import partial
 from pathlib import Path
 
 import pytest
 
 from cabstand.catalog import all_queries
+from cabstand.models.anomalies import trip_anomaly_scores
 from cabstand.operators import skew
 from cabstand.operators.filters import TripFilter
 from cabstand.plans.amendments import merge_trip_amendments
@@ -81,6 +83,16 @@ def test_jobs_of_many_steps_read_their_source_only_a_few_times(spark, generated,
     assert 1 <= sum(stage.rows_scanned == size for stage in stages) <= most
 
 
+def test_anomaly_scores_read_the_trips_twice_and_learn_from_staged_features(spark, generated, stages_of):
+    trips = read_dataset(spark, generated, "stored_trips")
+    # Scoring only some of the trips lets a scan of the staged features be told from one of the source by its rows.
+    solo = trips.where("passenger_count = 1")
+    stages = stages_of(lambda: trip_anomaly_scores(solo).write.format("noop").mode("append").save())
+    scans = Counter(stage.rows_scanned for stage in stages)
+    assert scans[trips.count()] == 2
+    assert 1 <= scans[solo.count()] <= 5
+
+
 def test_a_merge_without_broadcasts_shuffles_ids_once_and_whole_rows_once(spark, generated, stages_of, monkeypatch):
     table, feed = stored_trips_table(spark, generated), read_dataset(spark, generated, "trip_amendments")
     size = scan_trips(spark, table).count()
